@@ -17,8 +17,12 @@ from lineweave.operators import entities as E
 from lineweave.operators import export as X
 from lineweave.operators import graph as G
 from lineweave.operators import tables as T
-from lineweave.session import read_table
+from lineweave.plans import capture as P
+from lineweave.plans import export as PX
+from lineweave.plans import scan as S
+from lineweave.session import new_run_dir, read_table
 from lineweave.sources import cars as C
+from lineweave.sources import typedefs as D
 
 PREFIX = DEFAULT_PREFIX
 # The processing time stamped on car listings: fixed, so that reruns give equal results.
@@ -209,3 +213,92 @@ def render_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.export_requests(_tables(spark, tables_dir), PREFIX)
+
+
+def car_merge_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole car job: CSV listings plus in-memory listings, 'Audi' dropped, stamped and written.
+
+    The result is written as Parquet to `output_dir` (default: a fresh folder under the shared
+    checkpoint folder) and read back from there.
+    """
+    output_dir = output_dir or new_run_dir(spark, "car_merge_export")
+    listings = _listings(spark, tables_dir).select("model", "manufacturer")
+    result = T.merge_filter_stamp(listings, _local(spark, tables_dir), "manufacturer",
+                                  EXCLUDED_MANUFACTURER, ["model", "manufacturer"], STAMP_AT)
+    result.write.mode("errorifexists").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
+# ---------------------------------------------------------------------------- plan captures
+
+def _plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "plans")
+
+
+def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.dedup_captures(_plans(spark, tables_dir))
+
+
+def plan_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One capture per flow: the copy received first."""
+    return _captures(spark, tables_dir)
+
+
+def plan_section_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema line and analyzed plan text of each non-blank capture."""
+    return P.extract_sections(_captures(spark, tables_dir))
+
+
+def plan_scan_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each capture classified as ok, truncated, malformed or empty."""
+    return P.plan_scan_status(_captures(spark, tables_dir))
+
+
+def plan_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan-node rows scanned from the analyzed plans of usable captures."""
+    return S.plan_scan(_captures(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------- whole exports
+
+def node_lineage_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every catalog request from recorded plan nodes; all lineage tables are written alongside."""
+    output_dir = output_dir or new_run_dir(spark, "node_lineage_export")
+    return PX.node_lineage_export(_plan_nodes(spark, tables_dir), output_dir, PREFIX)
+
+
+def plan_text_lineage_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every catalog request from captured plan text; scanned nodes and lineage tables are written alongside."""
+    output_dir = output_dir or new_run_dir(spark, "plan_text_lineage_export")
+    return PX.plan_text_lineage_export(_plans(spark, tables_dir), output_dir, PREFIX)
+
+
+# ---------------------------------------------------------------------------- type definitions
+
+def _typedefs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.scan_typedefs(read_table(spark, tables_dir, "typedef_docs"))
+
+
+def typedef_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One compact JSON document per array element of each type-definition document, or an error row."""
+    return _typedefs(spark, tables_dir)
+
+
+def typedef_attribute_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attribute declared by the entity definitions."""
+    return D.attribute_catalog(_typedefs(spark, tables_dir))
+
+
+def typedef_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each definition comes after the definitions it builds on."""
+    return D.order_check(_typedefs(spark, tables_dir))
+
+
+def typedef_supertype_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every type each entity definition inherits from, with the distance."""
+    return D.supertype_closure(_typedefs(spark, tables_dir))
+
+
+def typedef_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-definition requests numbered in send order, with error rows for bad documents."""
+    return D.registration_requests(_typedefs(spark, tables_dir))

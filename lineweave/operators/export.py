@@ -140,3 +140,30 @@ def export_requests(tables: LineageTables, prefix: str = DEFAULT_PREFIX) -> Data
                        F.col("phase").cast("int").alias("phase"),
                        F.when(F.col("phase") == 6, "relationship").otherwise("entity").alias("endpoint"),
                        "type_name", "qualified_name", "body")
+
+
+def datasets_table(tables: LineageTables) -> DataFrame:
+    """Boundary and edge datasets in one table: role is 'output', 'input' or 'edge'."""
+    edges = tables.edges.select("flow_id", "domain", F.lit("edge").alias("role"), "child_id", "type_name",
+                                "qualified_name", "name")
+    boundaries = tables.boundaries.select("flow_id", "domain", "role", F.lit(None).cast("int").alias("child_id"),
+                                          "type_name", "qualified_name", "name")
+    return boundaries.unionByName(edges)
+
+
+def write_lineage(qualified: DataFrame, output_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Write the entity tables and the ordered requests of `qualified` nodes under `output_dir`.
+
+    Tables: processes, datasets, flows, relationships (each keyed by flow_id) and requests,
+    range-partitioned and sorted by (flow_id, seq). Returns the requests as written.
+    """
+    spark = qualified.sparkSession
+    tables = build_tables(qualified, prefix)
+    tables.processes.write.parquet(f"{output_dir}/processes")
+    datasets_table(tables).write.parquet(f"{output_dir}/datasets")
+    tables.flows.write.parquet(f"{output_dir}/flows")
+    tables.relationships.write.parquet(f"{output_dir}/relationships")
+    requests = export_requests(tables, prefix)
+    (requests.repartitionByRange("flow_id").sortWithinPartitions("flow_id", "seq")
+     .write.parquet(f"{output_dir}/requests"))
+    return spark.read.parquet(f"{output_dir}/requests")

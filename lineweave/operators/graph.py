@@ -24,12 +24,15 @@ QUALIFIED_COLUMNS = LABELLED_COLUMNS + ("qualified_name",)
 STATUS_OK = "ok"
 
 
-def dedup_plan_nodes(plan_nodes: DataFrame) -> DataFrame:
-    """Collapse rows equal in every column, leaving the rows hash-partitioned by `flow_id`."""
-    return plan_nodes.repartition("flow_id").dropDuplicates()
+def dedup_plan_nodes(plan_nodes: DataFrame, repartition: bool = True) -> DataFrame:
+    """Collapse rows equal in every column, leaving the rows hash-partitioned by `flow_id`.
+
+    Pass `repartition=False` when the input is already hash-partitioned by flow_id.
+    """
+    return (plan_nodes.repartition("flow_id") if repartition else plan_nodes).dropDuplicates()
 
 
-def _with_flow_status(nodes: DataFrame) -> DataFrame:
+def with_flow_status(nodes: DataFrame) -> DataFrame:
     """Row-level view of each flow's validation result (`_status`, `_flow_domain`, `_n_nodes`)."""
     by_flow = Window.partitionBy("flow_id")
     by_node = Window.partitionBy("flow_id", "node_id")
@@ -62,7 +65,7 @@ def validate_flows(nodes: DataFrame) -> DataFrame:
     0..n_nodes-1), 'bad_depth' (node 0 not at depth 1, or a later node below 2 or more than one
     level under its predecessor), 'no_domain' (no domain), else 'ok'.
     """
-    return (_with_flow_status(nodes)
+    return (with_flow_status(nodes)
             .groupBy("flow_id")
             .agg(F.first("_flow_domain").alias("domain"), F.first("_n_nodes").alias("n_nodes"),
                  F.first("_status").alias("status")))
@@ -70,7 +73,7 @@ def validate_flows(nodes: DataFrame) -> DataFrame:
 
 def split_valid(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of valid flows, rows of other flows with their `status`), both partitioned by flow_id."""
-    checked = _with_flow_status(nodes)
+    checked = with_flow_status(nodes)
     valid = checked.where(F.col("_status") == STATUS_OK).drop("_status", "_n_nodes", "_flow_domain")
     quarantined = (checked.where(F.col("_status") != STATUS_OK)
                    .withColumnRenamed("_status", "status").drop("_n_nodes", "_flow_domain"))
