@@ -16,6 +16,7 @@ from lineweave import DEFAULT_PREFIX
 from lineweave.operators import entities as E
 from lineweave.operators import export as X
 from lineweave.operators import graph as G
+from lineweave.operators import stats as ST
 from lineweave.operators import tables as T
 from lineweave.plans import capture as P
 from lineweave.plans import export as PX
@@ -302,3 +303,126 @@ def typedef_supertype_closure(spark: SparkSession, tables_dir: str) -> DataFrame
 def typedef_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-definition requests numbered in send order, with error rows for bad documents."""
     return D.registration_requests(_typedefs(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------- reports
+
+def daily_domain_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows per domain and capture day, with late arrivals."""
+    return ST.daily_domain_activity(_captures(spark, tables_dir))
+
+
+def capture_lag_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late plan captures arrive, per domain."""
+    return ST.capture_lag_by_domain(_captures(spark, tables_dir))
+
+
+def duplicate_plan_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows whose analyzed plans are identical apart from attribute ids."""
+    return ST.duplicate_plan_groups(_captures(spark, tables_dir))
+
+
+def domain_flow_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows, node rows, valid flows and surviving nodes per domain."""
+    return ST.domain_flow_counts(_plan_nodes(spark, tables_dir))
+
+
+def flow_shape_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid flows grouped by identical tree shape."""
+    return ST.flow_shape_groups(G.valid_nodes(_plan_nodes(spark, tables_dir)))
+
+
+def flow_shape_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, depth, leaves, widest fan-out and surviving part of each valid flow."""
+    return ST.flow_shape_stats(G.valid_nodes(_plan_nodes(spark, tables_dir)))
+
+
+def op_kind_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per domain, how much of its recorded plans lineage keeps."""
+    return ST.op_kind_coverage(_labelled(spark, tables_dir))
+
+
+def pruned_node_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Node kinds that lineage drops, with counts."""
+    return ST.pruned_node_summary(_labelled(spark, tables_dir))
+
+
+def _survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.prune_unsupported(_labelled(spark, tables_dir))
+
+
+def filter_condition_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filter predicates of recorded plans and how widely they are used."""
+    return ST.filter_condition_usage(_survivors(spark, tables_dir))
+
+
+def flows_reading_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows whose data sources provide the column 'manufacturer'."""
+    return ST.flows_reading_column(_survivors(spark, tables_dir), SEARCHED_COLUMN)
+
+
+def top_domains_by_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten domains contributing the most lineage processes."""
+    return ST.top_domains_by_processes(_survivors(spark, tables_dir))
+
+
+def name_collisions_within_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog names shared by several nodes of one flow."""
+    return ST.name_collisions_within_flow(_qualified(spark, tables_dir))
+
+
+def domain_collisions_across_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domains reported by several flows, whose catalog names would overwrite each other."""
+    return ST.domain_collisions_across_flows(_qualified(spark, tables_dir))
+
+
+def node_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ancestor of every surviving node."""
+    return ST.node_ancestors(_survivors(spark, tables_dir))
+
+
+def node_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Path of labels from the root to each surviving node."""
+    return ST.node_paths(_survivors(spark, tables_dir))
+
+
+def subtree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lineage nodes and sources below each surviving node."""
+    return ST.subtree_sizes(_survivors(spark, tables_dir))
+
+
+def approx_distinct_names_per_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct process names per domain."""
+    return ST.approx_distinct_names_per_domain(_qualified(spark, tables_dir))
+
+
+def approx_depth_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of plan depth over valid flows."""
+    return ST.approx_depth_quantiles(flow_shape_stats(spark, tables_dir))
+
+
+def approx_column_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Output expressions that make up at least 1% of all projection entries."""
+    return ST.column_heavy_hitters(_survivors(spark, tables_dir))
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_requests(spark, tables_dir)
+
+
+def request_counts_by_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog requests per export phase."""
+    return ST.request_counts_by_phase(_requests(spark, tables_dir))
+
+
+def reference_resolution_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References in request bodies that do not point at an entity sent earlier in the flow."""
+    return ST.unresolved_references(_requests(spark, tables_dir))
+
+
+def flow_invariants_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flow, whether the lineage outputs have the counts the tree implies."""
+    qualified = _qualified(spark, tables_dir).checkpoint()
+    tables = X.build_tables(qualified, PREFIX)
+    return ST.flow_invariants(qualified, tables.processes, X.datasets_table(tables), tables.relationships,
+                              X.export_requests(tables, PREFIX))
