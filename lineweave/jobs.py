@@ -16,6 +16,7 @@ from lineweave import DEFAULT_PREFIX
 from lineweave.operators import entities as E
 from lineweave.operators import export as X
 from lineweave.operators import graph as G
+from lineweave.operators import publish as PUB
 from lineweave.operators import stats as ST
 from lineweave.operators import tables as T
 from lineweave.plans import capture as P
@@ -24,6 +25,8 @@ from lineweave.plans import scan as S
 from lineweave.session import new_run_dir, read_table
 from lineweave.sources import cars as C
 from lineweave.sources import typedefs as D
+from lineweave.streaming import captures as SC
+from lineweave.streaming import cars as SCARS
 
 PREFIX = DEFAULT_PREFIX
 # The processing time stamped on car listings: fixed, so that reruns give equal results.
@@ -426,3 +429,48 @@ def flow_invariants_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = X.build_tables(qualified, PREFIX)
     return ST.flow_invariants(qualified, tables.processes, X.datasets_table(tables), tables.relationships,
                               X.export_requests(tables, PREFIX))
+
+
+# ---------------------------------------------------------------------------- continuous jobs
+
+def _stream_source(spark: SparkSession, tables_dir: str, name: str):
+    return f"{tables_dir.rstrip('/')}/{name}.parquet", read_table(spark, tables_dir, name).schema
+
+
+def stream_plan_dedup(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Plan captures read as a stream; each flow's first capture emitted once."""
+    run_dir = run_dir or new_run_dir(spark, "stream_plan_dedup")
+    path, schema = _stream_source(spark, tables_dir, "plans")
+    return SC.stream_plan_dedup(spark, path, schema, f"{run_dir}/out", f"{run_dir}/checkpoint")
+
+
+def plan_stream_lineage(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Plan captures read as a stream; each flow's lineage requests exported once."""
+    run_dir = run_dir or new_run_dir(spark, "plan_stream_lineage")
+    path, schema = _stream_source(spark, tables_dir, "plans")
+    return SC.plan_stream_lineage(spark, path, schema, f"{run_dir}/out", f"{run_dir}/checkpoint", PREFIX)
+
+
+def stream_domain_activity_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Flows per domain and hourly capture window over the plan stream, late captures dropped."""
+    run_dir = run_dir or new_run_dir(spark, "stream_domain_activity_windows")
+    path, schema = _stream_source(spark, tables_dir, "plans")
+    return SC.stream_domain_activity_windows(spark, path, schema, f"{run_dir}/out", f"{run_dir}/checkpoint")
+
+
+def car_file_stream_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Landed car files read as a stream into a listings table, bad lines set aside."""
+    run_dir = run_dir or new_run_dir(spark, "car_file_stream_ingest")
+    path, schema = _stream_source(spark, tables_dir, "car_files")
+    return SCARS.car_file_stream_ingest(spark, path, schema, f"{run_dir}/out", f"{run_dir}/checkpoint")
+
+
+# ---------------------------------------------------------------------------- catalog sink
+
+def publish_catalog(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
+    """Send type definitions and every flow's requests; one response row per request.
+
+    Without a `transport`, requests go to a dry-run transport that sends nothing and accepts all.
+    """
+    transport = transport or PUB.dry_run_transport
+    return PUB.publish(typedef_registration(spark, tables_dir), export_requests(spark, tables_dir), transport)

@@ -151,19 +151,22 @@ def datasets_table(tables: LineageTables) -> DataFrame:
     return boundaries.unionByName(edges)
 
 
-def write_lineage(qualified: DataFrame, output_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def write_lineage(qualified: DataFrame, output_dir: str, prefix: str = DEFAULT_PREFIX,
+                  partition: str = "", mode: str = "errorifexists") -> DataFrame:
     """Write the entity tables and the ordered requests of `qualified` nodes under `output_dir`.
 
     Tables: processes, datasets, flows, relationships (each keyed by flow_id) and requests,
-    range-partitioned and sorted by (flow_id, seq). Returns the requests as written.
+    range-partitioned and sorted by (flow_id, seq). `partition` (such as 'batch_id=3') places
+    every table's rows in that sub-folder. Returns the requests as written.
     """
     spark = qualified.sparkSession
+    suffix = f"/{partition}" if partition else ""
     tables = build_tables(qualified, prefix)
-    tables.processes.write.parquet(f"{output_dir}/processes")
-    datasets_table(tables).write.parquet(f"{output_dir}/datasets")
-    tables.flows.write.parquet(f"{output_dir}/flows")
-    tables.relationships.write.parquet(f"{output_dir}/relationships")
+    tables.processes.write.mode(mode).parquet(f"{output_dir}/processes{suffix}")
+    datasets_table(tables).write.mode(mode).parquet(f"{output_dir}/datasets{suffix}")
+    tables.flows.write.mode(mode).parquet(f"{output_dir}/flows{suffix}")
+    tables.relationships.write.mode(mode).parquet(f"{output_dir}/relationships{suffix}")
     requests = export_requests(tables, prefix)
     (requests.repartitionByRange("flow_id").sortWithinPartitions("flow_id", "seq")
-     .write.parquet(f"{output_dir}/requests"))
-    return spark.read.parquet(f"{output_dir}/requests")
+     .write.mode(mode).parquet(f"{output_dir}/requests{suffix}"))
+    return spark.read.parquet(f"{output_dir}/requests{suffix}")

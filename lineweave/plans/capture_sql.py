@@ -62,3 +62,12 @@ normal AS (
 SELECT min(flow_id) AS group_id, count(*) AS n_flows, count(DISTINCT domain) AS n_domains,
        count(DISTINCT app_name) AS n_apps
 FROM normal GROUP BY form HAVING count(*) >= 2"""
+
+STREAM_PLAN_DEDUP_SQL = PLAN_DEDUP_SQL
+
+STREAM_DOMAIN_ACTIVITY_WINDOWS_SQL = "WITH " + FIRST_COPIES + """
+SELECT domain, date_trunc('hour', captured_at) AS window_start, count(*) AS n_flows,
+       count(DISTINCT app_name) AS n_apps
+FROM first_copies
+WHERE received_at <= date_trunc('hour', captured_at) + INTERVAL 3 HOUR
+GROUP BY domain, date_trunc('hour', captured_at)"""

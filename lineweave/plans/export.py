@@ -48,6 +48,13 @@ def scanned_nodes(captures: DataFrame) -> DataFrame:
     return parse_nodes(scan_lines(usable))
 
 
+def lineage_from_captures(captures: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Qualified lineage nodes of captures that hold one copy per flow."""
+    nodes = scanned_nodes(captures)
+    checked = G.with_flow_status(G.dedup_plan_nodes(nodes, repartition=False))
+    return _lineage_from_checked(checked, prefix)
+
+
 def plan_text_lineage_export(plans: DataFrame, output_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """plans -> lineage tables and requests under `output_dir`; returns the requests.
 

@@ -56,3 +56,5 @@ CAR_MERGE_EXPORT_SQL = _LINES + f"""SELECT model, manufacturer, {STAMP_SQL} AS p
   SELECT model, manufacturer FROM listings
   UNION ALL SELECT model, manufacturer FROM local_cars)
 WHERE manufacturer <> 'Audi'"""
+
+CAR_FILE_STREAM_INGEST_SQL = CSV_SCAN_SQL
