@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a quoted field or a run of non-commas, each after the line start or a comma.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A field as written: a quoted run (doubled quotes inside) or a run without commas.
+FIELD = r'"(?:[^"]|"")*"|[^,]*'
+QUOTED = r'"(?:[^"]|"")*"'
 
 
 def split_lines(body: Column) -> Column:
@@ -19,9 +20,16 @@ def split_lines(body: Column) -> Column:
     return F.transform(F.split(body, "\n", -1), lambda line: F.regexp_replace(line, "\r$", ""))
 
 
-def raw_fields(line: Column) -> Column:
-    """All fields of one CSV line, still quoted as written."""
-    return F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
+def field_count(line: Column) -> Column:
+    """Number of fields: one more than the commas outside quoted fields."""
+    unquoted = F.regexp_replace(line, QUOTED, "")
+    return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
+
+
+def raw_field(line: Column, index: int) -> Column:
+    """Field `index` (0-based) of a line as written, or NULL when the line has fewer fields."""
+    pattern = "^" + f"(?:{FIELD})," * index + f"({FIELD})"
+    return F.when(field_count(line) > index, F.regexp_extract(line, pattern, 1))
 
 
 def unquote(field: Column) -> Column:
@@ -32,6 +40,6 @@ def unquote(field: Column) -> Column:
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
-def field_at(fields: Column, index: int) -> Column:
-    """Field `index` (0-based) of an array of raw fields, unquoted; NULL when missing."""
-    return unquote(F.get(fields, index))
+def field_at(line: Column, index: int) -> Column:
+    """Field `index` (0-based) of a CSV line, unquoted; NULL when missing or empty."""
+    return unquote(raw_field(line, index))

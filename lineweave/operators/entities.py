@@ -57,6 +57,11 @@ def edge_name(prefix: str, parent_label: Column, child_label: Column) -> Column:
     return data_name(prefix, F.concat(parent_label, F.lit("-"), child_label))
 
 
+def _extra(df: DataFrame) -> list[str]:
+    """Helper columns (names starting with '_') passed through from the input."""
+    return [c for c in df.columns if c.startswith("_")]
+
+
 def process_rows(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One process per surviving node, with inputs and outputs.
 
@@ -66,6 +71,7 @@ def process_rows(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
     dataset for a node without surviving children; `outputs` is the edge to the parent, or the
     flow's output dataset for the root.
     """
+    extra = _extra(qualified)
     nodes = with_parent_labels(qualified)
     nodes = nodes.withColumn("_edge", F.when(F.col("parent_id").isNotNull(),
                                              edge_name(prefix, F.col("parent_label"), F.col("label"))))
@@ -85,7 +91,7 @@ def process_rows(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
         F.when(F.col("op") == "Filter", F.col("condition")).alias("condition"),
         F.when(F.col("op") == "Union", F.col("allow_missing_col")).alias("is_all"),
         F.when(F.col("op") == "Union", F.col("by_name")).alias("by_name"),
-        inputs.alias("inputs"), outputs.alias("outputs"), "parent_id")
+        inputs.alias("inputs"), outputs.alias("outputs"), "parent_id", *extra)
 
 
 def processes_of_kind(processes: DataFrame, op: str) -> DataFrame:
@@ -109,16 +115,17 @@ def edge_datasets(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     name = edge_name(prefix, F.col("parent_label"), F.col("label"))
     return nodes.select("flow_id", "domain", F.col("node_id").alias("child_id"), "parent_id",
                         F.lit(f"{prefix}_spark_data_type").alias("type_name"),
-                        name.alias("qualified_name"), name.alias("name"))
+                        name.alias("qualified_name"), name.alias("name"), *_extra(qualified))
 
 
 def boundary_datasets(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The output and the input dataset of each flow with survivors; all leaves share the input."""
     roots = qualified.where(F.col("parent_id").isNull())
-    rows = roots.select("flow_id", "domain", F.explode(F.array(F.lit("output"), F.lit("input"))).alias("role"))
+    rows = roots.select("flow_id", "domain", F.explode(F.array(F.lit("output"), F.lit("input"))).alias("role"),
+                        *_extra(qualified))
     name = data_name(prefix, F.col("role"))
     return rows.select("flow_id", "domain", "role", F.lit(f"{prefix}_spark_data_type").alias("type_name"),
-                       name.alias("qualified_name"), name.alias("name"))
+                       name.alias("qualified_name"), name.alias("name"), *_extra(qualified))
 
 
 def flow_entities(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -138,7 +145,8 @@ def process_relationships(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) ->
     nodes = with_parent_labels(qualified).where(F.col("parent_id").isNotNull())
     return nodes.select("flow_id", "parent_id", F.col("node_id").alias("child_id"),
                         F.lit(f"{prefix}_x_{prefix}").alias("type_name"),
-                        F.col("parent_qualified_name").alias("end1"), F.col("qualified_name").alias("end2"))
+                        F.col("parent_qualified_name").alias("end1"), F.col("qualified_name").alias("end2"),
+                        *_extra(qualified))
 
 
 def flow_node_counts(qualified: DataFrame) -> DataFrame:

@@ -51,11 +51,27 @@ class LineageTables:
 
 
 def build_tables(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> LineageTables:
-    return LineageTables(processes=E.process_rows(qualified, prefix),
-                         edges=E.edge_datasets(qualified, prefix),
-                         boundaries=E.boundary_datasets(qualified, prefix),
-                         flows=E.flow_entities(qualified, prefix),
-                         relationships=E.process_relationships(qualified, prefix))
+    """Entity tables of `qualified` nodes, each carrying `_seq` (its request number) and `_flow_domain`.
+
+    Request numbers follow from each node's rank among its flow's N surviving nodes (root first):
+    datasets 1 (output), 2 (input) and rank + 1 (edge to a node), processes N + 1 + rank,
+    the flow 2N + 2 and relationships 2N + 1 + rank, where rank runs 1..N by node_id. Computing them
+    per row keeps the numbering free of any window over the combined request rows.
+    """
+    by_flow = Window.partitionBy("flow_id")
+    ranked = (qualified
+              .withColumn("_rank", F.row_number().over(Window.partitionBy("flow_id").orderBy("node_id")))
+              .withColumn("_n", F.count(F.lit(1)).over(by_flow))
+              .withColumn("_flow_domain", F.max(F.when(F.col("parent_id").isNull(), F.col("domain"))).over(by_flow)))
+    n, rank = F.col("_n"), F.col("_rank")
+    processes = E.process_rows(ranked, prefix).withColumn("_seq", n + 1 + rank)
+    edges = E.edge_datasets(ranked, prefix).withColumn("_seq", rank + 1)
+    boundaries = E.boundary_datasets(ranked, prefix).withColumn(
+        "_seq", F.when(F.col("role") == "output", 1).otherwise(2))
+    flows = E.flow_entities(ranked, prefix)
+    relationships = E.process_relationships(ranked, prefix).withColumn("_seq", 2 * n + 1 + rank)
+    return LineageTables(processes=processes, edges=edges, boundaries=boundaries, flows=flows,
+                         relationships=relationships)
 
 
 def reference(type_name: str, name: Column) -> Column:
@@ -78,13 +94,14 @@ def _description(key: Column) -> Column:
 def _dataset_payloads(datasets: DataFrame, role: Column, phase: Column, node_id: Column) -> DataFrame:
     attributes = F.struct(F.col("qualified_name").alias("qualifiedName"), F.col("name").alias("name"),
                           _description(role).alias("description"), F.col("domain").alias("domain"))
-    return datasets.select("flow_id", "domain", F.lit("dataset").alias("kind"), node_id.cast("int").alias("node_id"),
-                           "type_name", "qualified_name",
-                           _entity_body(F.col("type_name"), attributes).alias("body"), phase.alias("phase"))
+    return datasets.select("flow_id", "_flow_domain", F.lit("dataset").alias("kind"),
+                           node_id.cast("int").alias("node_id"), "type_name", "qualified_name",
+                           _entity_body(F.col("type_name"), attributes).alias("body"), phase.alias("phase"), "_seq")
 
 
 def payload_rows(tables: LineageTables, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Every entity row rendered: flow_id, domain, kind, node_id, type_name, qualified_name, body, phase."""
+    """Every entity row rendered: flow_id, _flow_domain, kind, node_id, type_name, qualified_name, body,
+    phase and _seq (the request number within the flow)."""
     data_type = f"{prefix}_spark_data_type"
     process_type = f"{prefix}_spark_process_type"
 
@@ -100,27 +117,28 @@ def payload_rows(tables: LineageTables, prefix: str = DEFAULT_PREFIX) -> DataFra
         F.col("is_all").alias("isAll"), F.col("by_name").alias("byName"),
         F.transform("inputs", lambda n: reference(data_type, n)).alias("inputs"),
         F.transform("outputs", lambda n: reference(data_type, n)).alias("outputs"))
-    processes = p.select("flow_id", "domain", F.lit("process").alias("kind"), "node_id", "type_name",
+    processes = p.select("flow_id", "_flow_domain", F.lit("process").alias("kind"), "node_id", "type_name",
                          "qualified_name", _entity_body(F.col("type_name"), process_attributes).alias("body"),
-                         F.lit(4).alias("phase"))
+                         F.lit(4).alias("phase"), "_seq")
 
     f = tables.flows
     flow_attributes = F.struct(
         F.col("qualified_name").alias("qualifiedName"), F.col("name").alias("name"),
         F.lit(DESCRIPTIONS["flow"]).alias("description"), F.col("domain").alias("domain"),
         F.transform("members", lambda n: reference(process_type, n)).alias("relatedPicoSparkEntities"))
-    flows = f.select("flow_id", "domain", F.lit("flow").alias("kind"), F.lit(None).cast("int").alias("node_id"),
-                     "type_name", "qualified_name", _entity_body(F.col("type_name"), flow_attributes).alias("body"),
-                     F.lit(5).alias("phase"))
+    flows = f.select("flow_id", F.col("domain").alias("_flow_domain"), F.lit("flow").alias("kind"),
+                     F.lit(None).cast("int").alias("node_id"), "type_name", "qualified_name",
+                     _entity_body(F.col("type_name"), flow_attributes).alias("body"), F.lit(5).alias("phase"),
+                     (2 * F.col("n_members") + 2).alias("_seq"))
 
     r = tables.relationships
     relationship_body = F.to_json(F.struct(F.col("type_name").alias("typeName"),
                                            reference(process_type, F.col("end1")).alias("end1"),
                                            reference(process_type, F.col("end2")).alias("end2")))
-    relationships = r.select("flow_id", F.lit(None).cast("string").alias("domain"),
+    relationships = r.select("flow_id", "_flow_domain",
                              F.lit("relationship").alias("kind"), F.col("child_id").alias("node_id"), "type_name",
                              F.concat_ws("->", "end1", "end2").alias("qualified_name"),
-                             relationship_body.alias("body"), F.lit(6).alias("phase"))
+                             relationship_body.alias("body"), F.lit(6).alias("phase"), "_seq")
 
     return boundaries.unionByName(edges).unionByName(processes).unionByName(flows).unionByName(relationships)
 
@@ -133,15 +151,17 @@ def render_payloads(tables: LineageTables, prefix: str = DEFAULT_PREFIX) -> Data
 def export_requests(tables: LineageTables, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every request of every flow, numbered 1..3N+1 per flow in dependency order."""
     rows = payload_rows(tables, prefix)
-    by_flow = Window.partitionBy("flow_id")
-    seq = F.row_number().over(Window.partitionBy("flow_id").orderBy("phase", "node_id"))
-    flow_domain = F.max(F.when(F.col("phase") == 5, F.col("domain"))).over(by_flow)
-    return rows.select("flow_id", flow_domain.alias("domain"), seq.cast("int").alias("seq"),
+    return rows.select("flow_id", F.col("_flow_domain").alias("domain"), F.col("_seq").cast("int").alias("seq"),
                        F.col("phase").cast("int").alias("phase"),
                        F.when(F.col("phase") == 6, "relationship").otherwise("entity").alias("endpoint"),
                        "type_name", "qualified_name", "body")
 
 
+def public(df: DataFrame) -> DataFrame:
+    """The table without helper columns (names starting with '_')."""
+    return df.select(*[c for c in df.columns if not c.startswith("_")])
+
+
 def datasets_table(tables: LineageTables) -> DataFrame:
     """Boundary and edge datasets in one table: role is 'output', 'input' or 'edge'."""
     edges = tables.edges.select("flow_id", "domain", F.lit("edge").alias("role"), "child_id", "type_name",
@@ -162,10 +182,9 @@ def write_lineage(qualified: DataFrame, output_dir: str, prefix: str = DEFAULT_P
     spark = qualified.sparkSession
     suffix = f"/{partition}" if partition else ""
     tables = build_tables(qualified, prefix)
-    tables.processes.write.mode(mode).parquet(f"{output_dir}/processes{suffix}")
-    datasets_table(tables).write.mode(mode).parquet(f"{output_dir}/datasets{suffix}")
-    tables.flows.write.mode(mode).parquet(f"{output_dir}/flows{suffix}")
-    tables.relationships.write.mode(mode).parquet(f"{output_dir}/relationships{suffix}")
+    for name, table in [("processes", tables.processes), ("datasets", datasets_table(tables)),
+                        ("flows", tables.flows), ("relationships", tables.relationships)]:
+        public(table).write.mode(mode).parquet(f"{output_dir}/{name}{suffix}")
     requests = export_requests(tables, prefix)
     (requests.repartitionByRange("flow_id").sortWithinPartitions("flow_id", "seq")
      .write.mode(mode).parquet(f"{output_dir}/requests{suffix}"))

@@ -173,10 +173,8 @@ def node_ancestors(survivors: DataFrame) -> DataFrame:
 
 def node_paths(survivors: DataFrame) -> DataFrame:
     """Each surviving node's path of labels from the root, joined by '/', and its length."""
-    ancestors = with_ancestors_at(survivors, {"label": "label"}).select("flow_id", "node_id", "distance", "label")
-    own = survivors.select("flow_id", "node_id", F.lit(0).alias("distance"), "label")
     steps = F.array_sort(F.collect_list(F.struct((-F.col("distance")).alias("o"), F.col("label").alias("l"))))
-    return (ancestors.unionByName(own).groupBy("flow_id", "node_id")
+    return (with_ancestors_at(survivors, {"label": "label"}, include_self=True).groupBy("flow_id", "node_id")
             .agg(F.array_join(F.transform(steps, lambda s: s["l"]), "/").alias("path"),
                  F.count(F.lit(1)).cast("int").alias("n_steps")))
 
@@ -243,21 +241,20 @@ def flow_invariants(qualified: DataFrame, processes: DataFrame, datasets: DataFr
                     relationships: DataFrame, requests: DataFrame) -> DataFrame:
     """Per flow: counts of nodes and of each lineage output, and whether they agree with the tree.
 
-    The five inputs are stacked and summed per flow_id, so the check is one aggregation.
+    Each table is counted per flow_id and the counts are joined on flow_id; all inputs share the
+    flow_id partitioning, so the joins need no further shuffle of the inputs.
     """
-    names = ["n_nodes", "n_processes", "n_datasets", "n_relationships", "n_requests"]
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("flow_id").agg(F.count(F.lit(1)).cast("int").alias(name))
 
-    def tagged(df: DataFrame, name: str) -> DataFrame:
-        return df.select("flow_id", *[F.lit(1 if n == name else 0).alias(n) for n in names])
-
-    stacked = tagged(qualified, "n_nodes")
+    sums = counted(qualified, "n_nodes")
     for df, name in [(processes, "n_processes"), (datasets, "n_datasets"), (relationships, "n_relationships"),
                      (requests, "n_requests")]:
-        stacked = stacked.unionByName(tagged(df, name))
-    sums = stacked.groupBy("flow_id").agg(*[F.sum(n).cast("int").alias(n) for n in names])
+        sums = sums.join(counted(df, name), "flow_id", "left")
+    sums = sums.fillna(0, ["n_processes", "n_datasets", "n_relationships", "n_requests"])
     ok = ((F.col("n_processes") == F.col("n_nodes")) & (F.col("n_datasets") == F.col("n_nodes") + 1)
           & (F.col("n_relationships") == F.col("n_nodes") - 1) & (F.col("n_requests") == 3 * F.col("n_nodes") + 1))
-    return sums.where(F.col("n_nodes") > 0).withColumn("ok", ok)
+    return sums.withColumn("ok", ok)
 
 
 _REF = "array<struct<typeName string, uniqueAttributes struct<qualifiedName string>>>"
@@ -266,32 +263,39 @@ _ONE_REF = "struct<typeName string, uniqueAttributes struct<qualifiedName string
 
 def body_references(requests: DataFrame) -> DataFrame:
     """Every entity reference inside request bodies: flow_id, seq, ref_name, ref_type."""
-    v = F.parse_json("body")
+    return (requests.select("flow_id", "seq", F.explode(_references(F.col("body"))).alias("r"))
+            .select("flow_id", "seq", F.col("r.uniqueAttributes.qualifiedName").alias("ref_name"),
+                    F.col("r.typeName").alias("ref_type")))
+
+
+def _references(body: Column) -> Column:
+    """The references in a body: the process inputs and outputs, flow members and relationship ends."""
+    v = F.parse_json(body)
     lists = [F.try_variant_get(v, path, _REF) for path in
              ("$.entity.attributes.inputs", "$.entity.attributes.outputs",
               "$.entity.attributes.relatedPicoSparkEntities")]
     singles = [F.try_variant_get(v, path, _ONE_REF) for path in ("$.end1", "$.end2")]
     refs = F.concat(*[F.coalesce(x, F.array().cast(_REF)) for x in lists],
                     F.filter(F.array(*singles), lambda x: x.isNotNull()))
-    return (requests.select("flow_id", "seq", F.explode(refs).alias("r"))
-            .where(F.col("r.uniqueAttributes.qualifiedName").isNotNull())
-            .select("flow_id", "seq", F.col("r.uniqueAttributes.qualifiedName").alias("ref_name"),
-                    F.col("r.typeName").alias("ref_type")))
+    return F.filter(refs, lambda r: r["uniqueAttributes"]["qualifiedName"].isNotNull())
 
 
 def unresolved_references(requests: DataFrame) -> DataFrame:
     """References whose name is not the qualified_name of an earlier request of the same flow.
 
-    Requests offer their names and references ask for them; within each (flow_id, name), a running
-    count of offers taken before the asking row says whether the name was already sent.
+    Each request row is expanded into the name it offers and the names its body asks for; within
+    each (flow_id, name), a running count of offers taken before the asking row says whether the
+    name was already sent.
     """
-    offers = requests.select("flow_id", F.col("qualified_name").alias("name"), "seq", F.lit(1).alias("_offer"),
-                             F.lit(None).cast("string").alias("ref_type"))
-    asks = body_references(requests).select("flow_id", F.col("ref_name").alias("name"), "seq",
-                                            F.lit(0).alias("_offer"), "ref_type")
-    window = (Window.partitionBy("flow_id", "name").orderBy("seq", "_offer")
+    offer = F.struct(F.col("qualified_name").alias("name"), F.lit(1).alias("offer"),
+                     F.lit(None).cast("string").alias("ref_type"))
+    asks = F.transform(_references(F.col("body")), lambda r: F.struct(
+        r["uniqueAttributes"]["qualifiedName"].alias("name"), F.lit(0).alias("offer"), r["typeName"].alias("ref_type")))
+    rows = requests.select("flow_id", "seq", F.explode(F.concat(F.array(offer), asks)).alias("e"))
+    window = (Window.partitionBy("flow_id", "e.name").orderBy("seq", "e.offer")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seen = F.sum("_offer").over(window)
-    return (offers.unionByName(asks).withColumn("_seen", seen)
-            .where((F.col("_offer") == 0) & (F.col("_seen") == 0))
-            .select("flow_id", F.col("seq").cast("int").alias("seq"), F.col("name").alias("ref_name"), "ref_type"))
+    seen = F.sum("e.offer").over(window)
+    return (rows.withColumn("_seen", seen)
+            .where((F.col("e.offer") == 0) & (F.col("_seen") == 0))
+            .select("flow_id", F.col("seq").cast("int").alias("seq"), F.col("e.name").alias("ref_name"),
+                    F.col("e.ref_type").alias("ref_type")))

@@ -7,18 +7,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.functions.csv import field_at, raw_fields, split_lines
+from lineweave.functions.csv import field_at, field_count, split_lines
 
 LISTING_COLUMNS = ("model", "manufacturer")
 
 
 def _lines(car_files: DataFrame) -> DataFrame:
-    """One row per non-empty line after the header: file_id, line_no (1-based), line, fields."""
+    """One row per non-empty line after the header: file_id, line_no (1-based), line."""
     return (car_files
             .select("file_id", F.posexplode(split_lines(F.col("body"))).alias("pos", "line"))
             .where((F.col("pos") > 0) & (F.col("line") != ""))
-            .select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line",
-                    raw_fields(F.col("line")).alias("fields")))
+            .select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
 def scan_car_files(car_files: DataFrame) -> DataFrame:
@@ -30,8 +29,8 @@ def scan_car_files(car_files: DataFrame) -> DataFrame:
     """
     lines = _lines(car_files)
     return lines.select("file_id",
-                        field_at(F.col("fields"), 0).alias("model"),
-                        field_at(F.col("fields"), 1).alias("manufacturer"))
+                        field_at(F.col("line"), 0).alias("model"),
+                        field_at(F.col("line"), 1).alias("manufacturer"))
 
 
 def quarantine_car_lines(car_files: DataFrame, expected_fields: int = 2) -> DataFrame:
@@ -39,7 +38,7 @@ def quarantine_car_lines(car_files: DataFrame, expected_fields: int = 2) -> Data
 
     Blank lines are skipped. Returns `file_id, line_no, line, n_fields`.
     """
-    lines = _lines(car_files).withColumn("n_fields", F.size("fields").cast("int"))
+    lines = _lines(car_files).withColumn("n_fields", field_count(F.col("line")))
     return (lines.where(F.col("n_fields") != expected_fields)
             .select("file_id", "line_no", "line", "n_fields"))
 

@@ -16,21 +16,24 @@ lines AS (
   FROM numbered),
 fielded AS (
   SELECT file_id, line_no, line,
-         regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+         CAST(length(regexp_replace(line, '"(?:[^"]|"")*"', '', 'g'))
+              - length(replace(regexp_replace(line, '"(?:[^"]|"")*"', '', 'g'), ',', '')) + 1 AS INTEGER) AS n_fields,
+         regexp_extract(line, '^("(?:[^"]|"")*"|[^,]*)', 1) AS f1,
+         regexp_extract(line, '^(?:"(?:[^"]|"")*"|[^,]*),("(?:[^"]|"")*"|[^,]*)', 1) AS f2
   FROM lines WHERE line_no > 1 AND line <> ''),
 listings AS (
   SELECT file_id,
-         nullif(CASE WHEN len(fields[1]) >= 2 AND starts_with(fields[1], '"') AND ends_with(fields[1], '"')
-                     THEN replace(fields[1][2:-2], '""', '"') ELSE fields[1] END, '') AS model,
-         nullif(CASE WHEN len(fields[2]) >= 2 AND starts_with(fields[2], '"') AND ends_with(fields[2], '"')
-                     THEN replace(fields[2][2:-2], '""', '"') ELSE fields[2] END, '') AS manufacturer
+         nullif(CASE WHEN len(f1) >= 2 AND starts_with(f1, '"') AND ends_with(f1, '"')
+                     THEN replace(f1[2:-2], '""', '"') ELSE f1 END, '') AS model,
+         CASE WHEN n_fields >= 2 THEN
+           nullif(CASE WHEN len(f2) >= 2 AND starts_with(f2, '"') AND ends_with(f2, '"')
+                       THEN replace(f2[2:-2], '""', '"') ELSE f2 END, '') END AS manufacturer
   FROM fielded)
 """
 
 CSV_SCAN_SQL = _LINES + "SELECT file_id, model, manufacturer FROM listings"
 
-CSV_QUARANTINE_SQL = _LINES + """SELECT file_id, line_no, line, CAST(len(fields) AS INTEGER) AS n_fields
-FROM fielded WHERE len(fields) <> 2"""
+CSV_QUARANTINE_SQL = _LINES + """SELECT file_id, line_no, line, n_fields FROM fielded WHERE n_fields <> 2"""
 
 LOCAL_RELATION_SQL = "SELECT model, manufacturer FROM local_cars"
 
