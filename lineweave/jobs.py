@@ -17,6 +17,7 @@ from lineweave.operators import entities as E
 from lineweave.operators import export as X
 from lineweave.operators import graph as G
 from lineweave.operators import publish as PUB
+from lineweave.operators import similarity as SIM
 from lineweave.operators import stats as ST
 from lineweave.operators import tables as T
 from lineweave.plans import capture as P
@@ -474,3 +475,16 @@ def publish_catalog(spark: SparkSession, tables_dir: str, transport=None) -> Dat
     """
     transport = transport or PUB.dry_run_transport
     return PUB.publish(typedef_registration(spark, tables_dir), export_requests(spark, tables_dir), transport)
+
+
+# ---------------------------------------------------------------------------- similar jobs
+
+def near_duplicate_plan_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of flows whose plans are nearly the same (MinHash and banding over plan lines)."""
+    return SIM.near_duplicate_groups(_captures(spark, tables_dir))
+
+
+def flow_shape_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid flows clustered by node kinds and tree shape (k-means)."""
+    valid = G.valid_nodes(_plan_nodes(spark, tables_dir))
+    return SIM.shape_clusters(valid, ST.flow_shape_stats(valid))
