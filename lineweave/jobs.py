@@ -23,7 +23,7 @@ from lineweave.operators import tables as T
 from lineweave.plans import capture as P
 from lineweave.plans import export as PX
 from lineweave.plans import scan as S
-from lineweave.session import new_run_dir, read_table
+from lineweave.session import materialize_by_flow, new_run_dir, read_table
 from lineweave.sources import cars as C
 from lineweave.sources import typedefs as D
 from lineweave.streaming import captures as SC
@@ -205,11 +205,14 @@ def process_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.process_relationships(_qualified(spark, tables_dir), PREFIX)
 
 
+def _materialized_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # The qualified nodes feed five entity tables: written once, bucketed by flow_id, every table
+    # reads them without another shuffle.
+    return materialize_by_flow(_qualified(spark, tables_dir), f"{new_run_dir(spark, 'lineage_nodes')}/nodes")
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> X.LineageTables:
-    # The qualified nodes feed five entity tables; checkpointing them computes the chain once
-    # and keeps its flow_id partitioning.
-    qualified = _qualified(spark, tables_dir).checkpoint()
-    return X.build_tables(qualified, PREFIX)
+    return X.build_tables(_materialized_nodes(spark, tables_dir), PREFIX)
 
 
 def render_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,8 +243,11 @@ def _plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "plans")
 
 
-def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.dedup_captures(_plans(spark, tables_dir))
+def _captures(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    # Copies of a flow agree on every column but received_at, so deduplicating a projection is
+    # the same as projecting the deduplicated rows, and plan text is not read unless needed.
+    plans = _plans(spark, tables_dir)
+    return P.dedup_captures(plans.select(*columns) if columns else plans)
 
 
 def plan_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,17 +257,17 @@ def plan_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_section_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema line and analyzed plan text of each non-blank capture."""
-    return P.extract_sections(_captures(spark, tables_dir))
+    return P.extract_sections(_captures(spark, tables_dir, ("flow_id", "received_at", "plan_text")))
 
 
 def plan_scan_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each capture classified as ok, truncated, malformed or empty."""
-    return P.plan_scan_status(_captures(spark, tables_dir))
+    return P.plan_scan_status(_captures(spark, tables_dir, ("flow_id", "received_at", "plan_text")))
 
 
 def plan_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan-node rows scanned from the analyzed plans of usable captures."""
-    return S.plan_scan(_captures(spark, tables_dir))
+    return S.plan_scan(_captures(spark, tables_dir, ("flow_id", "domain", "received_at", "plan_text")))
 
 
 # ---------------------------------------------------------------------------- whole exports
@@ -313,17 +319,19 @@ def typedef_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_domain_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows per domain and capture day, with late arrivals."""
-    return ST.daily_domain_activity(_captures(spark, tables_dir))
+    return ST.daily_domain_activity(_captures(spark, tables_dir, ("flow_id", "domain", "app_name", "captured_at",
+                                                                  "received_at")))
 
 
 def capture_lag_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late plan captures arrive, per domain."""
-    return ST.capture_lag_by_domain(_captures(spark, tables_dir))
+    return ST.capture_lag_by_domain(_captures(spark, tables_dir, ("flow_id", "domain", "captured_at", "received_at")))
 
 
 def duplicate_plan_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows whose analyzed plans are identical apart from attribute ids."""
-    return ST.duplicate_plan_groups(_captures(spark, tables_dir))
+    return ST.duplicate_plan_groups(_captures(spark, tables_dir, ("flow_id", "domain", "app_name", "received_at",
+                                                                  "plan_text")))
 
 
 def domain_flow_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +434,7 @@ def reference_resolution_check(spark: SparkSession, tables_dir: str) -> DataFram
 
 def flow_invariants_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per flow, whether the lineage outputs have the counts the tree implies."""
-    qualified = _qualified(spark, tables_dir).checkpoint()
+    qualified = _materialized_nodes(spark, tables_dir)
     tables = X.build_tables(qualified, PREFIX)
     return ST.flow_invariants(qualified, tables.processes, X.datasets_table(tables), tables.relationships,
                               X.export_requests(tables, PREFIX))
@@ -481,7 +489,8 @@ def publish_catalog(spark: SparkSession, tables_dir: str, transport=None) -> Dat
 
 def near_duplicate_plan_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of flows whose plans are nearly the same (MinHash and banding over plan lines)."""
-    return SIM.near_duplicate_groups(_captures(spark, tables_dir))
+    return SIM.near_duplicate_groups(_captures(spark, tables_dir, ("flow_id", "domain", "app_name", "received_at",
+                                                                   "plan_text")))
 
 
 def flow_shape_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

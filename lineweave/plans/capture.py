@@ -25,6 +25,8 @@ def dedup_captures(plans: DataFrame) -> DataFrame:
     """One row per flow_id: the copy received first. Copies differ only in received_at.
 
     `min_by` is a plain aggregate, so each task combines its copies before the shuffle by flow_id.
+    Select the needed columns before calling this: the kept copy is carried as one struct, which
+    column pruning cannot see into.
     """
     earliest = F.min_by(F.struct(*plans.columns), F.col("received_at"))
     return plans.groupBy("flow_id").agg(earliest.alias("_c")).select("_c.*")

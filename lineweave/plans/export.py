@@ -2,8 +2,9 @@
 
 Both write every intermediate table a data team needs to audit a run (quarantined flows, flows
 without lineage, scanned nodes, entity tables) and the ordered catalog requests. Intermediate
-results that several tables read are checkpointed into the shared checkpoint folder, which also
-cuts their lineage so a lost executor only recomputes from there.
+results that several tables read are written once as tables bucketed by flow_id: every later
+per-flow step reads the buckets in place without another shuffle, and the write cuts the lineage so
+a lost executor only recomputes from there.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from lineweave.operators import graph as G
 from lineweave.operators.export import write_lineage
 from lineweave.plans import capture as P
 from lineweave.plans.scan import parse_nodes, scan_lines
+from lineweave.session import materialize_by_flow
 
 
 def _lineage_from_checked(checked: DataFrame, prefix: str) -> DataFrame:
@@ -30,14 +32,13 @@ def node_lineage_export(plan_nodes: DataFrame, output_dir: str, prefix: str = DE
     flows whose root kind yields no lineage), nodes (qualified surviving nodes), processes,
     datasets, flows, relationships and requests.
     """
-    checked = G.with_flow_status(G.dedup_plan_nodes(plan_nodes)).checkpoint()
+    checked = materialize_by_flow(G.with_flow_status(G.dedup_plan_nodes(plan_nodes)), f"{output_dir}/_checked")
     (checked.where(F.col("_status") != G.STATUS_OK).withColumnRenamed("_status", "status")
      .drop("_n_nodes", "_flow_domain").write.parquet(f"{output_dir}/quarantine"))
     (checked.where((F.col("_status") == G.STATUS_OK) & (F.col("node_id") == 0) & ~G.is_supported())
      .select("flow_id", F.col("_flow_domain").alias("domain"), F.col("op").alias("root_op"))
      .write.parquet(f"{output_dir}/unsupported_roots"))
-    qualified = _lineage_from_checked(checked, prefix).checkpoint()
-    qualified.write.parquet(f"{output_dir}/nodes")
+    qualified = materialize_by_flow(_lineage_from_checked(checked, prefix), f"{output_dir}/nodes")
     return write_lineage(qualified, output_dir, prefix)
 
 
@@ -62,11 +63,9 @@ def plan_text_lineage_export(plans: DataFrame, output_dir: str, prefix: str = DE
     plan-node table, then builds lineage as `node_lineage_export` does. Flows whose text is empty
     or malformed, or that have no domain, give no requests.
     """
-    captures = P.dedup_captures(plans).checkpoint()
+    captures = materialize_by_flow(P.dedup_captures(plans), f"{output_dir}/_captures")
     P.plan_scan_status(captures).write.parquet(f"{output_dir}/scan_status")
-    nodes = scanned_nodes(captures).checkpoint()
-    nodes.write.parquet(f"{output_dir}/plan_nodes")
+    nodes = materialize_by_flow(scanned_nodes(captures), f"{output_dir}/plan_nodes")
     checked = G.with_flow_status(G.dedup_plan_nodes(nodes, repartition=False))
-    qualified = _lineage_from_checked(checked, prefix).checkpoint()
-    qualified.write.parquet(f"{output_dir}/nodes")
+    qualified = materialize_by_flow(_lineage_from_checked(checked, prefix), f"{output_dir}/nodes")
     return write_lineage(qualified, output_dir, prefix)

@@ -47,3 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder under the shared folder for one run of `job_name`."""
     return f"{shared_dir(spark)}/lineweave/{job_name}/{uuid.uuid4().hex}"
+
+
+def materialize_by_flow(df: DataFrame, path: str, n_buckets: int | None = None, key: str = "flow_id") -> DataFrame:
+    """Write `df` as a table bucketed by `key` at `path` and read it back.
+
+    Every later window or aggregate keyed by `key` reads the buckets as they lie, so the table can
+    feed many outputs without another shuffle; the write also cuts the lineage behind it. The
+    table is registered in the session catalog under a generated name.
+    """
+    spark = df.sparkSession
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"lineweave_{uuid.uuid4().hex}"
+    df.write.bucketBy(n_buckets, key).option("path", path).format("parquet").saveAsTable(name)
+    return spark.table(name)
