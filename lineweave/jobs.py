@@ -23,7 +23,7 @@ from lineweave.operators import tables as T
 from lineweave.plans import capture as P
 from lineweave.plans import export as PX
 from lineweave.plans import scan as S
-from lineweave.session import materialize_by_flow, new_run_dir, read_table
+from lineweave.session import materialize_by_flow, new_run_dir, read_table, spread
 from lineweave.sources import cars as C
 from lineweave.sources import typedefs as D
 from lineweave.streaming import captures as SC
@@ -39,8 +39,12 @@ SEARCHED_COLUMN = "manufacturer"
 
 # ---------------------------------------------------------------------------- car listings
 
+def _car_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "car_files").select("file_id", "body"))
+
+
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.scan_car_files(read_table(spark, tables_dir, "car_files"))
+    return C.scan_car_files(_car_files(spark, tables_dir))
 
 
 def _local(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV lines that do not hold exactly two fields."""
-    return C.quarantine_car_lines(read_table(spark, tables_dir, "car_files"))
+    return C.quarantine_car_lines(_car_files(spark, tables_dir))
 
 
 def local_relation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,3 +61,13 @@ def materialize_by_flow(df: DataFrame, path: str, n_buckets: int | None = None,
     name = f"lineweave_{uuid.uuid4().hex}"
     df.write.bucketBy(n_buckets, key).option("path", path).format("parquet").saveAsTable(name)
     return spark.table(name)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin `df` over at least `min_partitions` tasks when it arrives in fewer.
+
+    A few large files (or one Parquet row group of whole-file texts) would otherwise be parsed by
+    a handful of tasks. Inputs already split into enough partitions are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

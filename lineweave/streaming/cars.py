@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lineweave.session import spread
 from lineweave.sources.cars import quarantine_car_lines, scan_car_files
 from lineweave.streaming.batches import read_all, run_until_caught_up, stream_table, write_batch
 
@@ -23,7 +24,7 @@ class CarFileBatches:
         self.output_dir = output_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_id", "body")
+        files = spread(batch.select("file_id", "body"))
         write_batch(scan_car_files(files), f"{self.output_dir}/listings", batch_id)
         write_batch(quarantine_car_lines(files), f"{self.output_dir}/quarantine", batch_id)
 
