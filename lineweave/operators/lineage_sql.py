@@ -151,3 +151,75 @@ FLOW_ENTITIES_SQL = _FULL + """SELECT flow_id, domain, 'pico_spark_flow_type' AS
   'pico_spark_flow@' || domain AS qualified_name, 'pico_spark_flow@' || domain AS name, members,
   CAST(len(members) AS INTEGER) AS n_members FROM flows"""
 PROCESS_RELATIONSHIPS_SQL = _FULL + "SELECT * FROM relationships"
+
+# Request bodies. json_merge_patch drops null members the way Spark's to_json leaves out NULL
+# fields; references inside arrays are cleaned of a null qualifiedName the same way.
+_PAYLOADS = """
+payloads AS (
+  SELECT flow_id, domain, 'dataset' AS kind, CAST(NULL AS INTEGER) AS node_id, type_name, qualified_name,
+         CASE role WHEN 'output' THEN 1 ELSE 2 END AS phase,
+         json_merge_patch('{}', json_object('entity', json_object('typeName', type_name, 'attributes', json_object(
+           'qualifiedName', qualified_name, 'name', name,
+           'description', CASE role WHEN 'output' THEN 'Data written by the final operation of a Spark flow'
+                                    ELSE 'Data read by the source operations of a Spark flow' END,
+           'domain', domain)))) AS body
+  FROM boundaries
+  UNION ALL
+  SELECT flow_id, domain, 'dataset', child_id, type_name, qualified_name, 3,
+         json_merge_patch('{}', json_object('entity', json_object('typeName', type_name, 'attributes', json_object(
+           'qualifiedName', qualified_name, 'name', name,
+           'description', 'Intermediate data passed from one Spark operation to the next', 'domain', domain))))
+  FROM edges
+  UNION ALL
+  SELECT flow_id, domain, 'process', node_id, type_name, qualified_name, 4,
+         replace(json_merge_patch('{}', json_object('entity', json_object('typeName', type_name, 'attributes', json_object(
+           'qualifiedName', qualified_name, 'name', name,
+           'description', CASE op WHEN 'Project' THEN 'Spark projection: computes the listed output expressions'
+                                  WHEN 'Filter' THEN 'Spark filter: keeps the rows that satisfy the condition'
+                                  WHEN 'Union' THEN 'Spark union: concatenates the rows of its inputs'
+                                  WHEN 'LocalRelation' THEN 'Spark in-memory relation with the listed columns'
+                                  ELSE 'Spark data source scan with the listed columns' END,
+           'columns', CASE WHEN op IN ('Project', 'LocalRelation', 'LogicalRelation') THEN "columns" END,
+           'condition', CASE WHEN op = 'Filter' THEN condition END,
+           'isAll', CASE WHEN op = 'Union' THEN is_all END,
+           'byName', CASE WHEN op = 'Union' THEN by_name END,
+           'inputs', list_transform(inputs, lambda n: json_object('typeName', 'pico_spark_data_type',
+                                                                  'uniqueAttributes', json_object('qualifiedName', n))),
+           'outputs', list_transform(outputs, lambda n: json_object('typeName', 'pico_spark_data_type',
+                                                                    'uniqueAttributes', json_object('qualifiedName', n)))
+         )))), '{"qualifiedName":null}', '{}')
+  FROM processes
+  UNION ALL
+  SELECT flow_id, domain, 'flow', CAST(NULL AS INTEGER), 'pico_spark_flow_type', 'pico_spark_flow@' || domain, 5,
+         replace(json_merge_patch('{}', json_object('entity', json_object('typeName', 'pico_spark_flow_type',
+           'attributes', json_object(
+             'qualifiedName', 'pico_spark_flow@' || domain, 'name', 'pico_spark_flow@' || domain,
+             'description', 'Spark flow: every operation of one recorded query', 'domain', domain,
+             'relatedPicoSparkEntities', list_transform(members, lambda n: json_object(
+               'typeName', 'pico_spark_process_type', 'uniqueAttributes', json_object('qualifiedName', n))))))),
+           '{"qualifiedName":null}', '{}')
+  FROM flows
+  UNION ALL
+  SELECT r.flow_id, f.domain, 'relationship', r.child_id, r.type_name, concat_ws('->', r.end1, r.end2), 6,
+         json_merge_patch('{}', json_object('typeName', r.type_name,
+           'end1', json_object('typeName', 'pico_spark_process_type', 'uniqueAttributes', json_object('qualifiedName', r.end1)),
+           'end2', json_object('typeName', 'pico_spark_process_type', 'uniqueAttributes', json_object('qualifiedName', r.end2))))
+  FROM relationships r JOIN flows f USING (flow_id))"""
+
+_REQUESTS_BASE = _with(_DEDUP, _VALIDATION, _LINKED, _ENTITIES, _PAYLOADS)
+
+RENDER_PAYLOADS_SQL = _REQUESTS_BASE + """SELECT flow_id, kind, node_id, type_name, qualified_name,
+  CAST(body AS VARCHAR) AS body FROM payloads"""
+
+EXPORT_REQUESTS_SQL = _REQUESTS_BASE + """SELECT p.flow_id, f.domain,
+  CAST(row_number() OVER (PARTITION BY p.flow_id ORDER BY p.phase, p.node_id) AS INTEGER) AS seq,
+  CAST(p.phase AS INTEGER) AS phase, CASE WHEN p.phase = 6 THEN 'relationship' ELSE 'entity' END AS endpoint,
+  p.type_name, p.qualified_name, CAST(p.body AS VARCHAR) AS body
+FROM payloads p JOIN flows f USING (flow_id)"""
+
+NODE_LINEAGE_EXPORT_SQL = EXPORT_REQUESTS_SQL
+
+REQUEST_COUNTS_BY_PHASE_SQL = _REQUESTS_BASE + """SELECT CAST(phase AS INTEGER) AS phase,
+  CASE WHEN phase = 6 THEN 'relationship' ELSE 'entity' END AS endpoint,
+  count(*) AS n_requests, count(DISTINCT flow_id) AS n_flows
+FROM payloads GROUP BY phase"""
