@@ -219,12 +219,13 @@ def approx_depth_quantiles(shape_stats: DataFrame, accuracy: int = 10_000) -> Da
 def column_heavy_hitters(survivors: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Projection output expressions making up at least `min_share` of all entries.
 
-    Counts are exact: a distributed count with map-side combining, which bounds the error at zero
-    and handles a hot expression without skew. The total is one aggregate over the same entries.
+    Counts are exact: one distributed count per entry with map-side combining, so a hot
+    expression is combined before the shuffle and the error is zero. The per-entry counts are
+    checkpointed and the total is summed from them, so the nodes are read once.
     """
     entries = survivors.where(F.col("op") == "Project").select(F.explode("columns").alias("entry"))
-    total = entries.count()
-    counts = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("est_count"))
+    counts = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
     return (counts.where(F.col("est_count") >= F.lit(min_share * total))
             .select("entry", "est_count", (F.col("est_count") / F.lit(float(total) if total else None)).alias("share")))
 
