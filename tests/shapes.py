@@ -7,12 +7,12 @@ import random
 NODE_SCHEMA = ("flow_id long, domain string, node_id int, depth int, op string, columns array<string>, "
                "condition string, by_name boolean, allow_missing_col boolean")
 
-# The demo query's analyzed plan: two Projects, a Filter, a Union of a CSV scan and an in-memory table.
-DEMO = [(1, "Project"), (2, "Project"), (3, "Filter"), (4, "Union"), (5, "LogicalRelation"), (5, "Project"),
+# The car query's analyzed plan: two Projects, a Filter, a Union of a CSV scan and an in-memory table.
+CAR_QUERY = [(1, "Project"), (2, "Project"), (3, "Filter"), (4, "Union"), (5, "LogicalRelation"), (5, "Project"),
         (6, "LocalRelation")]
 
 SHAPES = {
-    0: DEMO,
+    0: CAR_QUERY,
     1: [(1, "LogicalRelation")],
     2: [(1, "Union"), (2, "Project"), (3, "Filter"), (4, "LocalRelation"), (2, "Project"), (3, "Filter"),
         (4, "LocalRelation")],

@@ -39,7 +39,7 @@ def test_surviving_labels_per_shape(qualified):
         assert labels.get(shape, []) == expected, shape
 
 
-def test_demo_names_inputs_and_outputs(qualified):
+def test_car_query_names_inputs_and_outputs(qualified):
     processes = {r["node_id"]: r for r in E.process_rows(qualified.where("flow_id = 0"), "pico").collect()}
     d = "s0.example"
     assert processes[2]["qualified_name"] == f"pico_Filter_3_0@{d}"
@@ -51,7 +51,7 @@ def test_demo_names_inputs_and_outputs(qualified):
     assert processes[4]["name"] == f"pico_logicalRelation_5_0@{d}"
 
 
-def test_demo_requests_order(qualified):
+def test_car_query_requests_order(qualified):
     tables = X.build_tables(qualified.where("flow_id = 0"), "pico")
     requests = sorted(X.export_requests(tables, "pico").collect(), key=lambda r: r["seq"])
     assert [r["seq"] for r in requests] == list(range(1, 23))

@@ -85,7 +85,7 @@ def test_top_level_split(spark):
     assert got == [["a", "f(b, c) AS d", "[e, g]", "h"], [], ["x"]]
 
 
-def test_live_plan_of_the_demo_query(spark):
+def test_live_plan_of_the_car_query(spark):
     """The analyzed plan Spark prints for the car query scans into the expected kinds and depths."""
     folder = tempfile.mkdtemp(prefix="cars-")
     with open(f"{folder}/cars.csv", "w") as f:
