@@ -2,9 +2,7 @@
 
 Each micro-batch writes its rows into its own `batch_id=<n>` partition with overwrite, so a batch
 that Spark replays after a failure replaces its earlier, possibly partial, output instead of adding
-to it. State that later batches need (such as which flows were already emitted) is read from the
-partitions of earlier batches, so the output tables are the only state besides the query
-checkpoint.
+to it. State that spans batches lives in the query checkpoint (see `captures.first_captures`).
 """
 
 from __future__ import annotations
@@ -12,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
@@ -27,22 +24,9 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_p
     return reader.parquet(path)
 
 
-def batch_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/batch_id={batch_id}"
-
-
 def write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write (or rewrite, on replay) the rows of one micro-batch."""
-    rows.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
-
-
-def read_earlier(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before `batch_id`, or None when there are none yet."""
-    try:
-        rows = spark.read.option("mergeSchema", "false").parquet(table_dir)
-    except AnalysisException:
-        return None
-    return rows.where(F.col("batch_id") < batch_id)
+    rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
 
 def read_all(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:

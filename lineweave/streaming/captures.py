@@ -4,57 +4,55 @@ Captures arrive as Parquet files; a flow may arrive several times (exact copies,
 hours later). Every job keeps the first-received copy of each flow and emits each flow once,
 across micro-batches and restarts:
 
-* within a micro-batch, the copy with the earliest received_at is kept (`dedup_captures`);
-* across micro-batches, flows already written by earlier batches are dropped (anti join on flow_id);
-* each batch overwrites its own `batch_id` partition, so a replayed batch cannot duplicate rows.
-
-Output folders (under `output_dir`): `captures` (first copies), plus `requests` and the lineage
-tables for the lineage export, or `window_members` for the windowed activity counts.
+* `first_captures` groups each micro-batch by flow_id in a stateful operator
+  (`applyInPandasWithState`): a flow not seen before emits its earliest copy of the batch and is
+  remembered in the state store; later copies of a remembered flow emit nothing. State lives in
+  the query checkpoint, so a restart neither loses nor repeats a flow, and each lookup touches
+  only the flows of the batch.
+* Sinks are exactly-once: the Parquet file sink, or a foreachBatch writer that overwrites its own
+  `batch_id` partition, so a replayed batch replaces its earlier output.
+
+Output folders (under `output_dir`): `captures` (first copies), plus `lineage/<table>` for the
+lineage export, or `window_members` for the windowed activity counts.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from lineweave import DEFAULT_PREFIX
 from lineweave.operators.export import write_lineage
-from lineweave.plans.capture import dedup_captures
 from lineweave.plans.export import lineage_from_captures
-from lineweave.streaming.batches import (batch_path, read_all, read_earlier, run_until_caught_up, stream_table,
-                                         write_batch)
+from lineweave.streaming.batches import read_all, stream_table
+
+# The stateful function runs on Python workers; ship it by value so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW_LENGTH_HOURS = 1
 DEFAULT_LATENESS_HOURS = 2
 
 
-class FirstCaptureBatches:
-    """foreachBatch handler: writes each flow's first capture once, then runs the optional steps."""
+def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    state.update((True,))
+    yield rows.sort_values("received_at", kind="stable").head(1)
 
-    def __init__(self, output_dir: str, lineage_prefix: str | None = None, lateness_hours: int | None = None):
-        self.output_dir = output_dir
-        self.lineage_prefix = lineage_prefix
-        self.lateness_hours = lateness_hours
-
-    @property
-    def captures_dir(self) -> str:
-        return f"{self.output_dir}/captures"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = dedup_captures(batch)
-        earlier = read_earlier(spark, self.captures_dir, batch_id)
-        if earlier is not None:
-            firsts = firsts.join(earlier.select("flow_id").distinct(), "flow_id", "left_anti")
-        write_batch(firsts, self.captures_dir, batch_id)
-        new = spark.read.parquet(batch_path(self.captures_dir, batch_id))
-        if self.lineage_prefix is not None:
-            qualified = lineage_from_captures(new, self.lineage_prefix).checkpoint()
-            write_lineage(qualified, f"{self.output_dir}/lineage", self.lineage_prefix,
-                          partition=f"batch_id={batch_id}", mode="overwrite")
-        if self.lateness_hours is not None:
-            write_batch(window_members(new, self.lateness_hours), f"{self.output_dir}/window_members", batch_id)
+def first_captures(stream: DataFrame) -> DataFrame:
+    """Each flow's earliest capture of the micro-batch in which the flow first appears, once."""
+    return stream.groupBy("flow_id").applyInPandasWithState(
+        _first_copy, outputStructType=stream.schema, stateStructType="seen boolean",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
 
 def window_members(captures: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
@@ -72,26 +70,43 @@ def window_counts(members: DataFrame) -> DataFrame:
                                                          F.countDistinct("app_name").alias("n_apps"))
 
 
-def _run(spark: SparkSession, plans_path: str, schema: StructType, handler: FirstCaptureBatches,
-         checkpoint_dir: str, max_files_per_trigger: int | None) -> None:
-    stream = stream_table(spark, plans_path, schema, max_files_per_trigger)
-    run_until_caught_up(stream, handler, checkpoint_dir)
+class LineageBatches:
+    """foreachBatch handler: lineage tables and requests of the new flows of one micro-batch."""
+
+    def __init__(self, output_dir: str, prefix: str = DEFAULT_PREFIX):
+        self.output_dir = output_dir
+        self.prefix = prefix
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        qualified = lineage_from_captures(batch, self.prefix).checkpoint()
+        write_lineage(qualified, f"{self.output_dir}/lineage", self.prefix, partition=f"batch_id={batch_id}",
+                      mode="overwrite")
+
+
+def _run_to_files(rows: DataFrame, path: str, checkpoint_dir: str) -> None:
+    query = (rows.writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", checkpoint_dir).outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def stream_plan_dedup(spark: SparkSession, plans_path: str, schema: StructType, output_dir: str,
                       checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit each flow's first capture once into `output_dir`/captures; returns that table."""
-    handler = FirstCaptureBatches(output_dir)
-    _run(spark, plans_path, schema, handler, checkpoint_dir, max_files_per_trigger)
-    return read_all(spark, handler.captures_dir, schema)
+    firsts = first_captures(stream_table(spark, plans_path, schema, max_files_per_trigger))
+    _run_to_files(firsts, f"{output_dir}/captures", checkpoint_dir)
+    return spark.read.schema(schema).parquet(f"{output_dir}/captures")
 
 
 def plan_stream_lineage(spark: SparkSession, plans_path: str, schema: StructType, output_dir: str,
                         checkpoint_dir: str, prefix: str = DEFAULT_PREFIX,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Export each flow's lineage once as captures stream in; returns all requests written so far."""
-    handler = FirstCaptureBatches(output_dir, lineage_prefix=prefix)
-    _run(spark, plans_path, schema, handler, checkpoint_dir, max_files_per_trigger)
+    firsts = first_captures(stream_table(spark, plans_path, schema, max_files_per_trigger))
+    query = (firsts.writeStream.foreachBatch(LineageBatches(output_dir, prefix))
+             .option("checkpointLocation", checkpoint_dir).outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     return read_all(spark, f"{output_dir}/lineage/requests")
 
 
@@ -100,6 +115,6 @@ def stream_domain_activity_windows(spark: SparkSession, plans_path: str, schema:
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Count first captures per domain and hourly window, dropping captures received after the window
     closed plus `lateness_hours`; returns the counts over everything read so far."""
-    handler = FirstCaptureBatches(output_dir, lateness_hours=lateness_hours)
-    _run(spark, plans_path, schema, handler, checkpoint_dir, max_files_per_trigger)
-    return window_counts(read_all(spark, f"{output_dir}/window_members"))
+    firsts = first_captures(stream_table(spark, plans_path, schema, max_files_per_trigger))
+    _run_to_files(window_members(firsts, lateness_hours), f"{output_dir}/window_members", checkpoint_dir)
+    return window_counts(spark.read.parquet(f"{output_dir}/window_members"))

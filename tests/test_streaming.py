@@ -9,6 +9,7 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lineweave.plans import export as PX
 from lineweave.plans.capture import dedup_captures
 from lineweave.sources.cars import scan_car_files
 from lineweave.streaming import captures as SC
@@ -28,11 +29,14 @@ def _split_into_files(df, folder, order_col, parts):
 
 
 def _stage(paths, landing, upto):
+    """Land the first `upto` part files, each with a later modification time than the one before."""
     os.makedirs(landing, exist_ok=True)
-    for path in paths[:upto]:
-        for name in os.listdir(path):
-            if name.endswith(".parquet") and not os.path.exists(os.path.join(landing, os.path.basename(path) + name)):
-                shutil.copy(os.path.join(path, name), os.path.join(landing, os.path.basename(path) + name))
+    for number, path in enumerate(paths[:upto]):
+        for name in sorted(os.listdir(path)):
+            target = os.path.join(landing, os.path.basename(path) + name)
+            if name.endswith(".parquet") and not os.path.exists(target):
+                shutil.copy(os.path.join(path, name), target)
+                os.utime(target, (1_700_000_000 + 60 * number, 1_700_000_000 + 60 * number))
 
 
 def test_plan_dedup_survives_restart(spark, small_dir, tmp_path):
@@ -48,14 +52,27 @@ def test_plan_dedup_survives_restart(spark, small_dir, tmp_path):
     assert result.exceptAll(expected.select(*result.columns)).count() == 0
 
 
-def test_replayed_batch_writes_nothing_twice(spark, small_dir, tmp_path):
-    plans = spark.read.parquet(f"{small_dir}/plans.parquet")
-    handler = SC.FirstCaptureBatches(str(tmp_path / "out"))
+def test_replayed_lineage_batch_writes_nothing_twice(spark, small_dir, tmp_path):
+    plans = dedup_captures(spark.read.parquet(f"{small_dir}/plans.parquet"))
+    handler = SC.LineageBatches(str(tmp_path / "out"))
     handler(plans, 0)
+    first = read_all(spark, str(tmp_path / "out" / "lineage" / "requests")).count()
     handler(plans, 0)
-    handler(plans, 1)
-    rows = read_all(spark, handler.captures_dir)
-    assert rows.count() == dedup_captures(plans).count()
+    assert read_all(spark, str(tmp_path / "out" / "lineage" / "requests")).count() == first > 0
+
+
+def test_stream_lineage_exports_each_flow_once(spark, small_dir, tmp_path):
+    plans = spark.read.parquet(f"{small_dir}/plans.parquet")
+    paths = _split_into_files(plans, str(tmp_path / "parts"), "received_at", 2)
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _stage(paths, landing, 1)
+    SC.plan_stream_lineage(spark, landing, plans.schema, out, ckpt, max_files_per_trigger=1)
+    _stage(paths, landing, 2)
+    requests = SC.plan_stream_lineage(spark, landing, plans.schema, out, ckpt, max_files_per_trigger=1)
+    assert requests.groupBy("flow_id", "seq").count().where("count > 1").count() == 0
+    expected = PX.plan_text_lineage_export(plans, str(tmp_path / "batch"), "pico")
+    assert requests.count() == expected.count()
+    assert requests.exceptAll(expected.select(*requests.columns)).count() == 0
 
 
 def test_window_lateness_rule(spark):
