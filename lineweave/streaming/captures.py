@@ -43,9 +43,10 @@ DEFAULT_LATENESS_HOURS = 2
 def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     state.update((True,))
-    yield rows.sort_values("received_at", kind="stable").head(1)
+    yield rows.loc[[rows["received_at"].idxmin()]]
 
 
 def first_captures(stream: DataFrame) -> DataFrame:
