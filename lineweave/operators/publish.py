@@ -11,7 +11,10 @@ returned responses.
 
 from __future__ import annotations
 
+import base64
 import sys
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -34,6 +37,37 @@ def dry_run_transport(endpoint: str, body: str) -> tuple[int, str]:
     return 200, '{"dryRun":true,"endpoint":"%s","bytes":%d}' % (endpoint, len(body.encode("utf-8")))
 
 
+class HttpTransport:
+    """POSTs each body as JSON to `<base_url>/<endpoint>` with HTTP Basic authentication.
+
+    `base_url` usually ends in '/api/atlas/v2'. The object is picklable, so executors send in
+    parallel; credentials live only in the object the caller builds, never in a table. HTTP error
+    statuses are returned as results, not raised. `opener` replaces `urllib.request.urlopen`
+    (for proxies, TLS settings or tests).
+    """
+
+    def __init__(self, base_url: str, user: str, password: str, timeout: float = 30.0,
+                 opener: Callable | None = None):
+        self.base_url = base_url.rstrip("/")
+        self.authorization = "Basic " + base64.b64encode(f"{user}:{password}".encode("utf-8")).decode("ascii")
+        self.timeout = timeout
+        self.opener = opener
+
+    def request(self, endpoint: str, body: str) -> urllib.request.Request:
+        return urllib.request.Request(
+            f"{self.base_url}/{endpoint}", data=body.encode("utf-8"), method="POST",
+            headers={"Content-Type": "application/json", "Accept": "application/json",
+                     "Authorization": self.authorization})
+
+    def __call__(self, endpoint: str, body: str) -> tuple[int, str]:
+        opener = self.opener or urllib.request.urlopen
+        try:
+            with opener(self.request(endpoint, body), timeout=self.timeout) as response:
+                return response.status, response.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as error:
+            return error.code, error.read().decode("utf-8", "replace")
+
+
 def _send_all(rows: pd.DataFrame, transport: Transport) -> pd.DataFrame:
     rows = rows.sort_values("seq")
     out = []

@@ -61,3 +61,34 @@ def test_exception_stops_only_that_flow(requests):
     flow_two = [r for r in responses if r["flow_id"] == 2]
     assert len(flow_two) == 1 and flow_two[0]["error"].startswith("ConnectionError")
     assert len([r for r in responses if r["flow_id"] == 0]) == 22
+
+
+class _Reply:
+    status = 201
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+    def read(self):
+        return b'{"guid": "1"}'
+
+
+def test_http_transport_builds_authenticated_json_posts():
+    sent = []
+
+    def fake_open(request, timeout):
+        sent.append(request)
+        return _Reply()
+
+    # Made-up address and login for the test; no connection is opened.
+    transport = PUB.HttpTransport("http://catalog.invalid/api/atlas/v2/", "reader", "secret", opener=fake_open)
+    assert transport("entity", '{"entity": {}}') == (201, '{"guid": "1"}')
+    request = sent[0]
+    assert request.full_url == "http://catalog.invalid/api/atlas/v2/entity" and request.get_method() == "POST"
+    assert request.get_header("Content-type") == "application/json"
+    assert request.get_header("Accept") == "application/json"
+    assert request.get_header("Authorization") == "Basic cmVhZGVyOnNlY3JldA=="
+    assert request.data == b'{"entity": {}}'
