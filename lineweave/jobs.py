@@ -166,46 +166,57 @@ def _processes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalog process per surviving projection node."""
     return E.processes_of_kind(_processes(spark, tables_dir), "Project")
 
 
 def filter_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalog process per surviving filter node."""
     return E.processes_of_kind(_processes(spark, tables_dir), "Filter")
 
 
 def union_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalog process per surviving union node, with its two flags."""
     return E.processes_of_kind(_processes(spark, tables_dir), "Union")
 
 
 def local_relation_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalog process per surviving in-memory source node."""
     return E.processes_of_kind(_processes(spark, tables_dir), "LocalRelation")
 
 
 def source_relation_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalog process per surviving data-source scan node."""
     return E.processes_of_kind(_processes(spark, tables_dir), "LogicalRelation")
 
 
 def process_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The datasets each surviving node reads."""
     return E.process_inputs(_processes(spark, tables_dir))
 
 
 def process_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one dataset each surviving node writes."""
     return E.process_outputs(_processes(spark, tables_dir))
 
 
 def edge_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One intermediate dataset per parent-child edge of surviving nodes."""
     return E.edge_datasets(_qualified(spark, tables_dir), PREFIX)
 
 
 def boundary_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The output and input dataset of each flow with survivors."""
     return E.boundary_datasets(_qualified(spark, tables_dir), PREFIX)
 
 
 def flow_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flow entity per plan, listing its processes in pre-order."""
     return E.flow_entities(_qualified(spark, tables_dir), PREFIX)
 
 
 def process_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One containment link per parent-child edge of surviving processes."""
     return E.process_relationships(_qualified(spark, tables_dir), PREFIX)
 
 
@@ -220,10 +231,12 @@ def _tables(spark: SparkSession, tables_dir: str) -> X.LineageTables:
 
 
 def render_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every entity row rendered as its JSON request body."""
     return X.render_payloads(_tables(spark, tables_dir), PREFIX)
 
 
 def export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalog request of every flow, numbered in dependency order."""
     return X.export_requests(_tables(spark, tables_dir), PREFIX)
 
 
