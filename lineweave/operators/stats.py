@@ -18,10 +18,6 @@ from lineweave.plans import capture as P
 HOUR_US = 3_600_000_000
 
 
-def _flow_domain() -> Column:
-    return F.max("domain").over(Window.partitionBy("flow_id"))
-
-
 # ---------------------------------------------------------------------------- captures
 
 def lag_seconds(captured: Column, received: Column) -> Column:
