@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +52,13 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
     """A small in-memory table of string columns, planned as a local relation.
 
-    It is meant for a handful of rows to combine with large tables; Spark folds it into the plan.
+    It is meant for a handful of rows to combine with large tables. The rows travel as an Arrow
+    table, so the plan holds them as a `LocalRelation` (a node kind lineage keeps) and Spark
+    folds them into the query instead of scanning an RDD.
     """
     rows = [tuple(r) for r in rows]
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.createDataFrame(rows, schema)
+    table = pa.table({c: pa.array([r[i] for r in rows], pa.string()) for i, c in enumerate(columns)})
+    return spark.createDataFrame(table)
 
 
 def local_relation(local_rows: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def test_live_plan_of_the_car_query(spark):
     with open(f"{folder}/cars.csv", "w") as f:
         f.write("model,manufacturer\nModel S,Tesla\n")
     source = C.read_csv(spark, folder)
-    local = spark.sql("SELECT * FROM VALUES ('i8', 'BMW'), ('A4', 'Audi') AS t(_1, _2)").toDF("model", "manufacturer")
+    local = C.local_table(spark, [("i8", "BMW"), ("A4", "Audi")])
     query = T.stamp_processed_time(T.select_columns(T.filter_not_equal(source.union(local), "manufacturer", "Audi"),
                                                     ["model", "manufacturer"]))
     printed = io.StringIO()
@@ -106,6 +106,7 @@ def test_live_plan_of_the_car_query(spark):
     qualified = {r["op"]: r["qualified_name"] for r in PX.lineage_from_captures(plans, "pico").collect()}
     assert qualified["Filter"] == "pico_Filter_3_0@d.example"
     assert qualified["Union"] == "pico_Union_4_0@d.example"
+    assert qualified["LocalRelation"] == "pico_LocalRelation_5_1@d.example"
 
 
 def test_text_export_counts(spark, captures, tmp_path):
