@@ -175,8 +175,8 @@ def write_lineage(qualified: DataFrame, output_dir: str, prefix: str = DEFAULT_P
                   partition: str = "", mode: str = "errorifexists") -> DataFrame:
     """Write the entity tables and the ordered requests of `qualified` nodes under `output_dir`.
 
-    Tables: processes, datasets, flows, relationships (each keyed by flow_id) and requests,
-    range-partitioned and sorted by (flow_id, seq). `partition` (such as 'batch_id=3') places
+    Tables: processes, datasets, flows, relationships (each keyed by flow_id) and requests, each
+    file of which holds whole flows sorted by (flow_id, seq). `partition` (such as 'batch_id=3') places
     every table's rows in that sub-folder. Returns the requests as written.
     """
     spark = qualified.sparkSession
@@ -186,6 +186,8 @@ def write_lineage(qualified: DataFrame, output_dir: str, prefix: str = DEFAULT_P
                         ("flows", tables.flows), ("relationships", tables.relationships)]:
         public(table).write.mode(mode).parquet(f"{output_dir}/{name}{suffix}")
     requests = export_requests(tables, prefix)
-    (requests.repartitionByRange("flow_id").sortWithinPartitions("flow_id", "seq")
+    # Hash by flow_id, then sort: each file holds whole flows in (flow_id, seq) order, with one
+    # shuffle and no sampling pass over the requests.
+    (requests.repartition("flow_id").sortWithinPartitions("flow_id", "seq")
      .write.mode(mode).parquet(f"{output_dir}/requests{suffix}"))
     return spark.read.parquet(f"{output_dir}/requests{suffix}")
