@@ -170,3 +170,19 @@ def test_unique_labels_are_unique(qualified):
     relabelled = G.unique_labels(qualified.drop("qualified_name"), "pico")
     per_flow = relabelled.groupBy("flow_id").agg(F.count("*").alias("n"), F.countDistinct("qualified_name").alias("u"))
     assert all(r["n"] == r["u"] for r in per_flow.collect())
+
+
+def test_export_invariants_on_random_trees(spark):
+    rng = random.Random(11)
+    rows = [row for flow in range(80) for row in node_rows(flow, random_shape(rng, rng.randint(1, 30)),
+                                                             domain=f"r{flow % 5}.example")]
+    qualified = G.lineage_nodes(spark.createDataFrame(rows, NODE_SCHEMA).repartition(3), "pico").cache()
+    tables = X.build_tables(qualified, "pico")
+    requests = X.export_requests(tables, "pico").cache()
+    checks = ST.flow_invariants(qualified, tables.processes, X.datasets_table(tables), tables.relationships,
+                                requests).collect()
+    assert checks and all(r["ok"] for r in checks)
+    assert ST.unresolved_references(requests).count() == 0
+    per_flow = requests.groupBy("flow_id").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                                               F.countDistinct("seq").alias("n"), F.count("*").alias("rows"))
+    assert all(r["lo"] == 1 and r["hi"] == r["n"] == r["rows"] for r in per_flow.collect())
