@@ -33,28 +33,30 @@ def dedup_plan_nodes(plan_nodes: DataFrame, repartition: bool = True) -> DataFra
 
 
 def with_flow_status(nodes: DataFrame) -> DataFrame:
-    """Row-level view of each flow's validation result (`_status`, `_flow_domain`, `_n_nodes`)."""
-    by_flow = Window.partitionBy("flow_id")
-    by_node = Window.partitionBy("flow_id", "node_id")
-    ordered = Window.partitionBy("flow_id").orderBy("node_id")
-    first_of_node = F.row_number().over(Window.partitionBy("flow_id", "node_id").orderBy("depth"))
+    """Row-level view of each flow's validation result (`_status`, `_flow_domain`, `_n_nodes`).
+
+    Everything comes from one ordering of each flow's rows by (node_id, depth): equal neighbouring
+    node_ids reveal conflicts and distinct nodes, and the previous row's depth checks each step.
+    The flow-wide facts are window aggregates over the same ordering, so a single sort serves all.
+    """
+    ordered = Window.partitionBy("flow_id").orderBy("node_id", "depth")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prev_node = F.lag("node_id").over(ordered)
     prev_depth = F.lag("depth").over(ordered)
-    bad_step = F.when(prev_depth.isNull(), F.col("depth") != 1).otherwise(
-        (F.col("depth") < 2) | (F.col("depth") > prev_depth + 1))
     x = (nodes
-         .withColumn("_rows_of_node", F.count(F.lit(1)).over(by_node))
-         .withColumn("_first_of_node", (first_of_node == 1).cast("int"))
-         .withColumn("_bad_step", bad_step.cast("int")))
-    n_nodes = F.sum("_first_of_node").over(by_flow)
-    status = (F.when(F.max("_rows_of_node").over(by_flow) > 1, "conflict")
-              .when((F.min("node_id").over(by_flow) != 0) | (F.max("node_id").over(by_flow) != n_nodes - 1), "gap")
-              .when(F.max("_bad_step").over(by_flow) > 0, "bad_depth")
-              .when(F.max("domain").over(by_flow).isNull(), "no_domain")
+         .withColumn("_repeat", F.coalesce(prev_node == F.col("node_id"), F.lit(False)).cast("int"))
+         .withColumn("_bad_step", F.when(prev_depth.isNull(), F.col("depth") != 1).otherwise(
+             (F.col("depth") < 2) | (F.col("depth") > prev_depth + 1)).cast("int")))
+    n_nodes = F.count(F.when(F.col("_repeat") == 0, 1)).over(whole)
+    status = (F.when(F.max("_repeat").over(whole) > 0, "conflict")
+              .when((F.min("node_id").over(whole) != 0) | (F.max("node_id").over(whole) != n_nodes - 1), "gap")
+              .when(F.max("_bad_step").over(whole) > 0, "bad_depth")
+              .when(F.max("domain").over(whole).isNull(), "no_domain")
               .otherwise(STATUS_OK))
     return (x.withColumn("_n_nodes", n_nodes.cast("int"))
-            .withColumn("_flow_domain", F.max("domain").over(by_flow))
+            .withColumn("_flow_domain", F.max("domain").over(whole))
             .withColumn("_status", status)
-            .drop("_rows_of_node", "_first_of_node", "_bad_step"))
+            .drop("_repeat", "_bad_step"))
 
 
 def validate_flows(nodes: DataFrame) -> DataFrame:
