@@ -35,6 +35,8 @@ def dedup_plan_nodes(plan_nodes: DataFrame, repartition: bool = True) -> DataFra
 def with_flow_status(nodes: DataFrame) -> DataFrame:
     """Row-level view of each flow's validation result (`_status`, `_flow_domain`, `_n_nodes`).
 
+    Also keeps `_prev_depth`, the depth of the row before in node_id order, which pruning reuses.
+
     Everything comes from one ordering of each flow's rows by (node_id, depth): equal neighbouring
     node_ids reveal conflicts and distinct nodes, and the previous row's depth checks each step.
     The flow-wide facts are window aggregates over the same ordering, so a single sort serves all.
@@ -44,9 +46,10 @@ def with_flow_status(nodes: DataFrame) -> DataFrame:
     prev_node = F.lag("node_id").over(ordered)
     prev_depth = F.lag("depth").over(ordered)
     x = (nodes
+         .withColumn("_prev_depth", prev_depth)
          .withColumn("_repeat", F.coalesce(prev_node == F.col("node_id"), F.lit(False)).cast("int"))
-         .withColumn("_bad_step", F.when(prev_depth.isNull(), F.col("depth") != 1).otherwise(
-             (F.col("depth") < 2) | (F.col("depth") > prev_depth + 1)).cast("int")))
+         .withColumn("_bad_step", F.when(F.col("_prev_depth").isNull(), F.col("depth") != 1).otherwise(
+             (F.col("depth") < 2) | (F.col("depth") > F.col("_prev_depth") + 1)).cast("int")))
     n_nodes = F.count(F.when(F.col("_repeat") == 0, 1)).over(whole)
     status = (F.when(F.max("_repeat").over(whole) > 0, "conflict")
               .when((F.min("node_id").over(whole) != 0) | (F.max("node_id").over(whole) != n_nodes - 1), "gap")
@@ -78,7 +81,7 @@ def split_valid(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = with_flow_status(nodes)
     valid = checked.where(F.col("_status") == STATUS_OK).drop("_status", "_n_nodes", "_flow_domain")
     quarantined = (checked.where(F.col("_status") != STATUS_OK)
-                   .withColumnRenamed("_status", "status").drop("_n_nodes", "_flow_domain"))
+                   .withColumnRenamed("_status", "status").drop("_n_nodes", "_flow_domain", "_prev_depth"))
     return valid, quarantined
 
 
@@ -111,12 +114,14 @@ def with_pruned_flag(nodes: DataFrame, out: str = "pruned") -> DataFrame:
     A node is pruned when some unsupported node at or before it has a subtree reaching past it:
     the running maximum of subtree ends over unsupported nodes, in node_id order.
     """
-    ended = with_subtree_end(nodes, out="_end")
+    prev = "_prev_depth" if "_prev_depth" in nodes.columns else None
+    ended = with_subtree_end(nodes, out="_end", prev=prev)
     reach = F.when(~is_supported(), F.coalesce(F.col("_end"), F.lit(2 ** 31 - 1)))
     window = Window.partitionBy("flow_id").orderBy("node_id").rowsBetween(Window.unboundedPreceding,
                                                                           Window.currentRow)
     running = F.max(reach).over(window)
-    return ended.withColumn(out, F.coalesce(running > F.col("node_id"), F.lit(False))).drop("_end")
+    flagged = ended.withColumn(out, F.coalesce(running > F.col("node_id"), F.lit(False)))
+    return flagged.drop("_end", "_prev_depth")
 
 
 def prune_unsupported(labelled: DataFrame) -> DataFrame:

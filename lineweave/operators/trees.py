@@ -59,7 +59,8 @@ def with_child_index(nodes: DataFrame, parent: str = "parent_id", out: str = "ch
     return nodes.withColumn(out, (F.row_number().over(window) - 1).cast("int"))
 
 
-def with_subtree_end(nodes: DataFrame, out: str = "subtree_end", carry: dict[str, Column] | None = None) -> DataFrame:
+def with_subtree_end(nodes: DataFrame, out: str = "subtree_end", carry: dict[str, Column] | None = None,
+                     prev: str | None = None) -> DataFrame:
     """Add the `node_id` where each node's subtree ends: the first later node with depth <= its own.
 
     NULL when the subtree runs to the end of the flow. In pre-order a subtree is the node_id range
@@ -67,10 +68,11 @@ def with_subtree_end(nodes: DataFrame, out: str = "subtree_end", carry: dict[str
     offers itself under each of those keys; because depth rises by at most one per step, these
     offers total at most twice the node count. Each node asks under key = its depth for the first
     offer after it. `carry` maps output names to expressions evaluated on the closing node.
+    `prev` names a column already holding the previous node's depth, which saves a sort.
     """
     carry = carry or {}
-    prev = F.lag("depth").over(Window.partitionBy("flow_id").orderBy("node_id"))
-    x = nodes.withColumn("_prev", prev)
+    previous = F.col(prev) if prev else F.lag("depth").over(Window.partitionBy("flow_id").orderBy("node_id"))
+    x = nodes.withColumn("_prev", previous)
     closes = F.when(F.col("_prev").isNotNull() & (F.col("depth") <= F.col("_prev")),
                     F.sequence(F.col("depth"), F.col("_prev"))).otherwise(F.array().cast("array<int>"))
     values = dict(carry)

@@ -34,7 +34,7 @@ def node_lineage_export(plan_nodes: DataFrame, output_dir: str, prefix: str = DE
     """
     checked = materialize_by_flow(G.with_flow_status(G.dedup_plan_nodes(plan_nodes)), f"{output_dir}/_checked")
     (checked.where(F.col("_status") != G.STATUS_OK).withColumnRenamed("_status", "status")
-     .drop("_n_nodes", "_flow_domain").write.parquet(f"{output_dir}/quarantine"))
+     .drop("_n_nodes", "_flow_domain", "_prev_depth").write.parquet(f"{output_dir}/quarantine"))
     (checked.where((F.col("_status") == G.STATUS_OK) & (F.col("node_id") == 0) & ~G.is_supported())
      .select("flow_id", F.col("_flow_domain").alias("domain"), F.col("op").alias("root_op"))
      .write.parquet(f"{output_dir}/unsupported_roots"))
