@@ -91,7 +91,8 @@ def process_rows(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
         F.when(F.col("op") == "Filter", F.col("condition")).alias("condition"),
         F.when(F.col("op") == "Union", F.col("allow_missing_col")).alias("is_all"),
         F.when(F.col("op") == "Union", F.col("by_name")).alias("by_name"),
-        inputs.alias("inputs"), outputs.alias("outputs"), "parent_id", *extra)
+        inputs.alias("inputs"), outputs.alias("outputs"), "parent_id",
+        F.col("parent_qualified_name").alias("_parent_qualified_name"), *extra)
 
 
 def processes_of_kind(processes: DataFrame, op: str) -> DataFrame:

@@ -51,7 +51,7 @@ class LineageTables:
 
 
 def build_tables(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> LineageTables:
-    """Entity tables of `qualified` nodes, each carrying `_seq` (its request number) and `_flow_domain`.
+    """Entity tables of `qualified` nodes; each row carries its node's `_rank`, the flow's `_n` and `_flow_domain`.
 
     Request numbers follow from each node's rank among its flow's N surviving nodes (root first):
     datasets 1 (output), 2 (input) and rank + 1 (edge to a node), processes N + 1 + rank,
@@ -63,13 +63,11 @@ def build_tables(qualified: DataFrame, prefix: str = DEFAULT_PREFIX) -> LineageT
               .withColumn("_rank", F.row_number().over(Window.partitionBy("flow_id").orderBy("node_id")))
               .withColumn("_n", F.count(F.lit(1)).over(by_flow))
               .withColumn("_flow_domain", F.max(F.when(F.col("parent_id").isNull(), F.col("domain"))).over(by_flow)))
-    n, rank = F.col("_n"), F.col("_rank")
-    processes = E.process_rows(ranked, prefix).withColumn("_seq", n + 1 + rank)
-    edges = E.edge_datasets(ranked, prefix).withColumn("_seq", rank + 1)
-    boundaries = E.boundary_datasets(ranked, prefix).withColumn(
-        "_seq", F.when(F.col("role") == "output", 1).otherwise(2))
+    processes = E.process_rows(ranked, prefix)
+    edges = E.edge_datasets(ranked, prefix)
+    boundaries = E.boundary_datasets(ranked, prefix)
     flows = E.flow_entities(ranked, prefix)
-    relationships = E.process_relationships(ranked, prefix).withColumn("_seq", 2 * n + 1 + rank)
+    relationships = E.process_relationships(ranked, prefix)
     return LineageTables(processes=processes, edges=edges, boundaries=boundaries, flows=flows,
                          relationships=relationships)
 
@@ -91,56 +89,74 @@ def _description(key: Column) -> Column:
     return expr
 
 
-def _dataset_payloads(datasets: DataFrame, role: Column, phase: Column, node_id: Column) -> DataFrame:
-    attributes = F.struct(F.col("qualified_name").alias("qualifiedName"), F.col("name").alias("name"),
-                          _description(role).alias("description"), F.col("domain").alias("domain"))
-    return datasets.select("flow_id", "_flow_domain", F.lit("dataset").alias("kind"),
-                           node_id.cast("int").alias("node_id"), "type_name", "qualified_name",
-                           _entity_body(F.col("type_name"), attributes).alias("body"), phase.alias("phase"), "_seq")
+def _request(kind: str, phase: int, seq: Column, node_id: Column, type_name: Column, qualified_name: Column,
+             body: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.lit(phase).alias("phase"), seq.cast("int").alias("seq"),
+                    node_id.cast("int").alias("node_id"), type_name.alias("type_name"),
+                    qualified_name.alias("qualified_name"), body.alias("body"))
+
+
+def _dataset_body(type_name: Column, name: Column, role: str) -> Column:
+    attributes = F.struct(name.alias("qualifiedName"), name.alias("name"),
+                          F.lit(DESCRIPTIONS[role]).alias("description"), F.col("domain").alias("domain"))
+    return _entity_body(type_name, attributes)
 
 
 def payload_rows(tables: LineageTables, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every entity row rendered: flow_id, _flow_domain, kind, node_id, type_name, qualified_name, body,
-    phase and _seq (the request number within the flow)."""
-    data_type = f"{prefix}_spark_data_type"
-    process_type = f"{prefix}_spark_process_type"
-
-    boundaries = _dataset_payloads(tables.boundaries, F.col("role"),
-                                   F.when(F.col("role") == "output", 1).otherwise(2), F.lit(None))
-    edges = _dataset_payloads(tables.edges, F.lit("edge"), F.lit(3), F.col("child_id"))
+    phase and _seq (the request number within the flow).
 
+    Edge datasets and relationships are projections of the process rows (an edge is named by the
+    child's output, a relationship joins the parent's and the child's names), and a root also
+    yields the flow's output and input datasets. So one `explode` over the process rows produces
+    every request but the flow's, in one pass; flows come from their own table.
+    """
+    data_type, process_type = F.lit(f"{prefix}_spark_data_type"), f"{prefix}_spark_process_type"
     p = tables.processes
+    n, rank, is_root = F.col("_n"), F.col("_rank"), F.col("parent_id").isNull()
+    no_node = F.lit(None)
+
     process_attributes = F.struct(
         F.col("qualified_name").alias("qualifiedName"), F.col("name").alias("name"),
         _description(F.col("op")).alias("description"),
         F.col("columns").alias("columns"), F.col("condition").alias("condition"),
         F.col("is_all").alias("isAll"), F.col("by_name").alias("byName"),
-        F.transform("inputs", lambda n: reference(data_type, n)).alias("inputs"),
-        F.transform("outputs", lambda n: reference(data_type, n)).alias("outputs"))
-    processes = p.select("flow_id", "_flow_domain", F.lit("process").alias("kind"), "node_id", "type_name",
-                         "qualified_name", _entity_body(F.col("type_name"), process_attributes).alias("body"),
-                         F.lit(4).alias("phase"), "_seq")
+        F.transform("inputs", lambda name: reference(f"{prefix}_spark_data_type", name)).alias("inputs"),
+        F.transform("outputs", lambda name: reference(f"{prefix}_spark_data_type", name)).alias("outputs"))
+    process = _request("process", 4, n + 1 + rank, F.col("node_id"), F.col("type_name"), F.col("qualified_name"),
+                       _entity_body(F.col("type_name"), process_attributes))
+
+    edge = F.get(F.col("outputs"), 0)
+    edge_dataset = F.when(~is_root, _request("dataset", 3, rank + 1, F.col("node_id"), data_type, edge,
+                                             _dataset_body(data_type, edge, "edge")))
+    end1, end2 = F.col("_parent_qualified_name"), F.col("qualified_name")
+    relationship_type = F.lit(f"{prefix}_x_{prefix}")
+    relationship_body = F.to_json(F.struct(relationship_type.alias("typeName"),
+                                           reference(process_type, end1).alias("end1"),
+                                           reference(process_type, end2).alias("end2")))
+    relationship = F.when(~is_root, _request("relationship", 6, 2 * n + 1 + rank, F.col("node_id"), relationship_type,
+                                             F.concat_ws("->", end1, end2), relationship_body))
+    boundary = {role: E.data_name(prefix, F.lit(role)) for role in ("output", "input")}
+    output_dataset = F.when(is_root, _request("dataset", 1, F.lit(1), no_node, data_type, boundary["output"],
+                                              _dataset_body(data_type, boundary["output"], "output")))
+    input_dataset = F.when(is_root, _request("dataset", 2, F.lit(2), no_node, data_type, boundary["input"],
+                                             _dataset_body(data_type, boundary["input"], "input")))
+    entries = F.filter(F.array(output_dataset, input_dataset, edge_dataset, process, relationship),
+                       lambda e: e.isNotNull())
+    per_node = (p.select("flow_id", "_flow_domain", F.explode(entries).alias("e"))
+                .select("flow_id", "_flow_domain", "e.kind", "e.node_id", "e.type_name", "e.qualified_name",
+                        "e.body", "e.phase", F.col("e.seq").alias("_seq")))
 
     f = tables.flows
     flow_attributes = F.struct(
         F.col("qualified_name").alias("qualifiedName"), F.col("name").alias("name"),
         F.lit(DESCRIPTIONS["flow"]).alias("description"), F.col("domain").alias("domain"),
-        F.transform("members", lambda n: reference(process_type, n)).alias("relatedPicoSparkEntities"))
+        F.transform("members", lambda name: reference(process_type, name)).alias("relatedPicoSparkEntities"))
     flows = f.select("flow_id", F.col("domain").alias("_flow_domain"), F.lit("flow").alias("kind"),
                      F.lit(None).cast("int").alias("node_id"), "type_name", "qualified_name",
                      _entity_body(F.col("type_name"), flow_attributes).alias("body"), F.lit(5).alias("phase"),
-                     (2 * F.col("n_members") + 2).alias("_seq"))
-
-    r = tables.relationships
-    relationship_body = F.to_json(F.struct(F.col("type_name").alias("typeName"),
-                                           reference(process_type, F.col("end1")).alias("end1"),
-                                           reference(process_type, F.col("end2")).alias("end2")))
-    relationships = r.select("flow_id", "_flow_domain",
-                             F.lit("relationship").alias("kind"), F.col("child_id").alias("node_id"), "type_name",
-                             F.concat_ws("->", "end1", "end2").alias("qualified_name"),
-                             relationship_body.alias("body"), F.lit(6).alias("phase"), "_seq")
-
-    return boundaries.unionByName(edges).unionByName(processes).unionByName(flows).unionByName(relationships)
+                     (2 * F.col("n_members") + 2).cast("int").alias("_seq"))
+    return per_node.unionByName(flows)
 
 
 def render_payloads(tables: LineageTables, prefix: str = DEFAULT_PREFIX) -> DataFrame:
