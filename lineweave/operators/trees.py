@@ -60,7 +60,7 @@ def with_child_index(nodes: DataFrame, parent: str = "parent_id", out: str = "ch
 
 
 def with_subtree_end(nodes: DataFrame, out: str = "subtree_end", carry: dict[str, Column] | None = None,
-                     prev: str | None = None) -> DataFrame:
+                     prev: str | None = None, threshold: Column | None = None) -> DataFrame:
     """Add the `node_id` where each node's subtree ends: the first later node with depth <= its own.
 
     NULL when the subtree runs to the end of the flow. In pre-order a subtree is the node_id range
@@ -69,6 +69,9 @@ def with_subtree_end(nodes: DataFrame, out: str = "subtree_end", carry: dict[str
     offers total at most twice the node count. Each node asks under key = its depth for the first
     offer after it. `carry` maps output names to expressions evaluated on the closing node.
     `prev` names a column already holding the previous node's depth, which saves a sort.
+    With `threshold`, each row instead asks for the first later row with depth <= threshold
+    (NULL asks nothing); the offers cover that too, because a row closes every threshold between
+    its own depth and the depth before it.
     """
     carry = carry or {}
     previous = F.col(prev) if prev else F.lag("depth").over(Window.partitionBy("flow_id").orderBy("node_id"))
@@ -76,7 +79,8 @@ def with_subtree_end(nodes: DataFrame, out: str = "subtree_end", carry: dict[str
     closes = F.when(F.col("_prev").isNotNull() & (F.col("depth") <= F.col("_prev")),
                     F.sequence(F.col("depth"), F.col("_prev"))).otherwise(F.array().cast("array<int>"))
     values = dict(carry)
-    entries = F.concat(F.array(_entry(F.col("depth"), 0, **{n: F.lit(None) for n in values})),
+    ask_key = F.col("depth") if threshold is None else threshold
+    entries = F.concat(F.array(_entry(ask_key, 0, **{n: F.lit(None) for n in values})),
                        F.transform(closes, lambda k: _entry(k, 1, **values)))
     x = _expand(x, entries).drop("_prev")
     # Descending order: the rows before an asking row are the later nodes, nearest last.

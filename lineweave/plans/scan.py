@@ -14,9 +14,10 @@ that follow a name are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineweave.operators.trees import with_subtree_end
 from lineweave.plans.capture import STATUS_OK, STATUS_TRUNCATED, with_scan_status
 
 SCANNED_COLUMNS = ("flow_id", "domain", "node_id", "depth", "op", "columns", "condition", "by_name",
@@ -66,32 +67,30 @@ def strip_declared_ids(text: Column, declared: Column) -> Column:
         acc, F.concat(F.lit(r"(?<=[\p{L}\p{N}_`)])#"), i, F.lit(r"L?(?!\d)")), F.lit("")))
 
 
-def _kept_flags(depths: Column) -> Column:
-    """Per line: kept (True) unless it lies in a subquery under the last kept line."""
-    start = F.struct(F.lit(-1).alias("last"), F.array().cast("array<boolean>").alias("keep"))
-
-    def step(acc, d):
-        keep = (acc["last"] < 0) | (d <= acc["last"] + 1)
-        return F.struct(F.when(keep, d).otherwise(acc["last"]).alias("last"),
-                        F.concat(acc["keep"], F.array(keep)).alias("keep"))
-
-    return F.aggregate(depths, start, step, lambda acc: acc["keep"])
-
-
 def scan_lines(captures: DataFrame) -> DataFrame:
     """One row per kept line: flow_id, domain, declared (the plan's attribute ids), node_id, depth,
-    text (the line without its prefix)."""
-    with_depth = captures.withColumn(
-        "_lines", F.transform("analyzed", lambda x: F.struct(
-            x.alias("line"),
-            (F.length(F.regexp_extract(x, r"^[ :+\-]*", 0)) / 3 + 1).cast("int").alias("depth"))))
-    flags = _kept_flags(F.transform("_lines", lambda s: s["depth"]))
-    kept = F.filter(F.arrays_zip(F.col("_lines").alias("l"), flags.alias("k")), lambda z: z["k"])
-    return (with_depth.select("flow_id", "domain", declared_ids(F.col("analyzed")).alias("declared"),
-                              F.posexplode(kept).alias("node_id", "_z"))
-            .select("flow_id", "domain", "declared", F.col("node_id").cast("int").alias("node_id"),
-                    F.col("_z.l.depth").alias("depth"),
-                    F.regexp_replace(F.col("_z.l.line"), r"^[ :+\-]*", "").alias("text")))
+    text (the line without its prefix).
+
+    A line at least two deeper than the line before it starts a subquery run; the run ends at the
+    first later line no deeper than that previous line plus one, and every line inside a run is
+    dropped. Run ends come from `with_subtree_end` with that threshold, and a running maximum of
+    run ends over each plan's lines marks the dropped ones: linear in the lines of a plan.
+    """
+    lines = (captures
+             .select("flow_id", "domain", declared_ids(F.col("analyzed")).alias("declared"),
+                     F.posexplode("analyzed").alias("node_id", "line"))
+             .withColumn("depth", (F.length(F.regexp_extract("line", r"^[ :+\-]*", 0)) / 3 + 1).cast("int")))
+    ordered = Window.partitionBy("flow_id").orderBy("node_id")
+    previous = F.lag("depth").over(ordered)
+    lines = lines.withColumn("_prev", previous).withColumn(
+        "_threshold", F.when(F.col("depth") >= F.col("_prev") + 2, F.col("_prev") + 1))
+    ended = with_subtree_end(lines, out="_run_end", prev="_prev", threshold=F.col("_threshold"))
+    reach = F.max(F.when(F.col("_threshold").isNotNull(), F.coalesce("_run_end", F.lit(2 ** 31 - 1)))).over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = ended.withColumn("_dropped", F.coalesce(reach > F.col("node_id"), F.lit(False))).where(~F.col("_dropped"))
+    return kept.select("flow_id", "domain", "declared",
+                       (F.row_number().over(ordered) - 1).cast("int").alias("node_id"), "depth",
+                       F.regexp_replace("line", r"^[ :+\-]*", "").alias("text"))
 
 
 def parse_nodes(lines: DataFrame) -> DataFrame:

@@ -116,3 +116,32 @@ def test_text_export_counts(spark, captures, tmp_path):
     assert per_flow == {1: 16, 2: 10, 3: 7}
     status = {r["flow_id"]: r["status"] for r in (spark.read.parquet(str(tmp_path / "out" / "scan_status")).collect())}
     assert status[4] == "malformed"
+
+
+def _kept_by_rule(depths):
+    """A line is kept when it is at most one deeper than the last kept line."""
+    kept, last = [], None
+    for d in depths:
+        if last is None or d <= last + 1:
+            kept.append(d)
+            last = d
+    return kept
+
+
+def test_subquery_rule_matches_brute_force_on_random_plans(spark):
+    import random
+    rng = random.Random(5)
+    plans, expected = [], {}
+    for flow in range(120):
+        depths, depth = [1], 1
+        for _ in range(rng.randint(0, 40)):
+            depth = rng.choice([depth + 1, depth + 2, rng.randint(1, depth)]) if depth > 1 else depth + rng.choice([1, 2])
+            depths.append(depth)
+        text = "\n".join(("Project [a#1]" if d == 1 else ":  " * (d - 2) + "+- Project [a#1]") for d in depths)
+        plans.append(capture(100 + flow, text))
+        expected[100 + flow] = _kept_by_rule(depths)
+    nodes = S.scan_lines(S.scannable(spark.createDataFrame(plans, SCHEMA))).collect()
+    got = {}
+    for r in sorted(nodes, key=lambda r: (r["flow_id"], r["node_id"])):
+        got.setdefault(r["flow_id"], []).append(r["depth"])
+    assert got == expected
