@@ -10,26 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field as written: a quoted run (doubled quotes inside) or a run without commas.
-FIELD = r'"(?:[^"]|"")*"|[^,]*'
-QUOTED = r'"(?:[^"]|"")*"'
+# A field as written, after the comma before it: a quoted run that a comma or the line's end follows, with
+# doubled quotes inside, or a run without commas. The quantifiers never give back what they took, so long
+# fields need no stack.
+_FIELDS = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def split_lines(body: Column) -> Column:
     """The lines of a text as an array: split at '\\n', one trailing '\\r' dropped from each."""
-    return F.transform(F.split(body, "\n", -1), lambda line: F.regexp_replace(line, "\r$", ""))
+    return F.transform(F.split(body, "\n", -1), lambda line: F.regexp_replace(line, r"\r\z", ""))
 
 
-def field_count(line: Column) -> Column:
-    """Number of fields: one more than the commas outside quoted fields."""
-    unquoted = F.regexp_replace(line, QUOTED, "")
-    return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
-
-
-def raw_field(line: Column, index: int) -> Column:
-    """Field `index` (0-based) of a line as written, or NULL when the line has fewer fields."""
-    pattern = "^" + f"(?:{FIELD})," * index + f"({FIELD})"
-    return F.when(field_count(line) > index, F.regexp_extract(line, pattern, 1))
+def raw_fields(line: Column) -> Column:
+    """The fields of a line as written, as an array."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -40,6 +34,6 @@ def unquote(field: Column) -> Column:
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
-def field_at(line: Column, index: int) -> Column:
-    """Field `index` (0-based) of a CSV line, unquoted; NULL when missing or empty."""
-    return unquote(raw_field(line, index))
+def field_at(fields: Column, index: int) -> Column:
+    """The value of field `index` (0-based) of a line's raw fields; NULL when missing or empty."""
+    return unquote(F.get(fields, F.lit(index)))

@@ -239,7 +239,8 @@ def export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.export_requests(_tables(spark, tables_dir), PREFIX)
 
 
-def car_merge_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def car_merge_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     at: dt.datetime = STAMP_AT) -> DataFrame:
     """The whole car job: CSV listings plus in-memory listings, 'Audi' dropped, stamped and written.
 
     The result is written as Parquet to `output_dir` (default: a fresh folder under the shared
@@ -248,7 +249,7 @@ def car_merge_export(spark: SparkSession, tables_dir: str, output_dir: str | Non
     output_dir = output_dir or new_run_dir(spark, "car_merge_export")
     listings = _listings(spark, tables_dir).select("model", "manufacturer")
     result = T.merge_filter_stamp(listings, _local(spark, tables_dir), "manufacturer",
-                                  EXCLUDED_MANUFACTURER, ["model", "manufacturer"], STAMP_AT)
+                                  EXCLUDED_MANUFACTURER, ["model", "manufacturer"], at)
     result.write.mode("errorifexists").parquet(output_dir)
     return spark.read.parquet(output_dir)
 

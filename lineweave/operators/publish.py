@@ -69,15 +69,19 @@ class HttpTransport:
 
 
 def _send_all(rows: pd.DataFrame, transport: Transport) -> pd.DataFrame:
+    """Responses in order; after a failure of the transport the flow's other requests are recorded as not sent."""
     rows = rows.sort_values("seq")
-    out = []
+    out, failed = [], None
     for row in rows.itertuples(index=False):
+        if failed:
+            out.append((row.flow_id, row.domain, row.seq, row.endpoint, None, None, f"not sent: request {failed} failed"))
+            continue
         try:
             status, text = transport(row.endpoint, row.body)
             out.append((row.flow_id, row.domain, row.seq, row.endpoint, int(status), text, None))
         except Exception as exc:  # the transport's failure is the recorded result
             out.append((row.flow_id, row.domain, row.seq, row.endpoint, None, None, f"{type(exc).__name__}: {exc}"))
-            break
+            failed = row.seq
     return pd.DataFrame(out, columns=RESPONSE_COLUMNS).astype({"seq": "int32", "status": "Int32"})
 
 
@@ -114,8 +118,14 @@ def publish(typedef_requests: DataFrame, requests: DataFrame, transport: Transpo
     """Send type definitions, wait for them, then send all flows; returns every response.
 
     The type-definition responses are materialised with a checkpoint before the flows start, so
-    the catalog knows every type before any entity refers to it.
+    the catalog knows every type before any entity refers to it. If a type definition fails, by an
+    exception or a status of 400 or more, no flow is sent and each of its requests is recorded as such.
     """
     typedef_responses = publish_typedefs(typedef_requests, transport).checkpoint()
+    if not typedef_responses.where("error is not null or status >= 400").isEmpty():
+        held_back = requests.select("flow_id", "domain", "seq", "endpoint", F.lit(None).cast("int").alias("status"),
+                                    F.lit(None).cast("string").alias("response"),
+                                    F.lit("not sent: a type definition failed").alias("error"))
+        return typedef_responses.unionByName(held_back)
     flow_responses = publish_flows(requests, transport).checkpoint()
     return typedef_responses.unionByName(flow_responses)

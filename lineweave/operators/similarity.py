@@ -1,10 +1,9 @@
 """Finding similar jobs: near-duplicate plans and clusters of plan shapes.
 
-Near duplicates use MinHash over the set of a plan's lines (attribute ids removed) and
-locality-sensitive hashing: the signature is cut into bands, and plans sharing any band are linked
-to the smallest flow of that band bucket (a star, never all pairs). Groups are the connected
-components of those links, found by repeated min-label propagation, each round a join and an
-aggregate with the labels checkpointed.
+Two plans are near duplicates when the sets of their five-word sequences, attribute ids removed, have a
+Jaccard similarity of 0.8 or more. MinHash bands propose candidates, and every candidate pair is measured.
+Identical plans are merged first, so copies of a common plan are one entry from then on. Groups are the
+connected components of the measured links.
 
 Shape clusters describe each valid flow by counts of node kinds and tree measures and group them
 with Spark ML's k-means.
@@ -17,10 +16,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineweave.operators.components import connected_components
 from lineweave.plans import capture as P
 
-DEFAULT_BANDS = 16
-DEFAULT_ROWS = 4
+DEFAULT_BANDS = 24
+DEFAULT_ROWS = 3
+SHINGLE_WORDS = 5
+SIMILARITY = 0.8
 CLUSTER_OPS = ("Project", "Filter", "Union", "LogicalRelation", "LocalRelation", "Join", "Aggregate", "Sort",
                "Window", "SubqueryAlias")
 
@@ -31,45 +33,41 @@ def minhash_signature(tokens: Column, n_hashes: int) -> Column:
     return F.transform(seeds, lambda s: F.array_min(F.transform(tokens, lambda t: F.xxhash64(s, t))))
 
 
-def plan_signatures(captures: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
-    """flow_id, domain, app_name and the MinHash signature of each scannable plan's distinct lines."""
-    usable = P.with_scan_status(captures).where(F.col("status").isin(P.STATUS_OK, P.STATUS_TRUNCATED))
-    lines = F.array_distinct(F.transform("analyzed", lambda x: F.trim(F.regexp_replace(x, r"#\d+L?", ""))))
-    return usable.select("flow_id", "domain", "app_name",
-                         minhash_signature(lines, bands * rows).alias("signature"))
+def distinct_plans(captures: DataFrame) -> DataFrame:
+    """`form` (hash of the text without attribute ids) and `words`, the hashed word sequences, of each different plan."""
+    words = F.col("words")
+    last = F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))
+    shingles = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
+    return (captures.withColumn("form", F.sha2(F.array_join("words", " "), 256)).groupBy("form").agg(F.first("words").alias("words"))
+            .select("form", F.array_distinct(shingles).alias("shingles")))
+
 
+def similar_pairs(plans: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
+    """Pairs `a`, `b` of forms whose shingle sets have a Jaccard similarity of SIMILARITY or more."""
+    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * rows + 1, rows)))
+    keys = (plans.withColumn("signature", minhash_signature(F.col("shingles"), bands * rows))
+            .select("form", F.explode(band_keys).alias("key")))
+    candidates = (keys.select(F.col("form").alias("a"), "key").join(keys.select(F.col("form").alias("b"), "key"), "key")
+                  .where("a < b").select("a", "b").distinct())
+    left, right = (plans.select(F.col("form").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("a", "b"))
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    similarity = common / (F.size("a_set") + F.size("b_set") - common)
+    return candidates.join(left, "a").join(right, "b").where(similarity >= SIMILARITY).select("a", "b")
 
-def near_duplicate_groups(captures: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS,
-                          max_rounds: int = 20) -> DataFrame:
-    """Groups of two or more flows whose plans are nearly the same.
 
-    With 16 bands of 4 hashes, plans whose line sets have Jaccard similarity 0.8 share a band with
-    probability above 0.99, and at 0.3 below 0.13. Output: group_id (smallest flow_id), n_flows,
-    n_domains, n_apps.
+def near_duplicate_groups(captures: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
+    """Groups of two or more flows whose plans are identical or nearly the same.
+
+    With 24 bands of 3 hashes, plans of similarity 0.8 share none with a probability below 1 in 10 million.
+    Output: group_id (smallest flow_id), n_flows, n_domains, n_apps.
     """
-    signed = plan_signatures(captures, bands, rows).checkpoint()
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                            lambda b: F.xxhash64(b, F.slice("signature", b * rows + 1, rows)))
-    memberships = signed.select("flow_id", F.explode(band_keys).alias("bucket"))
-    bucket_min = memberships.groupBy("bucket").agg(F.min("flow_id").alias("root"))
-    # Star edges: every member of a bucket points at the bucket's smallest flow.
-    edges = (memberships.join(bucket_min, "bucket").where(F.col("flow_id") != F.col("root"))
-             .select("flow_id", "root").distinct().checkpoint())
-    both_ways = edges.select(F.col("flow_id").alias("a"), F.col("root").alias("b")).unionByName(
-        edges.select(F.col("root").alias("a"), F.col("flow_id").alias("b"))).checkpoint()
-    labels = signed.select("flow_id", F.col("flow_id").alias("label"))
-    for _ in range(max_rounds):
-        proposed = (both_ways.join(labels.withColumnRenamed("flow_id", "b"), "b")
-                    .groupBy("a").agg(F.min("label").alias("proposal")))
-        updated = (labels.join(proposed.withColumnRenamed("a", "flow_id"), "flow_id", "left")
-                   .select("flow_id", F.least("label", F.coalesce("proposal", "label")).alias("label"))
-                   .checkpoint())
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "flow_id").where(F.col("label") != F.col("old"))
-        labels = updated
-        if changed.isEmpty():
-            break
-    grouped = labels.join(signed.select("flow_id", "domain", "app_name"), "flow_id")
-    return (grouped.groupBy("label")
+    usable = P.with_scan_status(captures).where(F.col("status").isin(P.STATUS_OK, P.STATUS_TRUNCATED))
+    text = F.regexp_replace(F.array_join("analyzed", " "), r"#\d+L?", "")
+    read = usable.select("flow_id", "domain", "app_name", F.split(F.trim(text), r"\s+").alias("words"))
+    plans = distinct_plans(read).checkpoint()
+    linked = connected_components(similar_pairs(plans, bands, rows), "a", "b").withColumnRenamed("node", "form")
+    flows = read.select("flow_id", "domain", "app_name", F.sha2(F.array_join("words", " "), 256).alias("form"))
+    return (flows.join(linked, "form", "left").groupBy(F.coalesce("component", "form").alias("label"))
             .agg(F.min("flow_id").alias("group_id"), F.count(F.lit(1)).alias("n_flows"),
                  F.countDistinct("domain").alias("n_domains"), F.countDistinct("app_name").alias("n_apps"))
             .where(F.col("n_flows") >= 2).drop("label"))

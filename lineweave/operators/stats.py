@@ -62,6 +62,8 @@ def duplicate_plan_groups(captures: DataFrame) -> DataFrame:
 def flagged_nodes(plan_nodes: DataFrame) -> DataFrame:
     """All deduplicated node rows with `_status`, `_flow_domain` and `surviving` (valid and kept)."""
     checked = G.with_flow_status(G.dedup_plan_nodes(plan_nodes))
+    # Depths of invalid flows mean nothing and may be huge; pruning must not walk through them.
+    checked = checked.withColumn("_prev_depth", F.when(F.col("_status") == G.STATUS_OK, F.col("_prev_depth")))
     flagged = G.with_pruned_flag(checked)
     return flagged.withColumn("surviving", (F.col("_status") == G.STATUS_OK) & ~F.col("pruned"))
 
@@ -152,14 +154,16 @@ def name_collisions_within_flow(qualified: DataFrame) -> DataFrame:
 
 
 def domain_collisions_across_flows(qualified: DataFrame) -> DataFrame:
-    """Domains with two or more flows: flows, distinct names, names found in two or more flows."""
-    per_name = qualified.groupBy("domain", "qualified_name").agg(F.countDistinct("flow_id").alias("_flows"))
+    """Domains with two or more flows: flows, distinct names, names found in two or more flows.
+
+    Every flow has one root, so counting roots counts flows.
+    """
+    per_name = qualified.groupBy("domain", "qualified_name").agg(
+        F.countDistinct("flow_id").alias("_flows"), F.count(F.when(F.col("node_id") == 0, 1)).alias("_roots"))
     shared = F.col("qualified_name").isNotNull() & (F.col("_flows") >= 2)
-    names = per_name.groupBy("domain").agg(F.count("qualified_name").alias("n_process_names"),
+    return (per_name.groupBy("domain").agg(F.sum("_roots").alias("n_flows"), F.count("qualified_name").alias("n_process_names"),
                                            F.count(F.when(shared, 1)).alias("n_shared_names"))
-    flows = qualified.groupBy("domain").agg(F.countDistinct("flow_id").alias("n_flows")).where(F.col("n_flows") >= 2)
-    joined = flows.join(names, flows["domain"].eqNullSafe(names["domain"]))
-    return joined.select(flows["domain"], "n_flows", "n_process_names", "n_shared_names")
+            .where(F.col("n_flows") >= 2))
 
 
 def node_ancestors(survivors: DataFrame) -> DataFrame:
@@ -200,9 +204,9 @@ def subtree_sizes(survivors: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- approximate reports
 
 def approx_distinct_names_per_domain(qualified: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per domain: estimated distinct qualified names (HyperLogLog++) and exact flows with survivors."""
+    """Per domain: estimated distinct qualified names (HyperLogLog++) and exact flows with survivors, by their roots."""
     return qualified.groupBy("domain").agg(F.approx_count_distinct("qualified_name", rsd).alias("est_names"),
-                                           F.countDistinct("flow_id").alias("n_flows"))
+                                           F.count(F.when(F.col("node_id") == 0, 1)).alias("n_flows"))
 
 
 def approx_depth_quantiles(shape_stats: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -49,8 +49,12 @@ def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def union_by_name(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Concatenate matching columns by name (case-sensitive), keeping duplicates."""
-    return left.unionByName(right)
+    """Concatenate columns of exactly the same names (case counts), keeping duplicates; other names are an error."""
+    if sorted(left.columns) != sorted(right.columns):
+        raise ValueError(f"column names differ: {left.columns} and {right.columns}")
+    places = [right.columns.index(name) for name in left.columns]
+    by_place = right.toDF(*[f"c{i}" for i in range(len(places))])  # names that differ only in case stay apart
+    return left.union(by_place.select(*[f"c{i}" for i in places]))
 
 
 def merge_filter_stamp(source: DataFrame, local_rows: DataFrame, column: str, excluded: str,

@@ -9,7 +9,7 @@ order as node_ids. The op is the first word after the prefix, with 'Relation' re
 
 Details are taken as text: a node's bracketed list, split at top-level commas, becomes `columns`;
 the predicate of a Filter (or Join) becomes `condition`; attribute ids such as '#12' or '#12L'
-that follow a name are removed.
+that follow a name are removed if the plan declares them.
 """
 
 from __future__ import annotations
@@ -22,48 +22,43 @@ from lineweave.plans.capture import STATUS_OK, STATUS_TRUNCATED, with_scan_statu
 SCANNED_COLUMNS = ("flow_id", "domain", "node_id", "depth", "op", "columns", "condition", "by_name",
                    "allow_missing_col")
 
-_ID_SUFFIX = r"(?<=[\p{L}\p{N}_`)])#\d+L?"
-
-
 def split_top_level(text: Column) -> Column:
     """Split text at commas outside (), [] and {}; items are trimmed, blank text gives [].
 
-    A left fold over the characters keeps the nesting depth and the item being read, all in
-    JVM-side higher-order functions.
+    The text is cut at every comma first; a fold over the pieces then joins those that lie within
+    brackets, keeping the nesting depth as it goes.
     """
-    start = F.struct(F.lit(0).alias("d"), F.lit("").alias("cur"), F.array().cast("array<string>").alias("items"))
-
-    def step(acc, c):
-        opens, closes = c.isin("(", "[", "{"), c.isin(")", "]", "}")
-        cut = (c == ",") & (acc["d"] == 0)
-        depth = F.when(opens, acc["d"] + 1).when(closes, acc["d"] - 1).otherwise(acc["d"])
-        return F.struct(depth.alias("d"),
-                        F.when(cut, F.lit("")).otherwise(F.concat(acc["cur"], c)).alias("cur"),
-                        F.when(cut, F.concat(acc["items"], F.array(F.trim(acc["cur"])))).otherwise(acc["items"])
-                        .alias("items"))
-
-    items = F.aggregate(F.split(text, "", -1), start, step,
-                        lambda acc: F.concat(acc["items"], F.array(F.trim(acc["cur"]))))
+    def count(piece: Column, brackets: str) -> Column:
+        return F.length(piece) - F.length(F.translate(piece, brackets, ""))
+
+    start = F.struct(F.lit(0).alias("d"), F.array().cast("array<string>").alias("open"), F.array().cast("array<string>").alias("items"))
+
+    def step(acc, piece):
+        depth = acc["d"] + count(piece, "([{") - count(piece, ")]}")
+        held = F.concat(acc["open"], F.array(piece))
+        ends = depth <= 0
+        return F.struct(depth.alias("d"), F.when(ends, F.array().cast("array<string>")).otherwise(held).alias("open"),
+                        F.when(ends, F.concat(acc["items"], F.array(F.array_join(held, ",")))).otherwise(acc["items"]).alias("items"))
+
+    rest = lambda acc: F.when(F.size(acc["open"]) > 0, F.concat(acc["items"], F.array(F.array_join(acc["open"], ",")))).otherwise(acc["items"])
+    items = F.transform(F.aggregate(F.split(text, ",", -1), start, step, rest), lambda item: F.trim(item))
     return F.when(F.trim(text) == "", F.array().cast("array<string>")).otherwise(items)
 
 
-def strip_ids(text: Column) -> Column:
-    """Remove attribute ids ('#12', '#12L') written right after a name."""
-    return F.regexp_replace(text, _ID_SUFFIX, "")
+#: An attribute that is a whole item of a list, or that an alias ends with.
+_DECLARED = r"(?:\bAS [^,\[\]]*?|[\[,]\s*(?:`[^`]*`|[^\s,()\[\]]+))#(\d+)L?(?=[,\]])"
 
 
 def declared_ids(lines: Column) -> Column:
-    """Attribute ids declared in a plan: the '#n' ids inside the bracketed lists of its nodes."""
-    lists = F.transform(lines, lambda x: F.regexp_extract(x, r"\[(.*)\]", 1))
-    return F.array_distinct(F.flatten(F.transform(lists, lambda x: F.regexp_extract_all(x, F.lit(r"#(\d+)"), 1))))
+    """Attribute ids declared in a plan: those of whole items and of aliases in the bracketed lists of its nodes."""
+    lists = F.transform(lines, lambda x: F.regexp_extract(x, r"(\[.*\])", 1))
+    return F.array_distinct(F.flatten(F.transform(lists, lambda x: F.regexp_extract_all(x, F.lit(_DECLARED), 1))))
 
 
 def strip_declared_ids(text: Column, declared: Column) -> Column:
     """Remove only the attribute ids in `declared`; a literal such as 'Brand#1' keeps an undeclared id."""
-    found = F.array_intersect(F.regexp_extract_all(text, F.lit(_ID_SUFFIX.replace("#\\d+", "#(\\d+)")), 1),
-                              declared)
-    return F.aggregate(found, text, lambda acc, i: F.regexp_replace(
-        acc, F.concat(F.lit(r"(?<=[\p{L}\p{N}_`)])#"), i, F.lit(r"L?(?!\d)")), F.lit("")))
+    ids = F.concat(F.lit(r"(?<=[\p{L}\p{N}_`)])#(?:"), F.array_join(declared, "|"), F.lit(r")L?(?!\d)"))
+    return F.when(F.size(declared) > 0, F.regexp_replace(text, ids, F.lit(""))).otherwise(text)
 
 
 def _kept_flags(depths: Column) -> Column:
@@ -104,9 +99,13 @@ def parse_nodes(lines: DataFrame) -> DataFrame:
     is_union = F.regexp_like(F.col("text"), F.lit(union_flags))
     condition = (F.when(F.col("_op") == "Filter", F.regexp_extract("text", r"^Filter\s+(.*)$", 1))
                  .when(F.col("_op") == "Join", F.regexp_extract("text", r"^Join\s+[^,]*,\s*(.*)$", 1)))
+    # These list what they output last, behind groupings or rows.
+    lists = split_top_level(F.regexp_extract("text", r"^[^\[]*(\[.*\])[^\]]*$", 1))
+    last = F.regexp_extract(F.element_at(lists, -1), r"^\[(.*)\]$", 1)
+    bracketed = F.when(F.col("_op").isin("Aggregate", "Expand", "Generate"), last).otherwise(bracketed)
     columns = F.when(has_list & F.col("_op").isin("Project", "LogicalRelation", "LocalRelation", "Aggregate",
                                                    "Window", "Generate", "Expand"),
-                     split_top_level(strip_ids(bracketed)))
+                     split_top_level(strip_declared_ids(bracketed, F.col("declared"))))
     return (lines.withColumn("_op", op)
             .select("flow_id", "domain", "node_id", "depth", F.col("_op").alias("op"), columns.alias("columns"),
                     F.nullif(strip_declared_ids(condition, F.col("declared")), F.lit("")).alias("condition"),

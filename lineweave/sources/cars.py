@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.functions.csv import field_at, field_count, split_lines
+from lineweave.functions.csv import field_at, raw_fields, split_lines
 
 LISTING_COLUMNS = ("model", "manufacturer")
 
@@ -28,10 +28,9 @@ def scan_car_files(car_files: DataFrame) -> DataFrame:
     `model` and `manufacturer`, kept as text exactly (no trimming, no type inference). Empty and
     quoted empty fields and missing fields are NULL; fields after the second are ignored.
     """
-    lines = _lines(car_files)
-    return lines.select("file_id",
-                        field_at(F.col("line"), 0).alias("model"),
-                        field_at(F.col("line"), 1).alias("manufacturer"))
+    fields = _lines(car_files).select("file_id", raw_fields(F.col("line")).alias("fields"))
+    return fields.select("file_id", field_at(F.col("fields"), 0).alias("model"),
+                         field_at(F.col("fields"), 1).alias("manufacturer"))
 
 
 def quarantine_car_lines(car_files: DataFrame, expected_fields: int = 2) -> DataFrame:
@@ -39,7 +38,7 @@ def quarantine_car_lines(car_files: DataFrame, expected_fields: int = 2) -> Data
 
     Blank lines are skipped. Returns `file_id, line_no, line, n_fields`.
     """
-    lines = _lines(car_files).withColumn("n_fields", field_count(F.col("line")))
+    lines = _lines(car_files).withColumn("n_fields", F.size(raw_fields(F.col("line"))))
     return (lines.where(F.col("n_fields") != expected_fields)
             .select("file_id", "line_no", "line", "n_fields"))
 

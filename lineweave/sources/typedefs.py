@@ -1,16 +1,22 @@
 """Catalog type definitions: JSON documents holding arrays of type-definition objects.
 
 Each array element has the arrays enumDefs, structDefs, classificationDefs, entityDefs,
-relationshipDefs and businessMetadataDefs. Documents are parsed with Spark's VARIANT type, so a
-document is read once and every later step picks fields out of the parsed value.
+relationshipDefs and businessMetadataDefs. Documents are split by Python's strict JSON parser, which
+rejects trailing text and lets the last of repeated keys win; numbers keep their text. Later steps pick
+fields out of the elements with Spark's VARIANT type.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lineweave import DEFAULT_PREFIX
 
@@ -19,6 +25,34 @@ ERROR_NOT_ARRAY = "not_array"
 TYPEDEF_ENDPOINT = "types/typedefs"
 
 
+_SPLIT = StructType([StructField("error", StringType()), StructField("bodies", ArrayType(StringType()))])
+_NUMBER = "\0number:"  # marks number texts, which would otherwise be rounded
+
+
+def _reject(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def split_array(doc: str) -> tuple[str | None, list[str]]:
+    """(error, compact JSON of each element) of a JSON document."""
+    keep = lambda number: _NUMBER + number
+    try:
+        value = json.loads(doc, parse_float=keep, parse_int=keep, parse_constant=_reject)
+        if not isinstance(value, list):
+            return ERROR_NOT_ARRAY, []
+        texts = [json.dumps(e, ensure_ascii=False, separators=(",", ":")) for e in value]
+    except (ValueError, RecursionError):
+        return ERROR_INVALID_JSON, []
+    return None, [re.sub(r'"\\u0000number:([^"]*)"', r"\1", text) for text in texts]
+
+
+@arrow_udf(_SPLIT)
+def _split_arrays(docs: pa.Array) -> pa.Array:
+    split = [split_array(doc.as_py()) for doc in docs]
+    return pa.StructArray.from_arrays([pa.array([e for e, _ in split], pa.string()),
+                                       pa.array([b for _, b in split], pa.list_(pa.string()))], ["error", "bodies"])
+
+
 def scan_typedefs(docs: DataFrame) -> DataFrame:
     """Split each document (`doc_id`, `doc`) into its array elements.
 
@@ -27,18 +61,10 @@ def scan_typedefs(docs: DataFrame) -> DataFrame:
     'invalid_json'; valid JSON that is not an array gives one with 'not_array'. An empty array and
     a NULL document give no rows.
     """
-    parsed = docs.where(F.col("doc").isNotNull()).select("doc_id", F.try_parse_json("doc").alias("v"))
-    elements = F.try_variant_get("v", "$", "array<variant>")
-    error = (F.when(F.col("v").isNull(), F.lit(ERROR_INVALID_JSON))
-             .when(elements.isNull(), F.lit(ERROR_NOT_ARRAY)))
-    classified = parsed.select("doc_id", "v", error.alias("error"))
-    good = (classified.where(F.col("error").isNull())
-            .select("doc_id", F.posexplode(F.try_variant_get("v", "$", "array<variant>")).alias("ordinal", "e"))
-            .select("doc_id", F.col("ordinal").cast("int").alias("ordinal"), F.to_json("e").alias("body"),
-                    F.lit(None).cast("string").alias("error")))
-    bad = classified.where(F.col("error").isNotNull()).select(
-        "doc_id", F.lit(None).cast("int").alias("ordinal"), F.lit(None).cast("string").alias("body"), "error")
-    return good.unionByName(bad)
+    split = docs.where(F.col("doc").isNotNull()).select("doc_id", _split_arrays("doc").alias("s"))
+    elements = F.transform("s.bodies", lambda body, i: F.struct(i.alias("ordinal"), body.alias("body"), F.lit(None).cast("string").alias("error")))
+    failure = F.array(F.struct(F.lit(None).cast("int").alias("ordinal"), F.lit(None).cast("string").alias("body"), F.col("s.error").alias("error")))
+    return split.select("doc_id", F.explode(F.when(F.col("s.error").isNull(), elements).otherwise(failure)).alias("e")).select("doc_id", "e.*")
 
 
 def _element(body_col: str = "body"):
@@ -107,12 +133,12 @@ def order_check(scanned: DataFrame) -> DataFrame:
         "doc_id", "name", F.col("defined_at").cast("int").alias("defined_at"), "n_refs", "ok")
 
 
-def supertype_closure(scanned: DataFrame, max_rounds: int = 64) -> DataFrame:
+def supertype_closure(scanned: DataFrame) -> DataFrame:
     """Every (doc_id, type_name, ancestor) reachable through superTypes, with the fewest edges.
 
     Breadth-first: each round joins the newest pairs with the edges and keeps pairs not seen before.
-    The number of rounds is the longest shortest path, at most the number of distinct names in a
-    document; `max_rounds` guards against runaway input.
+    The loop ends with the first round that finds none, after at most as many rounds as a document
+    has names.
     """
     edges = (entity_defs(scanned).where(F.col("name").isNotNull())
              .select("doc_id", F.col("name").alias("type_name"),
@@ -121,7 +147,7 @@ def supertype_closure(scanned: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges = edges.checkpoint()
     found = edges.withColumn("distance", F.lit(1))
     frontier = found
-    for distance in range(2, max_rounds + 1):
+    for distance in count(2):
         step = (frontier.alias("f").join(edges.alias("e"), (F.col("f.doc_id") == F.col("e.doc_id"))
                                          & (F.col("f.ancestor") == F.col("e.type_name")))
                 .select(F.col("f.doc_id").alias("doc_id"), F.col("f.type_name").alias("type_name"),

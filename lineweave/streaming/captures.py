@@ -1,31 +1,24 @@
 """Continuous jobs over the stream of plan captures.
 
 Captures arrive as Parquet files; a flow may arrive several times (exact copies, or re-deliveries
-hours later). Every job keeps the first-received copy of each flow and emits each flow once,
-across micro-batches and restarts:
-
-* `first_captures` groups each micro-batch by flow_id in a stateful operator
-  (`applyInPandasWithState`): a flow not seen before emits its earliest copy of the batch and is
-  remembered in the state store; later copies of a remembered flow emit nothing. State lives in
-  the query checkpoint, so a restart neither loses nor repeats a flow, and each lookup touches
-  only the flows of the batch.
+hours later). Every job emits each flow once, across micro-batches and restarts, and none depends on
+the order in which files are read:
+
+* Repeats are dropped by flow_id with Spark's own stream state, which lives in the query checkpoint, so a
+  restart neither loses nor repeats a flow. Copies of a flow agree in all but their arrival time.
+* Where the arrival time counts, it is settled apart from the copies: the earliest one is taken from a
+  narrow table of all arrivals, and a flow is on time if any of its copies is.
 * Sinks are exactly-once: the Parquet file sink, or a foreachBatch writer that overwrites its own
   `batch_id` partition, so a replayed batch replaces its earlier output.
 
-Output folders (under `output_dir`): `captures` (first copies), plus `lineage/<table>` for the
+Output folders (under `output_dir`): `captures` (one copy per flow) and `arrivals`, plus `lineage/<table>` for the
 lineage export, or `window_members` for the windowed activity counts.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from lineweave import DEFAULT_PREFIX
@@ -33,29 +26,10 @@ from lineweave.operators.export import write_lineage
 from lineweave.plans.export import lineage_from_captures
 from lineweave.streaming.batches import read_all, stream_table
 
-# The stateful function runs on Python workers; ship it by value so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 WINDOW_LENGTH_HOURS = 1
 DEFAULT_LATENESS_HOURS = 2
 
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["received_at"].idxmin()]]
-
-
-def first_captures(stream: DataFrame) -> DataFrame:
-    """Each flow's earliest capture of the micro-batch in which the flow first appears, once."""
-    return stream.groupBy("flow_id").applyInPandasWithState(
-        _first_copy, outputStructType=stream.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
 def window_members(captures: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
     """Flows counted in their hourly capture window: received at most `lateness_hours` after it closed."""
     start = F.date_trunc("hour", F.col("captured_at")).cast("timestamp_ntz")
@@ -93,18 +67,21 @@ def _run_to_files(rows: DataFrame, path: str, checkpoint_dir: str) -> None:
 
 def stream_plan_dedup(spark: SparkSession, plans_path: str, schema: StructType, output_dir: str,
                       checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Emit each flow's first capture once into `output_dir`/captures; returns that table."""
-    firsts = first_captures(stream_table(spark, plans_path, schema, max_files_per_trigger))
-    _run_to_files(firsts, f"{output_dir}/captures", checkpoint_dir)
-    return spark.read.schema(schema).parquet(f"{output_dir}/captures")
+    """Append each flow once to `output_dir`/captures; returns that table with each flow's earliest arrival."""
+    stream = lambda: stream_table(spark, plans_path, schema, max_files_per_trigger)
+    _run_to_files(stream().dropDuplicates(["flow_id"]), f"{output_dir}/captures", f"{checkpoint_dir}/captures")
+    _run_to_files(stream().select("flow_id", "received_at"), f"{output_dir}/arrivals", f"{checkpoint_dir}/arrivals")
+    earliest = spark.read.parquet(f"{output_dir}/arrivals").groupBy("flow_id").agg(F.min("received_at").alias("received_at"))
+    captures = spark.read.schema(schema).parquet(f"{output_dir}/captures").drop("received_at")
+    return captures.join(earliest, "flow_id").select(*schema.names)
 
 
 def plan_stream_lineage(spark: SparkSession, plans_path: str, schema: StructType, output_dir: str,
                         checkpoint_dir: str, prefix: str = DEFAULT_PREFIX,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Export each flow's lineage once as captures stream in; returns all requests written so far."""
-    firsts = first_captures(stream_table(spark, plans_path, schema, max_files_per_trigger))
-    query = (firsts.writeStream.foreachBatch(LineageBatches(output_dir, prefix))
+    flows = stream_table(spark, plans_path, schema, max_files_per_trigger).dropDuplicates(["flow_id"])
+    query = (flows.writeStream.foreachBatch(LineageBatches(output_dir, prefix))
              .option("checkpointLocation", checkpoint_dir).outputMode("append")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -114,8 +91,8 @@ def plan_stream_lineage(spark: SparkSession, plans_path: str, schema: StructType
 def stream_domain_activity_windows(spark: SparkSession, plans_path: str, schema: StructType, output_dir: str,
                                    checkpoint_dir: str, lateness_hours: int = DEFAULT_LATENESS_HOURS,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Count first captures per domain and hourly window, dropping captures received after the window
+    """Count flows per domain and hourly window, without those of which no copy was received before the window
     closed plus `lateness_hours`; returns the counts over everything read so far."""
-    firsts = first_captures(stream_table(spark, plans_path, schema, max_files_per_trigger))
-    _run_to_files(window_members(firsts, lateness_hours), f"{output_dir}/window_members", checkpoint_dir)
+    on_time = window_members(stream_table(spark, plans_path, schema, max_files_per_trigger), lateness_hours)
+    _run_to_files(on_time.dropDuplicates(["flow_id"]), f"{output_dir}/window_members", checkpoint_dir)
     return window_counts(spark.read.parquet(f"{output_dir}/window_members"))

@@ -1,17 +1,15 @@
 """Keep a standing table of lineage processes current, one flow at a time.
 
-The standing table holds process rows keyed by (flow_id, node_id) and is partitioned into hash
-buckets of flow_id. Merging a batch rewrites only the buckets its flows fall in: their old rows,
-less every row of the batch's flows, plus the batch's new rows. Re-delivered flows therefore
-replace their old rows, and rerunning a batch leaves the table unchanged.
+Every batch is appended to the standing table as a numbered part, with one marker row for each flow that it
+contains, also for those without processes. A reader takes each flow from the newest part that has it, so a
+re-delivered flow replaces its old rows, a flow that no longer has any disappears, and a batch costs no more
+than its own size. `compact` rewrites the table without what was replaced.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineweave import DEFAULT_PREFIX
@@ -20,7 +18,6 @@ from lineweave.plans.capture import dedup_captures
 from lineweave.plans.export import lineage_from_captures
 
 STANDING_COLUMNS = ("flow_id", "node_id", "type_name", "qualified_name", "name", "inputs", "outputs")
-DEFAULT_BUCKETS = 64
 
 
 def standing_rows(plans: DataFrame, prefix: str = DEFAULT_PREFIX) -> tuple[DataFrame, DataFrame]:
@@ -30,31 +27,33 @@ def standing_rows(plans: DataFrame, prefix: str = DEFAULT_PREFIX) -> tuple[DataF
     return rows, captures.select("flow_id")
 
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64("flow_id"), F.lit(n_buckets)).cast("int")
+def _parts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The whole table, or None if there is none yet; any other trouble with reading it is an error."""
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
 
+def upsert_by_flow(rows: DataFrame, flows: DataFrame, table_dir: str) -> None:
+    """Replace, in the standing table at `table_dir`, all rows of `flows` with `rows`. One writer at a time."""
+    table = _parts(rows.sparkSession, table_dir)
+    part = 0 if table is None else (table.agg(F.max("part")).first()[0] or 0) + 1
+    markers = flows.select("flow_id").distinct()
+    (rows.select(*STANDING_COLUMNS).unionByName(markers, allowMissingColumns=True)
+     .write.mode("overwrite").parquet(f"{table_dir}/part={part}"))
 
-def upsert_by_flow(rows: DataFrame, flows: DataFrame, table_dir: str, staging_root: str,
-                   n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace, in the standing table at `table_dir`, all rows of `flows` with `rows`."""
-    spark = rows.sparkSession
-    flows = flows.select("flow_id").distinct().withColumn("bucket", _bucket(n_buckets))
-    new_rows = rows.withColumn("bucket", _bucket(n_buckets))
-    # At most n_buckets small integers reach the driver; they select the partitions to rewrite.
-    touched = [r["bucket"] for r in flows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        old = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
-        kept = old.join(flows.select("flow_id"), "flow_id", "left_anti").select(*STANDING_COLUMNS, "bucket")
-        merged = kept.unionByName(new_rows)
-    except AnalysisException:
-        merged = new_rows
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_dir))
-
-
-def read_standing(spark, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*STANDING_COLUMNS)
+
+def read_standing(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows: each flow's from the newest part that has it."""
+    table = spark.read.parquet(table_dir)
+    newest = table.where("node_id is null").groupBy("flow_id").agg(F.max("part").alias("part"))
+    return table.where("node_id is not null").join(newest, ["flow_id", "part"]).select(*STANDING_COLUMNS)
+
+
+def compact(spark: SparkSession, table_dir: str, target_dir: str) -> None:
+    """Write the current rows as a standing table of one part to the new folder `target_dir`."""
+    current = read_standing(spark, table_dir)
+    upsert_by_flow(current, current, target_dir)

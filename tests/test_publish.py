@@ -59,7 +59,10 @@ def test_server_error_is_recorded_and_later_requests_sent(requests, typedef_requ
 def test_exception_stops_only_that_flow(requests):
     responses = PUB.publish_flows(requests, raises_for_flow_two).collect()
     flow_two = [r for r in responses if r["flow_id"] == 2]
-    assert len(flow_two) == 1 and flow_two[0]["error"].startswith("ConnectionError")
+    assert len(flow_two) == requests.where("flow_id = 2").count()
+    by_seq = sorted(flow_two, key=lambda r: r["seq"])
+    assert by_seq[0]["error"].startswith("ConnectionError")
+    assert all(r["error"].startswith("not sent") and r["status"] is None for r in by_seq[1:])
     assert len([r for r in responses if r["flow_id"] == 0]) == 22
 
 

@@ -1,14 +1,64 @@
-"""Near-duplicate plan groups and shape clusters on made-up plans."""
+"""Near-duplicate plan groups against measuring all pairs, and shape clusters."""
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+from lineweave import jobs as J
 from lineweave.operators import graph as G
 from lineweave.operators import similarity as SIM
 from lineweave.operators import stats as ST
+from lineweave.plans import capture as P
 from shapes import NODE_SCHEMA, node_rows
 
+
+def brute_force(rows):
+    """Groups of flows by pairwise similarity of their five-word sequences."""
+    sets = {}
+    for r in rows:
+        words = re.sub(r"#\d+L?", "", " ".join(r.analyzed)).split()
+        sets[r.flow_id] = frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+    flows, root = sorted(sets), {f: f for f in sets}
+
+    def find(f):
+        while root[f] != f:
+            f = root[f]
+        return f
+
+    for i, a in enumerate(flows):
+        for b in flows[i + 1:]:
+            common = len(sets[a] & sets[b])
+            if common >= .8 * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((find(a), find(b)))
+                root[high] = low
+    groups = {}
+    for f in flows:
+        groups.setdefault(find(f), []).append(f)
+    return {(g, len(members)) for g, members in groups.items() if len(members) > 1}
+
+
+def test_groups_equal_all_pairs(spark, small_dir):
+    captures = P.dedup_captures(spark.read.parquet(f"{small_dir}/plans.parquet"))
+    few = captures.orderBy("flow_id").limit(40)
+    # Made up for the test: a chain of copies, each with one more column renamed.
+    base = "== Analyzed Logical Plan ==\na: int\nProject [" + ", ".join(f"column_{i}#{i} AS c{i}#{100 + i}" for i in range(40)) + "]\n+- Relation [a#1] parquet\n"
+    made, text = [], base
+    for i in range(25):
+        made.append((-100 + i, "d", "app", T0, T0, text + "\n== Optimized Logical Plan ==\nx"))
+        text = text.replace(f"column_{i}#", f"renamed_{i}#")
+    captures = few.unionByName(spark.createDataFrame(made, few.schema))
+    usable = P.with_scan_status(captures).where("status in ('ok', 'truncated')").select("flow_id", "analyzed").collect()
+    found = {(r.group_id, r.n_flows) for r in SIM.near_duplicate_groups(captures).collect()}
+    assert found == brute_force(usable)
+    assert (-100, 25) in found
+
+
+def test_every_valid_flow_gets_a_cluster(spark, small_dir):
+    clusters = J.flow_shape_clusters(spark, small_dir)
+    assert clusters.select("flow_id").distinct().count() == clusters.count() == J.flow_shape_stats(spark, small_dir).count()
+
+
 SCHEMA = ("flow_id long, domain string, app_name string, captured_at timestamp_ntz, "
           "received_at timestamp_ntz, plan_text string")
 T0 = dt.datetime(2026, 3, 1)
