@@ -40,7 +40,8 @@ WORDS = {
 KNOWN_WEIGHT = 3.0  # of an insult or threat that no label speaks about
 
 MAX_LABELS = 20_000  # labelled documents used for training at most
-LEAST_CONTEXTS = 5  # different words before a telling word, in toxic documents
+LEAST_TEXTS = 3  # toxic documents that hold a telling word
+LEAST_CONTEXTS = 5  # different words before it there
 LEAST_WEIGHT = 3.0  # log of how much more frequent it is there than in others
 BEGINNINGS = (4, 5)
 NEGATION_REACH = 3  # words
@@ -144,21 +145,40 @@ class Evidence:
         return [log1p(total) for total in totals.values()]
 
 
+def _forms(word: Column) -> Column:
+    """A word and its beginnings, which end in a star; null where the word is no longer than that."""
+    return F.array(word, *[F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in BEGINNINGS])
+
+
 def telling_words(labelled: DataFrame, text_column: str, label_column: str) -> dict[str, float]:
-    """Words and beginnings that set toxic documents apart, with their weights."""
+    """Words and beginnings that set toxic documents apart, with their weights.
+
+    Most words are ruled out by the number of documents they occur in, which needs no large shuffle. Only for
+    the others is it counted how many different words they follow.
+    """
     words = F.regexp_extract_all(F.lower(F.coalesce(text_column, F.lit(""))), F.lit(r"\p{L}+"), F.lit(0))
-    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
-    seen = (labelled.select(F.col(label_column).alias("toxic"), F.explode(pairs).alias("p")).select("toxic", "p.word", "p.before")
-            .where("word is not null").distinct())
-    forms = F.array(F.col("word"), *[F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in BEGINNINGS])
-    contexts = seen.select("toxic", F.explode(forms).alias("form"), "before").where("form is not null").distinct()
-    counts = contexts.groupBy("form").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-    total = counts.agg(F.sum("t"), F.sum("c")).first()
-    if not total[0] or not total[1]:
+    read = labelled.select(F.col(label_column).alias("toxic"), words.alias("words"))
+    sizes = {r.toxic: r for r in read.groupBy("toxic").agg(F.count(F.lit(1)).alias("texts"), F.sum(F.size("words")).alias("words")).collect()}
+    if set(sizes) != {0, 1} or not sizes[0].words or not sizes[1].words:
         return {}
-    weight = F.log((F.col("t") + 0.5) / total[0]) - F.log((F.col("c") + 0.5) / total[1])
-    found = counts.where(F.col("t") >= LEAST_CONTEXTS).select("form", weight.alias("w")).where(F.col("w") >= LEAST_WEIGHT)
-    return {r.form: r.w for r in found.collect()}
+
+    def weight(toxic: str, clean: str, unit: str) -> Column:
+        return F.log((F.col(toxic) + 0.5) / sizes[1][unit]) - F.log((F.col(clean) + 0.5) / sizes[0][unit])
+
+    once = read.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform("words", _forms)))).alias("form"))
+    toxic = once.where("toxic = 1").groupBy("form").agg(F.count(F.lit(1)).alias("t")).where(F.col("t") >= LEAST_TEXTS)
+    toxic = toxic.where("form is not null").checkpoint()
+    # The sample bounds the number of forms, so they can be sent to every task.
+    clean = once.where("toxic = 0").join(F.broadcast(toxic.select("form")), "form").groupBy("form").agg(F.count(F.lit(1)).alias("c"))
+    suspects = (toxic.join(clean, "form", "left").na.fill(0, ["c"])
+                .where(weight("t", "c", "texts") >= LEAST_WEIGHT - 1).select("form").checkpoint())
+
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"))
+    contexts = (read.select("toxic", F.explode(pairs).alias("p")).select("toxic", "p.before", F.explode(_forms(F.col("p.word"))).alias("form"))
+                .join(F.broadcast(suspects), "form").distinct())
+    counts = contexts.groupBy("form").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+    found = counts.where(F.col("t") >= LEAST_CONTEXTS).select("form", weight("t", "c", "words").alias("w"))
+    return {r.form: r.w for r in found.where(F.col("w") >= LEAST_WEIGHT).collect()}
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
