@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from lineweave.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 400_000  # pieces a Python process keeps at most
+REMEMBERED = 200_000  # pieces in each of the two halves of a Python process's memory
 
 
 class PieceEncoder(dict):
@@ -42,6 +42,7 @@ class PieceEncoder(dict):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         library, model = Tokenizer.from_file(path), settings["model"]
+        self.older: dict[str, bytes] = {}
         self.normalize = library.normalizer.normalize_str
         self.split = library.pre_tokenizer.pre_tokenize_str
         self.suffix, self.ids = model["end_of_word_suffix"], model["vocab"]
@@ -52,7 +53,6 @@ class PieceEncoder(dict):
         self.tokens = [library.id_to_token(i) for i in range(library.get_vocab_size())]
         #: Pairs of neighbouring symbols inside tokens; the last symbol of a word carries the suffix.
         self.joined = {pair for token in self.ids for symbols in [self.symbols(token)] for pair in zip(symbols, symbols[1:])}
-        self.words: dict[str, list[int]] = {}
 
     def symbols(self, token: str) -> list[str]:
         word = token.removesuffix(self.suffix)
@@ -61,8 +61,12 @@ class PieceEncoder(dict):
         return [*word[:-1], word[-1] + self.suffix]
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED:  # what is in use comes back from the older half, the rest is forgotten
+            self.older = dict(self)
             self.clear()
+        if (known := self.older.get(piece)) is not None:
+            self[piece] = known
+            return known
         ids: list[int] = []
         for part in self.special_pattern.split(piece) if self.special_pattern else [piece]:
             if part in self.special:
@@ -106,10 +110,13 @@ class PieceEncoder(dict):
                 heappush(waiting, (*found, h))
         return [i for i in ids if i >= 0]
 
+    def packed(self, text: str) -> bytes:
+        """Token ids of a whole text as little-endian 32-bit integers."""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        pieces = text.replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
+        return np.frombuffer(self.packed(text), "<u4")
 
 
 @lru_cache(2)
@@ -126,10 +133,11 @@ def encode(text: str, path: str) -> Column:
     """Token ids of a text column; a null text has none. Every worker must be able to read `path`."""
     @arrow_udf(ArrayType(IntegerType()))
     def encoded(texts: pa.Array) -> pa.Array:
-        own = encoder(path)
-        ids = [own.encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, "<u4"), *ids]).view(np.int32)))
+        own, ids, offsets = encoder(path), bytearray(), [0]
+        for text in texts:  # one growing buffer, which Arrow takes over without a copy
+            ids += own.packed(text.as_py() or "")
+            offsets.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return encoded(F.col(text))
 
@@ -144,10 +152,20 @@ def decode(ids: str, path: str) -> Column:
     return decoded(F.col(ids))
 
 
-@arrow_udf(StringType())
-def ids_digest(lists: pa.Array) -> pa.Array:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return pa.array([sha256(i.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest() for i in lists])
+def digests(ids: str, path: str) -> Column:
+    """n_tokens, ids_sha256 (of little-endian unsigned 32-bit integers) and decoded_sha256 of an id column, in one pass."""
+    @arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def digested(lists: pa.Array) -> pa.Array:
+        token, rows = encoder(path).tokens.__getitem__, []
+        for i in lists:
+            own = i.values.to_numpy(zero_copy_only=False).astype("<u4")
+            decoded = " ".join(map(token, own.tolist())).encode()
+            rows.append((len(own), sha256(own.tobytes()).hexdigest(), sha256(decoded).hexdigest()))
+        n, first, second = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(first, pa.string()), pa.array(second, pa.string())],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digested(F.col(ids))
 
 
 def tokenized(documents: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -159,5 +177,4 @@ def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None =
     """Number of tokens of every document, with digests of its ids and of the text they decode to."""
     path = vocabulary or vocabulary_path()
     tokens = tokenized(read_table(spark, tables_dir, "documents"), path)
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
-                         F.sha2(decode("ids", path), 256).alias("decoded_sha256"))
+    return tokens.select("doc_id", digests("ids", path).alias("d")).select("doc_id", "d.*")
