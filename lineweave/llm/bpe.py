@@ -18,7 +18,7 @@ import os
 import re
 from functools import lru_cache
 from hashlib import sha256
-from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +45,15 @@ class PieceEncoder(dict):
         self.older: dict[str, bytes] = {}
         self.normalize = library.normalizer.normalize_str
         self.split = library.pre_tokenizer.pre_tokenize_str
-        self.suffix, self.ids = model["end_of_word_suffix"], model["vocab"]
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b])
-                       for rank, (a, b) in enumerate(model["merges"])}
+        self.suffix = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.tokens = [library.id_to_token(i) for i in range(library.get_vocab_size())]
         #: Pairs of neighbouring symbols inside tokens; the last symbol of a word carries the suffix.
-        self.joined = {pair for token in self.ids for symbols in [self.symbols(token)] for pair in zip(symbols, symbols[1:])}
+        self.joined = {pair for token in model["vocab"] for symbols in [self.symbols(token)] for pair in zip(symbols, symbols[1:])}
+        #: The library's merging of one fragment: `closing` ends a word, `inner` is followed by more of it.
+        self.closing = library.model.tokenize
+        self.inner = Tokenizer.from_str(json.dumps(settings | {"model": model | {"end_of_word_suffix": None}})).model.tokenize
 
     def symbols(self, token: str) -> list[str]:
         word = token.removesuffix(self.suffix)
@@ -68,47 +69,26 @@ class PieceEncoder(dict):
             self[piece] = known
             return known
         ids: list[int] = []
-        for part in self.special_pattern.split(piece) if self.special_pattern else [piece]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                for word, _ in self.split(self.normalize(part)):
-                    ids += self.word(word)
-        self[piece] = packed = np.array(ids, "<u4").tobytes()
+        if piece.isascii() and piece.isalpha():  # one word, of which the normaliser only changes the case
+            ids = self.word(piece.lower())
+        else:
+            for part in self.special_pattern.split(piece) if self.special_pattern else [piece]:
+                if part in self.special:
+                    ids.append(self.special[part])
+                elif part:
+                    for word, _ in self.split(self.normalize(part)):
+                        ids += self.word(word)
+        self[piece] = packed = pack(f"<{len(ids)}I", *ids)
         return packed
 
     def word(self, word: str) -> list[int]:
+        """Cut a word between symbols that no token holds side by side, and merge each fragment by itself."""
         symbols = [*word[:-1], word[-1] + self.suffix]
-        ids, start = [], 0
-        for i in range(1, len(symbols)):
-            if (symbols[i - 1], symbols[i]) not in self.joined:
-                ids += self.merged(symbols[start:i])
-                start = i
-        return ids + self.merged(symbols[start:])
-
-    def merged(self, symbols: list[str]) -> list[int]:
-        """Join neighbours, the earliest merge of the vocabulary first and the leftmost of equals."""
-        ids = [self.ids[s] for s in symbols]
-        n, merges = len(ids), self.merges
-        if n == 1:
-            return ids
-        after, before = [*range(1, n), -1], [*range(-1, n - 1)]
-        waiting = [(*merges[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        heapify(waiting)
-        while waiting:
-            rank, joined, i = heappop(waiting)
-            j = after[i]
-            if ids[i] < 0 or j < 0 or merges.get((ids[i], ids[j])) != (rank, joined):
-                continue  # one of the two has been merged with another neighbour
-            ids[i], ids[j] = joined, -1
-            after[i] = k = after[j]
-            if k >= 0:
-                before[k] = i
-                if found := merges.get((joined, ids[k])):
-                    heappush(waiting, (*found, i))
-            if (h := before[i]) >= 0 and (found := merges.get((ids[h], joined))):
-                heappush(waiting, (*found, h))
-        return [i for i in ids if i >= 0]
+        cuts = [i for i, pair in enumerate(zip(symbols, symbols[1:]), 1) if pair not in self.joined]
+        if not cuts:
+            return [token.id for token in self.closing(word)]
+        ids = [token.id for start, end in zip([0, *cuts], cuts) for token in self.inner(word[start:end])]
+        return ids + [token.id for token in self.closing(word[cuts[-1]:])]
 
     def packed(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian 32-bit integers."""
