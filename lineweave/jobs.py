@@ -18,12 +18,14 @@ from lineweave.operators import graph as G
 from lineweave.operators import publish as PUB
 from lineweave.operators import similarity as SIM
 from lineweave.operators import stats as ST
+from lineweave.operators import table_lineage as TL
 from lineweave.operators import tables as T
 from lineweave.plans import capture as P
 from lineweave.plans import export as PX
 from lineweave.plans import scan as S
 from lineweave.session import materialize_by_flow, new_run_dir, read_table, spread
 from lineweave.sources import cars as C
+from lineweave.sources import event_logs as EV
 from lineweave.sources import typedefs as D
 from lineweave.streaming import captures as SC
 from lineweave.streaming import cars as SCARS
@@ -514,3 +516,29 @@ def flow_shape_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid flows clustered by node kinds and tree shape (k-means)."""
     valid = G.valid_nodes(_plan_nodes(spark, tables_dir))
     return SIM.shape_clusters(valid, ST.flow_shape_stats(valid))
+
+
+# ---------------------------------------------------------------------------- event logs
+
+def event_log_plan_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan captures from landed Spark event logs, written as a `plans` table with the bad lines beside it."""
+    return EV.land_captures(read_table(spark, tables_dir, "event_logs"), new_run_dir(spark, "event_logs"))
+
+
+def _table_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TL.table_writes(EV.plan_captures(read_table(spark, tables_dir, "event_logs")))
+
+
+def table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tables feed which, from the writes that applications made."""
+    return TL.table_lineage(_table_writes(spark, tables_dir))
+
+
+def table_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table affected, directly or through others, when a given table changes."""
+    return TL.table_impact(table_lineage(spark, tables_dir))
+
+
+def table_schema_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns that written tables gained or lost, and the execution that changed them."""
+    return TL.table_schema_changes(_table_writes(spark, tables_dir))

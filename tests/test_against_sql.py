@@ -9,10 +9,10 @@ import pytest
 from lineweave import jobs as J
 from lineweave.operators import lineage_sql, stats_sql
 from lineweave.plans import capture_sql
-from lineweave.sources import cars_sql, typedefs_sql
+from lineweave.sources import cars_sql, event_logs_sql, typedefs_sql
 from oracle import assert_same_rows
 
-MODULES = [cars_sql, lineage_sql, capture_sql, stats_sql, typedefs_sql]
+MODULES = [cars_sql, lineage_sql, capture_sql, stats_sql, typedefs_sql, event_logs_sql]
 CASES = sorted({name[: -len("_SQL")].lower(): getattr(m, name) for m in MODULES for name in dir(m)
                 if name.endswith("_SQL") and not name.startswith("_") and name != "STAMP_SQL"
                 and hasattr(J, name[: -len("_SQL")].lower())}.items())
