@@ -13,8 +13,15 @@ from lineweave.llm import bpe, mixing, secrets, simhash, toxicity
 from lineweave.session import new_run_dir, read_table
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time unless the session says otherwise; larger batches only cost memory."""
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not rejected as toxic, judged by a model learned from the labelled ones among them."""
+    use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out())
     return docs.where(toxicity.train(docs, labels).score("text") < 0.5)
 
@@ -25,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows that repeat an id count as one document, of which the text with the smallest hash stays. Rows without
     an id cannot be named as anybody's duplicate and stay.
     """
+    use_small_batches(spark)
     kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     first = (docs.join(kept, "doc_id", "left_semi").groupBy("doc_id")
@@ -34,6 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts replaced and their lengths brought up to date."""
+    use_small_batches(spark)
     masked = secrets.mask_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -45,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, lang, source and the token ids of every document."""
+    use_small_batches(spark)
     return docs.select("doc_id", "lang", "source", bpe.encode("text", bpe.vocabulary_path()).alias("ids"))
 
 

@@ -111,30 +111,25 @@ def secret_spans(text: str) -> Column:
 
 
 @arrow_udf(StringType())
-def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def mask(text: str | None, found: list[dict] | None) -> str | None:
+def _masked(texts: pa.Array) -> pa.Array:
+    def mask(text: str | None) -> str | None:
         pieces, at = [], 0
-        for span in found or []:
-            if span["start"] >= at:
-                pieces += [text[at:span["start"]], MASK]
-            at = max(at, span["end"])
-        return "".join([*pieces, text[at:]]) if found else text
+        for _, start, end in find_spans(text or ""):
+            if start >= at:
+                pieces += [text[at:start], MASK]
+            at = max(at, end)
+        return "".join([*pieces, text[at:]]) if pieces else text
 
-    return pa.array([mask(t.as_py(), s.as_py()) for t, s in zip(texts, spans)], pa.string())
+    return pa.array([mask(t.as_py()) for t in texts], pa.string())
 
 
 def mask_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """The same rows and columns with every finding replaced by `[secret]`; overlapping findings by one.
 
-    Texts without a finding, null ones included, stay as they are.
+    Texts without a finding, null ones included, stay as they are. Finding and replacing are one step, so a
+    task needs a single Python process.
     """
-    spans = secret_spans(text_column)
-    held = "_found_secrets"
-    while held in documents.columns:
-        held += "_"
-    found = documents.withColumn(held, spans)
-    return found.withColumn(text_column, F.when(F.size(held) > 0, _masked(text_column, held))
-                            .otherwise(F.col(text_column))).drop(held)
+    return documents.withColumn(text_column, _masked(text_column))
 
 
 def _listed(spans: Column) -> Column:
