@@ -17,6 +17,7 @@ from lineweave.operators import export as X
 from lineweave.operators import graph as G
 from lineweave.operators import publish as PUB
 from lineweave.operators import similarity as SIM
+from lineweave.operators import stale as STALE
 from lineweave.operators import stats as ST
 from lineweave.operators import table_lineage as TL
 from lineweave.operators import tables as T
@@ -241,6 +242,12 @@ def export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.export_requests(_tables(spark, tables_dir), PREFIX)
 
 
+def stale_catalog_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities that earlier exports of a domain left in the catalog and its latest flow no longer has."""
+    times = STALE.flow_times(_plan_nodes(spark, tables_dir))
+    return STALE.stale_catalog_entities(_qualified(spark, tables_dir), times, PREFIX)
+
+
 def car_merge_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                      at: dt.datetime = STAMP_AT) -> DataFrame:
     """The whole car job: CSV listings plus in-memory listings, 'Audi' dropped, stamped and written.

@@ -223,3 +223,13 @@ REQUEST_COUNTS_BY_PHASE_SQL = _REQUESTS_BASE + """SELECT CAST(phase AS INTEGER)
   CASE WHEN phase = 6 THEN 'relationship' ELSE 'entity' END AS endpoint,
   count(*) AS n_requests, count(DISTINCT flow_id) AS n_flows
 FROM payloads GROUP BY phase"""
+
+STALE_CATALOG_ENTITIES_SQL = _REQUESTS_BASE + """,
+times AS (SELECT flow_id, max(captured_at) AS flow_at FROM plan_nodes GROUP BY flow_id),
+sent AS (
+  SELECT f.domain, p.qualified_name, p.type_name, p.flow_id, t.flow_at,
+         dense_rank() OVER (PARTITION BY f.domain ORDER BY t.flow_at DESC NULLS LAST, p.flow_id DESC) AS age
+  FROM payloads p JOIN flows f USING (flow_id) JOIN times t USING (flow_id)
+  WHERE p.phase <= 5 AND f.domain IS NOT NULL AND p.qualified_name IS NOT NULL)
+SELECT domain, qualified_name, type_name, flow_id AS last_flow_id, flow_at AS last_captured_at
+FROM sent QUALIFY row_number() OVER (PARTITION BY domain, qualified_name ORDER BY age) = 1 AND age > 1"""
