@@ -135,7 +135,7 @@ def payload_rows(tables: LineageTables, prefix: str = DEFAULT_PREFIX) -> DataFra
                                            reference(process_type, end1).alias("end1"),
                                            reference(process_type, end2).alias("end2")))
     relationship = F.when(~is_root, _request("relationship", 6, 2 * n + 1 + rank, F.col("node_id"), relationship_type,
-                                             F.concat_ws("->", end1, end2), relationship_body))
+                                             F.lit(None).cast("string"), relationship_body))
     boundary = {role: E.data_name(prefix, F.lit(role)) for role in ("output", "input")}
     output_dataset = F.when(is_root, _request("dataset", 1, F.lit(1), no_node, data_type, boundary["output"],
                                               _dataset_body(data_type, boundary["output"], "output")))

@@ -76,10 +76,16 @@ def validate_flows(nodes: DataFrame) -> DataFrame:
                  F.first("_status").alias("status")))
 
 
+def rows_of_valid_flows(checked: DataFrame) -> DataFrame:
+    """The rows of valid flows in the result of `with_flow_status`, all with their flow's domain."""
+    return (checked.where(F.col("_status") == STATUS_OK).withColumn("domain", F.col("_flow_domain"))
+            .drop("_status", "_n_nodes", "_flow_domain"))
+
+
 def split_valid(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of valid flows, rows of other flows with their `status`), both partitioned by flow_id."""
     checked = with_flow_status(nodes)
-    valid = checked.where(F.col("_status") == STATUS_OK).drop("_status", "_n_nodes", "_flow_domain")
+    valid = rows_of_valid_flows(checked)
     quarantined = (checked.where(F.col("_status") != STATUS_OK)
                    .withColumnRenamed("_status", "status").drop("_n_nodes", "_flow_domain", "_prev_depth"))
     return valid, quarantined

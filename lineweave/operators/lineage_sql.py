@@ -31,7 +31,7 @@ validation AS (
 
 _LINKED = """
 valid AS (
-  SELECT d.* FROM dedup d JOIN validation v USING (flow_id) WHERE v.status = 'ok'),
+  SELECT d.* REPLACE (v.domain AS domain) FROM dedup d JOIN validation v USING (flow_id) WHERE v.status = 'ok'),
 parents AS (
   SELECT c.flow_id, c.node_id,
          (SELECT max(p.node_id) FROM valid p
@@ -200,7 +200,7 @@ payloads AS (
            '{"qualifiedName":null}', '{}')
   FROM flows
   UNION ALL
-  SELECT r.flow_id, f.domain, 'relationship', r.child_id, r.type_name, concat_ws('->', r.end1, r.end2), 6,
+  SELECT r.flow_id, f.domain, 'relationship', r.child_id, r.type_name, CAST(NULL AS VARCHAR), 6,
          json_merge_patch('{}', json_object('typeName', r.type_name,
            'end1', json_object('typeName', 'pico_spark_process_type', 'uniqueAttributes', json_object('qualifiedName', r.end1)),
            'end2', json_object('typeName', 'pico_spark_process_type', 'uniqueAttributes', json_object('qualifiedName', r.end2))))
@@ -230,6 +230,6 @@ sent AS (
   SELECT f.domain, p.qualified_name, p.type_name, p.flow_id, t.flow_at,
          dense_rank() OVER (PARTITION BY f.domain ORDER BY t.flow_at DESC NULLS LAST, p.flow_id DESC) AS age
   FROM payloads p JOIN flows f USING (flow_id) JOIN times t USING (flow_id)
-  WHERE p.phase <= 5 AND f.domain IS NOT NULL AND p.qualified_name IS NOT NULL)
+  WHERE p.phase <= 5)
 SELECT domain, qualified_name, type_name, flow_id AS last_flow_id, flow_at AS last_captured_at
 FROM sent QUALIFY row_number() OVER (PARTITION BY domain, qualified_name ORDER BY age) = 1 AND age > 1"""

@@ -6,7 +6,7 @@ entities that only its earlier flows had stay, although nothing feeds them any m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave import DEFAULT_PREFIX
@@ -23,20 +23,16 @@ def stale_catalog_entities(qualified: DataFrame, times: DataFrame, prefix: str =
 
     `qualified` holds the surviving nodes of all flows. Only processes and the datasets between them can become
     stale: the flow entity and its input and output are named after the domain alone, so every flow renews them.
-    Flows are ordered by time, then id; a flow without a time comes before all others. Flows whose root has no
-    domain, and entities that have no name for want of one, are left out.
+    Flows are ordered by time, then id; a flow without a time comes before all others.
     """
-    root_domain = F.max(F.when(F.col("parent_id").isNull(), F.col("domain"))).over(Window.partitionBy("flow_id"))
     entities = F.array(F.struct("type_name", "qualified_name"),
                        F.struct(F.lit(f"{prefix}_spark_data_type").alias("type_name"), F.get("outputs", F.lit(0)).alias("qualified_name")))
-    sent = (E.process_rows(qualified, prefix).withColumn("flow_domain", root_domain).where("flow_domain is not null")
-            .join(times, "flow_id")
-            .select("flow_domain", F.struct("flow_at", "flow_id").alias("flow"), F.explode(entities).alias("e"))
-            .where("e.qualified_name is not null"))
+    sent = (E.process_rows(qualified, prefix).join(times, "flow_id")
+            .select("domain", F.struct("flow_at", "flow_id").alias("flow"), F.explode(entities).alias("e")))
     # Both aggregates combine within each task first, so a domain with very many flows is no burden to one task.
-    # Every flow has a named root, so a domain's latest flow is also the latest one among its entities.
-    last = sent.groupBy("flow_domain", "e.qualified_name").agg(F.max(F.struct("flow", "e.type_name")).alias("last")).checkpoint()
-    latest = last.groupBy("flow_domain").agg(F.max("last.flow").alias("latest"))
-    return (last.join(latest, "flow_domain").where("last.flow.flow_id != latest.flow_id")
-            .select(F.col("flow_domain").alias("domain"), "qualified_name", "last.type_name",
+    # Every flow has a root, so a domain's latest flow is also the latest one among its entities.
+    last = sent.groupBy("domain", "e.qualified_name").agg(F.max(F.struct("flow", "e.type_name")).alias("last")).checkpoint()
+    latest = last.groupBy("domain").agg(F.max("last.flow").alias("latest"))
+    return (last.join(latest, "domain").where("last.flow.flow_id != latest.flow_id")
+            .select("domain", "qualified_name", "last.type_name",
                     F.col("last.flow.flow_id").alias("last_flow_id"), F.col("last.flow.flow_at").alias("last_captured_at")))

@@ -21,7 +21,7 @@ from lineweave.session import materialize_by_flow
 
 
 def _lineage_from_checked(checked: DataFrame, prefix: str) -> DataFrame:
-    valid = checked.where(F.col("_status") == G.STATUS_OK).drop("_status", "_n_nodes", "_flow_domain")
+    valid = G.rows_of_valid_flows(checked)
     return G.qualify_nodes(G.prune_unsupported(G.label_nodes(G.link_nodes(valid))), prefix)
 
 
