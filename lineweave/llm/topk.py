@@ -69,15 +69,15 @@ def _scored(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndar
             yield own, _scores(queries, _matrix(part.column("v"), queries.shape[1])), own[None, :] != ids[:, None]
 
 
-def _histogram(block, low, step):
-    """Counts of each query's scores in BINS ranges of `step` from `low` on; only ranges that hold any are passed on."""
+def _histogram(block, low, high, step):
+    """Counts of each query's scores from `low` to below `high` in ranges of `step`, at most BINS; only ranges that hold any are passed on."""
     def run(batches):
         ids, queries = block.value
         counts = np.zeros(len(ids) * BINS, np.int64)
         row = np.arange(len(ids))[:, None] * BINS
         for _, scores, others in _scored(batches, ids, queries):
             place = (scores - low[:, None]) // step[:, None]
-            inside = others & (place >= 0) & (place < BINS)
+            inside = others & (scores >= low[:, None]) & (scores < high[:, None])
             counts += np.bincount((row + place)[inside], minlength=len(counts))
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held // BINS), pa.array(held % BINS), pa.array(counts[held])],
@@ -110,7 +110,7 @@ def _least_wanted(candidates: DataFrame, block, bound: np.ndarray, k: int) -> np
     done = np.zeros(n, bool)
     while not done.all():
         step = np.maximum(1, -(-(high - low) // BINS))
-        found = candidates.mapInArrow(_histogram(block, low, step), "query long, bin long, n long")
+        found = candidates.mapInArrow(_histogram(block, low, high, step), "query long, bin long, n long")
         from_top = Window.partitionBy("query").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
         wanted = F.lit(k) - F.element_at(F.lit(above.tolist()), (F.col("query") + 1).cast("int"))
         # One row per query of the block: the highest range with which the count reaches k.

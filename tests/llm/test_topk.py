@@ -46,6 +46,16 @@ def test_few_candidates(spark):
     assert found(table.limit(0), "true") == set()
 
 
+def test_few_scores_just_above_a_crowded_range(spark):
+    # Scores run up to 2 ** 20, so the first division makes ranges of 2,049; one of them starts at 180,822.
+    start, width = 180_822, 2_049
+    scores = [-2 ** 20, *range(start, start + 1000, 10), *range(start + width, start + width + 400, 100), *range(500_000, 500_005)]
+    rows = [(0, [1 / 1024]), *((i, [score / 1024]) for i, score in enumerate(scores, 1))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    best = found(table, "vec_id = 0")
+    assert len(best) == 10 and best == brute_force(rows, lambda i: i == 0)
+
+
 def test_embeddings(spark, small_dir):
     vectors = [(r.vec_id, r.embedding) for r in read_table(spark, small_dir, "embeddings").collect()]
     assert {tuple(r) for r in T.nearest_vectors(spark, small_dir).collect()} == brute_force(vectors, lambda i: i % 100 == 0)
