@@ -5,7 +5,8 @@ key id, and a long run of hexadecimal digits. Everything else is judged by its r
 over each long unbroken string, and its Shannon entropy is held against the threshold of the character
 class that the window belongs to. The counts behind the entropy change by one character in and one out, so
 the cost does not depend on the window's width. An allow-list suppresses strings that are random-looking
-but harmless, such as UUIDs, and ordinary words joined by signs.
+but harmless, such as UUIDs, and ordinary words joined by signs. Where a pattern matches a part of an
+unbroken string, what is left before and after it is judged like strings of their own.
 """
 
 from __future__ import annotations
@@ -84,6 +85,23 @@ def suspicious_windows(candidate: str, window: int = WINDOW) -> list[tuple[int,
     return found
 
 
+def _outside(spans: list[tuple[int, int]], others: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of `spans` that none of `others` covers; both are sorted, and `spans` do not overlap."""
+    parts, first = [], 0
+    for start, end in spans:
+        while first < len(others) and others[first][1] <= start:
+            first += 1
+        at = first
+        while start < end and at < len(others) and others[at][0] < end:
+            if start < others[at][0]:
+                parts.append((start, others[at][0]))
+            start = max(start, others[at][1])
+            at += 1
+        if start < end:
+            parts.append((start, end))
+    return parts
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """`kind`, `start` and `end` of every finding in code points, by start and then kind."""
     found = []
@@ -92,11 +110,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= ASSIGNED_LENGTH]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX_DIGITS.finditer(text)]
-    patterned = list(found)
-    for m in CANDIDATE.finditer(text):
-        if not any(start < m.end() and m.start() < end for _, start, end in patterned) \
-                and not any(allowed.fullmatch(m[0]) for allowed in ALLOWED):
-            found += [("entropy", m.start() + a, m.start() + b) for a, b in suspicious_windows(m[0])]
+    patterned = sorted((start, end) for _, start, end in found)
+    for start, end in _outside([m.span() for m in CANDIDATE.finditer(text)], patterned):
+        if not any(allowed.fullmatch(text, start, end) for allowed in ALLOWED):
+            found += [("entropy", start + a, start + b) for a, b in suspicious_windows(text[start:end])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
