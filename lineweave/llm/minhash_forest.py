@@ -9,9 +9,11 @@ in each order documents that share a prefix lie next to each other. Links are fo
    prefix. Everybody's best neighbour is measured on the full sets. This joins most groups of copies, however
    large, with one measurement per document.
 2. Regions: all documents that share a prefix form a region. Only pairs of documents that are not in one group
-   yet are looked at, so a region whose documents all belong together costs nothing. A region that stays crowded
-   is left to longer prefixes, of which there are more orders, so that similar pairs still meet. What is crowded
-   even then is compared in blocks of bounded size.
+   yet are looked at, so a region whose documents all belong together costs nothing. Small regions list their
+   similar-looking pairs. Larger ones, such as many copies that each differ a little too much from the others,
+   would list very many; there the full sets come to the region, which passes on nothing but links. A region that
+   is crowded is left to longer prefixes, of which there are more orders, so that similar pairs still meet. What is
+   crowded even then is compared in blocks of bounded size.
 
 With these depths and orders a pair of similarity 0.85 meets with a probability above 99.999 %. Every pair that
 looks similar is measured on the full sets before it counts.
@@ -38,8 +40,10 @@ PLACES = 128
 LEAST_ALIKE = 84  # places in which signatures of similar sets agree, six standard deviations below the mean
 NEIGHBOUR_ORDERS = 8
 DEPTHS = ((4, 32), (8, 80), (12, 160))  # length of the shared prefix and number of orders
+FEW = 32  # documents of one region whose pairs are listed
 CROWDED = 4096  # documents of one region that are compared in one go
 SET_BYTES = 16 << 20  # expected size of a bucket of sets
+REGION_BYTES = 64 << 20  # size of the sets of one region that are compared in one go
 HASHES_AT_ONCE = 2048
 
 _random = np.random.default_rng(42)
@@ -108,6 +112,13 @@ def _measure(_, sets: pa.Table, pairs: pa.Table) -> pa.Table:
     return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def full_sets(forms: DataFrame, documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """`form` and `items`, the whole set, of each form in `forms`; other texts with the same ids may come along."""
+    members = forms.join(classes, "form").select("member").distinct()
+    read = documents.join(members, documents["id"].eqNullSafe(members["member"]), "left_semi")
+    return read.select(_sets("text").alias("s")).select("s.*")
+
+
 def measured_links(pairs: DataFrame, documents: DataFrame, classes: DataFrame, buckets: int) -> DataFrame:
     """The pairs `a`, `b` of forms whose full sets are similar.
 
@@ -117,9 +128,7 @@ def measured_links(pairs: DataFrame, documents: DataFrame, classes: DataFrame, b
     bucket = lambda form: F.pmod(F.xxhash64(form), F.lit(buckets))
     dealt = pairs.withColumn("cell", bucket("a") * buckets + bucket("b"))
     wanted = dealt.select("cell", F.explode(F.array("a", "b")).alias("form")).distinct()
-    members = wanted.select("form").distinct().join(classes.select("form", "member"), "form").select("member", F.col("form").alias("wanted"))
-    sets = (documents.join(members, documents["id"].eqNullSafe(members["member"]))
-            .select("wanted", _sets("text").alias("s")).where("s.form = wanted").select("s.*"))
+    sets = full_sets(wanted.select("form").distinct(), documents, classes)
     held = wanted.join(sets, "form").select(F.col("cell").alias("needed_in"), "form", "items")
     return held.groupBy("needed_in").cogroup(dealt.groupBy("cell")).applyInArrow(_measure, "a long, b long").checkpoint()
 
@@ -191,7 +200,8 @@ def _undecided_pairs(places: np.ndarray):
     """Pairs within each cell that look similar and belong to different groups, in the first order that they share.
 
     Rows arrive sorted by cell. Each is held against those that follow it, first one further on, then two, and
-    so on, for all cells of a batch at once; a cell that a batch cuts off waits for the next one.
+    so on, for all cells of a batch at once; a cell that a batch cuts off waits for the next one. Where the rows
+    bring their full sets, only pairs that are really similar are passed on, and only as many as join the groups.
     """
     def run(batches):
         rest = None
@@ -206,7 +216,7 @@ def _undecided_pairs(places: np.ndarray):
 
     def compare(rows):
         cells, order, group, chunk, within, forms = (rows[c].to_numpy() for c in ("cell", "order", "component", "chunk", "within", "form"))
-        signatures, found = _matrix(rows["signature"]), []
+        signatures, group, found = _matrix(rows["signature"]), group.copy(), []
         at, step = np.arange(len(cells)), 0
         while len(at):
             step += 1
@@ -218,30 +228,55 @@ def _undecided_pairs(places: np.ndarray):
                 agree = np.array_split(signatures[open_] == signatures[open_ + step], len(open_) // 2048 + 1)
                 first = np.concatenate([part[:, places].all(axis=2).argmax(axis=1) for part in agree])
                 open_ = open_[first == order[open_]]
+                if "items" in rows.column_names:
+                    open_ = open_[joining(open_, open_ + step, group, rows["items"].combine_chunks())]
                 found.append((forms[open_], forms[open_ + step]))
         a, b = (np.concatenate(side) for side in zip(*found)) if found else (np.empty(0, np.int64),) * 2
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
+    def joining(one, other, group, items):
+        """Which of the pairs are similar; `group` is brought up to date, and pairs within a group are passed over."""
+        out = np.zeros(len(one), bool)
+        for i, (a, b) in enumerate(zip(one.tolist(), other.tolist())):
+            if group[a] != group[b] and similar(*(np.frombuffer(items[at].as_buffer(), np.uint64) for at in (a, b))):
+                out[i] = True
+                group[group == group[b]] = group[a]
+        return out
+
     return run
 
 
-def region_pairs(grouped: DataFrame, depth: int, orders: int, last: bool, crowded: int = CROWDED) -> tuple[DataFrame, DataFrame]:
-    """Pairs within the regions of one depth whose documents are not all in one group, and the forms in crowded regions.
+def _cells(members: DataFrame, signed: DataFrame, crowded: int) -> DataFrame:
+    """The members of each region, sorted by cell; a crowded region is cut into chunks, and each two share a cell."""
+    chunks = F.ceil(F.greatest(F.col("size") / crowded, F.col("bytes") / REGION_BYTES))
+    cut = members.withColumn("chunk", F.pmod(F.xxhash64("form"), chunks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+    dealt = cut.select("form", "component", "order", "chunk", (F.col("chunk") == F.col("other")).alias("within"),
+                       F.xxhash64("region", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
+    return dealt.join(signed, "form").repartition("cell").sortWithinPartitions("cell")
 
-    `grouped` has form, component and signature. Crowded regions are passed over unless this depth is the last.
+
+def region_links(grouped: DataFrame, documents: DataFrame, classes: DataFrame, buckets: int, level: int,
+                 crowded: int = CROWDED) -> tuple[DataFrame, DataFrame]:
+    """Links between different groups within the regions of one depth, and the forms in regions that are too crowded for it.
+
+    `grouped` has form, n, component and signature. At the last depth no region is too crowded.
     """
-    keys = grouped.select("form", "component", F.posexplode(_prefixes(depth, orders)).alias("order", "region"))
-    regions = (keys.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low < high").select("region", "size"))
+    depth, orders = DEPTHS[level]
+    compare = _undecided_pairs(order_places(depth, orders))
+    keys = grouped.select("form", "n", "component", F.posexplode(_prefixes(depth, orders)).alias("order", "region"))
+    regions = (keys.groupBy("region").agg(F.count(F.lit(1)).alias("size"), (8 * F.sum("n")).alias("bytes"),
+                                          F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("region", "size", "bytes"))
     members = keys.join(regions, "region").checkpoint()
-    here = members if last else members.where(F.col("size") <= crowded)
-    chunks = F.ceil(F.col("size") / crowded)
-    cut = here.withColumn("chunk", F.pmod(F.xxhash64("form"), chunks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-    cells = cut.select("form", "component", "order", "chunk", (F.col("chunk") == F.col("other")).alias("within"),
-                       F.xxhash64("region", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
-    dealt = cells.join(grouped.select("form", "signature"), "form").repartition("cell").sortWithinPartitions("cell")
-    pairs = dealt.mapInArrow(_undecided_pairs(order_places(depth, orders)), "a long, b long").checkpoint()
-    return pairs, members.where(F.col("size") > crowded).select("form").distinct()
+    signed = grouped.select("form", "signature")
+    few = _cells(members.where(F.col("size") <= FEW), signed, crowded)
+    links = measured_links(few.mapInArrow(compare, "a long, b long").checkpoint(), documents, classes, buckets)
+    many = members.where(F.col("size") > FEW)
+    left = many.where(F.col("size") > crowded).select("form").distinct()
+    here = many if level == len(DEPTHS) - 1 else many.where(F.col("size") <= crowded)
+    whole = full_sets(here.select("form").distinct(), documents, classes).dropDuplicates(["form"])
+    found = _cells(here, signed.join(whole, "form"), crowded).mapInArrow(compare, "a long, b long")
+    return links.unionByName(found), left
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", crowded: int = CROWDED) -> DataFrame:
@@ -258,12 +293,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     buckets = 1 + (classes.agg(F.sum("n")).first()[0] or 0) * 8 // SET_BYTES
 
     links = measured_links(neighbour_pairs(classes), read, classes, buckets)
-    active = classes.select("form", "signature")
-    for depth, orders in DEPTHS:
+    active = classes.select("form", "n", "signature")
+    for level in range(len(DEPTHS)):
         joined = connected_components(links, "a", "b").withColumnRenamed("node", "form")
         grouped = active.join(joined, "form", "left").withColumn("component", F.coalesce("component", "form"))
-        pairs, left = region_pairs(grouped, depth, orders, last=(depth, orders) == DEPTHS[-1], crowded=crowded)
-        links = links.unionByName(measured_links(pairs, read, classes, buckets))
+        found, left = region_links(grouped, read, classes, buckets, level, crowded)
+        links = links.unionByName(found).checkpoint()
         active = active.join(left, "form", "left_semi").checkpoint()
         if active.isEmpty():
             break

@@ -80,7 +80,8 @@ def test_groups_equal_brute_force(spark, rows):
     assert collected(M.near_duplicates(documents)) == plain_groups(rows)
 
 
-def test_crowded_regions_lose_nothing(spark, rows):
+def test_crowded_regions_lose_nothing(spark, rows, monkeypatch):
+    monkeypatch.setattr(M, "FEW", 4)
     documents = spark.createDataFrame(rows[-150:], "doc_id long, text string").repartition(3)
     assert collected(M.near_duplicates(documents, crowded=8)) == plain_groups(rows[-150:])
 
