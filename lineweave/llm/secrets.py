@@ -37,7 +37,8 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 THRESHOLDS = {"digits": float("inf"), "hex": 3.0, "letters": 4.1, "mixed": 3.7}
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUID
-    re.compile(r"(?:(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]{1,4})[-_/=+])*(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]{1,4})"),  # joined words
+    # Joined words; no two alternatives match the same text, so a failing match is given up in linear time.
+    re.compile(r"(?:(?:[A-Z]?[a-z]*|[A-Z]{2,}|[0-9]{1,4})[-_/=+])*(?:[A-Z]?[a-z]*|[A-Z]{2,}|[0-9]{1,4})"),
     re.compile(r".*EXAMPLE.*"),  # keys made for documentation say so
 )
 MASK = "[secret]"
