@@ -34,6 +34,7 @@ _BEHIND_FIRST = "(?=" + "|".join(re.escape(c[1:]) for c in CONTROL) + ")"
 _TO_ESCAPE = re.compile(r"([<\[])(\\*)" + _BEHIND_FIRST)
 _ESCAPED = re.compile(r"([<\[])\\(\\*)" + _BEHIND_FIRST)
 LOSS_ROLE = "assistant"
+_LONG_BLANK = re.compile(r"\s{4096}")
 
 
 def escape(text: str) -> str:
@@ -58,11 +59,20 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def encode_text(own: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. Long runs of white space, on which the tokenizer runs out of stack, are encoded in parts."""
+    ids, at = [], 0
+    for blank in _LONG_BLANK.finditer(text):
+        ids += own.encode_ordinary(text[at:blank.end()])
+        at = blank.end()
+    return ids + own.encode_ordinary(text[at:])
+
+
 def _encoded(column: str, path: str) -> Column:
     @arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
         own = encoding(path)[0]
-        return pa.array([own.encode_ordinary(escape(t.as_py() or "")) for t in texts], pa.list_(pa.int32()))
+        return pa.array([encode_text(own, escape(t.as_py() or "")) for t in texts], pa.list_(pa.int32()))
 
     return ids(F.col(column))
 

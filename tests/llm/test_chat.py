@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 from lineweave.llm import chat as C
 from lineweave.session import read_table
@@ -42,3 +43,26 @@ def test_tables_read_back(spark, small_dir):
         assert [(t["role"], t["text"]) for t in back["turns"]] == expected[r.conv_id]
         assert back["loss"] == [text for role, text in expected[r.conv_id] if role == "assistant" and text]
     assert C.format_conversations(turns.limit(0), path).collect() == []
+
+
+def test_long_blanks_read_back():
+    own = C.encoding(C.vocabulary_path())[0]
+    for text in (" " * 3_000_000, "a" + "\n \t" * 1_000_000 + "b", "x" + " " * 4096, "x" + " " * 8191 + "é"):
+        assert own.decode(C.encode_text(own, text)) == text
+    assert C.encode_text(own, "two  words\n") == own.encode_ordinary("two  words\n")
+
+
+def test_digests_follow_their_definition(spark, odd_dir):
+    turns = read_table(spark, odd_dir, "conversations")
+    expected = {}
+    for r in sorted(turns.collect(), key=lambda r: (r.conv_id, r.turn is not None, r.turn or 0, r.role or "", r.text or "")):
+        expected.setdefault(r.conv_id, []).append((r.role or "", r.text or ""))
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    found = C.conversation_digests(turns).collect()
+    assert len(found) == len(expected)
+    for r in found:
+        told = expected[r.conv_id]
+        loss = "".join(text for role, text in told if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(told), digest("".join(f"{role}\n{text}\n" for role, text in told)))
+        assert (r.loss_chars, r.loss_sha256) == (len(loss), digest(loss))
+        assert r.formatted_chars >= sum(len(role) + len(text) for role, text in told)
