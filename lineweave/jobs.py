@@ -12,13 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lineweave import DEFAULT_PREFIX
+from lineweave.operators import column_lineage as CL
 from lineweave.operators import entities as E
 from lineweave.operators import export as X
 from lineweave.operators import graph as G
 from lineweave.operators import publish as PUB
+from lineweave.operators import rebuild as R
 from lineweave.operators import similarity as SIM
 from lineweave.operators import stale as STALE
 from lineweave.operators import stats as ST
+from lineweave.operators import subplans as SUB
 from lineweave.operators import table_lineage as TL
 from lineweave.operators import tables as T
 from lineweave.plans import capture as P
@@ -532,8 +535,12 @@ def event_log_plan_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EV.land_captures(read_table(spark, tables_dir, "event_logs"), new_run_dir(spark, "event_logs"))
 
 
+def _log_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EV.plan_captures(read_table(spark, tables_dir, "event_logs"))
+
+
 def _table_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TL.table_writes(EV.plan_captures(read_table(spark, tables_dir, "event_logs")))
+    return TL.table_writes(_log_captures(spark, tables_dir))
 
 
 def table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -549,3 +556,38 @@ def table_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_schema_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns that written tables gained or lost, and the execution that changed them."""
     return TL.table_schema_changes(_table_writes(spark, tables_dir))
+
+
+def column_lineage(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The source columns of every output column; executions that cannot be traced are written beside, with their status."""
+    output_dir = output_dir or new_run_dir(spark, "column_lineage")
+    captures = _log_captures(spark, tables_dir)
+    CL.column_lineage(captures).write.parquet(f"{output_dir}/column_lineage.parquet")
+    CL.untraced(captures).write.parquet(f"{output_dir}/untraced.parquet")
+    return spark.read.parquet(f"{output_dir}/column_lineage.parquet")
+
+
+def column_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table column affected, directly or through other tables, when a given column changes."""
+    captures = _log_captures(spark, tables_dir)
+    return CL.column_impact(CL.column_lineage(captures), TL.table_writes(captures))
+
+
+def shared_subplans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts of plans that many executions repeat, with how many executions and different plans hold them."""
+    return SUB.shared_subplans(_log_captures(spark, tables_dir))
+
+
+def table_rebuild_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which order tables must be rebuilt after a failure; tables of one level can be rebuilt at the same time."""
+    return R.rebuild_order(table_lineage(spark, tables_dir).checkpoint())
+
+
+def table_reachability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two short lists per table that tell whether one table affects another."""
+    return R.reachability_index(table_lineage(spark, tables_dir).checkpoint())
+
+
+def outdated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables that are out of date because something they are built from was written later."""
+    return R.outdated_tables(_table_writes(spark, tables_dir))

@@ -61,7 +61,7 @@ def strip_declared_ids(text: Column, declared: Column) -> Column:
     return F.when(F.size(declared) > 0, F.regexp_replace(text, ids, F.lit(""))).otherwise(text)
 
 
-def _kept_flags(depths: Column) -> Column:
+def kept_flags(depths: Column) -> Column:
     """Per line: kept (True) unless it lies in a subquery under the last kept line."""
     start = F.struct(F.lit(-1).alias("last"), F.array().cast("array<boolean>").alias("keep"))
 
@@ -80,7 +80,7 @@ def scan_lines(captures: DataFrame) -> DataFrame:
         "_lines", F.transform("analyzed", lambda x: F.struct(
             x.alias("line"),
             (F.length(F.regexp_extract(x, r"^[ :+\-]*", 0)) / 3 + 1).cast("int").alias("depth"))))
-    flags = _kept_flags(F.transform("_lines", lambda s: s["depth"]))
+    flags = kept_flags(F.transform("_lines", lambda s: s["depth"]))
     kept = F.filter(F.arrays_zip(F.col("_lines").alias("l"), flags.alias("k")), lambda z: z["k"])
     return (with_depth.select("flow_id", "domain", declared_ids(F.col("analyzed")).alias("declared"),
                               F.posexplode(kept).alias("node_id", "_z"))

@@ -26,7 +26,21 @@ TYPEDEF_ENDPOINT = "types/typedefs"
 
 
 _SPLIT = StructType([StructField("error", StringType()), StructField("bodies", ArrayType(StringType()))])
-_NUMBER = "\0number:"  # marks number texts, which would otherwise be rounded
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")  # valid in JSON, but not in UTF-8 unless escaped
+
+
+class _Number(str):
+    """A number as it was written; as a number it might be rounded."""
+
+
+def _compact(value) -> str:
+    if type(value) is _Number:
+        return value
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
+    return _LONE_SURROGATE.sub(lambda c: f"\\u{ord(c[0]):04x}", json.dumps(value, ensure_ascii=False))
 
 
 def _reject(constant: str):
@@ -35,15 +49,13 @@ def _reject(constant: str):
 
 def split_array(doc: str) -> tuple[str | None, list[str]]:
     """(error, compact JSON of each element) of a JSON document."""
-    keep = lambda number: _NUMBER + number
     try:
-        value = json.loads(doc, parse_float=keep, parse_int=keep, parse_constant=_reject)
+        value = json.loads(doc, parse_float=_Number, parse_int=_Number, parse_constant=_reject)
         if not isinstance(value, list):
             return ERROR_NOT_ARRAY, []
-        texts = [json.dumps(e, ensure_ascii=False, separators=(",", ":")) for e in value]
+        return None, [_compact(element) for element in value]
     except (ValueError, RecursionError):
         return ERROR_INVALID_JSON, []
-    return None, [re.sub(r'"\\u0000number:([^"]*)"', r"\1", text) for text in texts]
 
 
 @arrow_udf(_SPLIT)
@@ -68,7 +80,7 @@ def scan_typedefs(docs: DataFrame) -> DataFrame:
 
 
 def _element(body_col: str = "body"):
-    return F.parse_json(F.col(body_col))
+    return F.try_parse_json(F.col(body_col))
 
 
 def entity_defs(scanned: DataFrame) -> DataFrame:

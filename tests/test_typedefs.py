@@ -56,3 +56,14 @@ def test_registration_numbers(scanned):
     good = sorted((r["doc_id"], r["ordinal"], r["seq"]) for r in rows if r["error"] is None)
     assert [s for _, _, s in good] == list(range(1, len(good) + 1))
     assert all(r["seq"] is None and r["endpoint"] is None for r in rows if r["error"] is not None)
+
+
+def test_hard_texts_do_not_stop_other_documents(spark):
+    # Made up for the test: a lone surrogate, texts that look like markers for numbers, and long numbers.
+    rows = [(1, r'["\ud800", {"entityDefs": [{"name": "\udc00x"}]}]'), (2, r'["\u0000number:x"]'), (3, "[1.000000000000000000001, 12345678901234567890, 1e400]"), (4, "[{}]")]
+    scanned = D.scan_typedefs(spark.createDataFrame(rows, "doc_id long, doc string"))
+    found = {(r.doc_id, r.ordinal): r.body for r in scanned.collect()}
+    assert found == {(1, 0): r'"\ud800"', (1, 1): r'{"entityDefs":[{"name":"\udc00x"}]}', (2, 0): r'"\u0000number:x"', (3, 0): "1.000000000000000000001",
+                     (3, 1): "12345678901234567890", (3, 2): "1e400", (4, 0): "{}"}
+    assert D.registration_requests(scanned).count() == 7
+    assert D.attribute_catalog(scanned).count() == 0
