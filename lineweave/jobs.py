@@ -10,12 +10,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lineweave import DEFAULT_PREFIX
 from lineweave.operators import column_lineage as CL
 from lineweave.operators import entities as E
 from lineweave.operators import export as X
 from lineweave.operators import graph as G
+from lineweave.operators import history as H
 from lineweave.operators import publish as PUB
 from lineweave.operators import rebuild as R
 from lineweave.operators import similarity as SIM
@@ -26,6 +28,7 @@ from lineweave.operators import table_lineage as TL
 from lineweave.operators import tables as T
 from lineweave.plans import capture as P
 from lineweave.plans import export as PX
+from lineweave.plans import live as LIVE
 from lineweave.plans import scan as S
 from lineweave.session import materialize_by_flow, new_run_dir, read_table, spread
 from lineweave.sources import cars as C
@@ -251,6 +254,20 @@ def stale_catalog_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return STALE.stale_catalog_entities(_qualified(spark, tables_dir), times, PREFIX)
 
 
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which catalog entities each domain had, and from when to when."""
+    nodes = _plan_nodes(spark, tables_dir)
+    return H.catalog_history(_materialized_nodes(spark, tables_dir), STALE.flow_times(nodes), PREFIX)
+
+
+def distinct_names_by_span(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimated distinct process names per domain over any span of days, from daily summaries that are written first."""
+    output_dir = output_dir or new_run_dir(spark, "daily_names")
+    times = STALE.flow_times(_plan_nodes(spark, tables_dir))
+    H.daily_name_sketches(_qualified(spark, tables_dir), times).write.parquet(output_dir)
+    return H.distinct_names_by_span(spark.read.parquet(output_dir))
+
+
 def car_merge_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                      at: dt.datetime = STAMP_AT) -> DataFrame:
     """The whole car job: CSV listings plus in-memory listings, 'Audi' dropped, stamped and written.
@@ -313,6 +330,14 @@ def plan_text_lineage_export(spark: SparkSession, tables_dir: str, output_dir: s
     return PX.plan_text_lineage_export(_plans(spark, tables_dir), output_dir, PREFIX)
 
 
+def live_query_export(spark: SparkSession, tables_dir: str, domain: str = "parts") -> DataFrame:
+    """Every catalog request of the parts query, type definitions first, taken from the query itself without running it."""
+    parts = read_table(spark, tables_dir, "part").select(F.col("p_name").alias("model"), F.col("p_brand").alias("manufacturer"))
+    local = C.local_table(spark, _local(spark, tables_dir).collect())  # a handful of rows, whatever the scale
+    query = T.merge_filter_stamp(parts, local, "manufacturer", EXCLUDED_BRAND, ["model", "manufacturer"], STAMP_AT)
+    return LIVE.query_requests(query, domain, PREFIX)
+
+
 # ---------------------------------------------------------------------------- type definitions
 
 def _typedefs(spark: SparkSession, tables_dir: str) -> DataFrame:
