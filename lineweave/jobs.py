@@ -36,6 +36,7 @@ from lineweave.sources import event_logs as EV
 from lineweave.sources import typedefs as D
 from lineweave.streaming import captures as SC
 from lineweave.streaming import cars as SCARS
+from lineweave.streaming import stalled as STALLED
 
 PREFIX = DEFAULT_PREFIX
 # The processing time stamped on car listings: fixed, so that reruns give equal results.
@@ -528,6 +529,13 @@ def car_file_stream_ingest(spark: SparkSession, tables_dir: str, run_dir: str |
     return SCARS.car_file_stream_ingest(spark, path, schema, f"{run_dir}/out", f"{run_dir}/checkpoint")
 
 
+def stalled_executions(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Event logs read as a stream; the executions that started and did not end within two minutes."""
+    run_dir = run_dir or new_run_dir(spark, "stalled_executions")
+    path, schema = _stream_source(spark, tables_dir, "event_logs")
+    return STALLED.stalled_executions(spark, path, schema, f"{run_dir}/out", f"{run_dir}/checkpoint")
+
+
 # ---------------------------------------------------------------------------- catalog sink
 
 def publish_catalog(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:

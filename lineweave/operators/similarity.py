@@ -1,7 +1,7 @@
 """Finding similar jobs: near-duplicate plans and clusters of plan shapes.
 
 Two plans are near duplicates when the sets of their five-word sequences, attribute ids removed, have a
-Jaccard similarity of 0.8 or more. MinHash bands propose candidates, and every candidate pair is measured.
+Jaccard similarity of 0.8 or more. MinHash bands propose candidates, and no pair counts before it is measured.
 Identical plans are merged first, so copies of a common plan are one entry from then on. Groups are the
 connected components of the measured links.
 
@@ -42,17 +42,32 @@ def distinct_plans(captures: DataFrame) -> DataFrame:
             .select("form", F.array_distinct(shingles).alias("shingles")))
 
 
-def similar_pairs(plans: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
-    """Pairs `a`, `b` of forms whose shingle sets have a Jaccard similarity of SIMILARITY or more."""
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * rows + 1, rows)))
-    keys = (plans.withColumn("signature", minhash_signature(F.col("shingles"), bands * rows))
-            .select("form", F.explode(band_keys).alias("key")))
-    candidates = (keys.select(F.col("form").alias("a"), "key").join(keys.select(F.col("form").alias("b"), "key"), "key")
-                  .where("a < b").select("a", "b").distinct())
+def _measured(pairs: DataFrame, plans: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` of forms whose shingle sets have a Jaccard similarity of SIMILARITY or more."""
     left, right = (plans.select(F.col("form").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("a", "b"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     similarity = common / (F.size("a_set") + F.size("b_set") - common)
-    return candidates.join(left, "a").join(right, "b").where(similarity >= SIMILARITY).select("a", "b")
+    return pairs.distinct().join(left, "a").join(right, "b").where(similarity >= SIMILARITY).select("a", "b").checkpoint()
+
+
+def similar_pairs(plans: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
+    """Pairs `a`, `b` of similar forms, enough of them to connect every group.
+
+    Forms that share a band are candidates. Each is first measured against the band's smallest form only, which
+    joins most groups with a few links per plan. Pairs are listed only between forms of a band that are still in
+    different groups after that.
+    """
+    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * rows + 1, rows)))
+    keys = (plans.withColumn("signature", minhash_signature(F.col("shingles"), bands * rows))
+            .select("form", F.explode(band_keys).alias("key")).checkpoint())
+    smallest = keys.groupBy("key").agg(F.min("form").alias("a"))
+    links = _measured(keys.join(smallest, "key").where("a < form").select("a", F.col("form").alias("b")), plans)
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "form")
+    labelled = keys.join(groups, "form", "left").withColumn("component", F.coalesce("component", "form"))
+    undecided = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    left = labelled.join(undecided, "key").checkpoint()
+    one, other = (left.select("key", F.col("form").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b"))
+    return links.unionByName(_measured(one.join(other, "key").where("a < b and of_a != of_b").select("a", "b"), plans))
 
 
 def near_duplicate_groups(captures: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:

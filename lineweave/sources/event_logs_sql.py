@@ -62,3 +62,17 @@ changes AS (
   UNION ALL
   SELECT *, unnest(list_filter(before, lambda c: NOT list_contains(columns, c))), 'removed' FROM pairs WHERE before IS NOT NULL)
 SELECT DISTINCT target_table, app_id, execution_id, column_name, change, captured_at AS changed_at FROM changes"""
+
+STALLED_EXECUTIONS_SQL = r"""WITH events AS (
+  SELECT *, json_extract_string(line, '$.Event') AS event, CAST(json_extract(line, '$.executionId') AS BIGINT) AS execution_id,
+         make_timestamp(CAST(json_extract(line, '$.time') AS BIGINT) * 1000) AS event_at
+  FROM event_logs
+  WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND json_type(line, '$.Event') = 'VARCHAR' ELSE false END),
+starts AS (
+  SELECT app_id, execution_id, event_at AS started_at FROM events
+  WHERE event LIKE '%SparkListenerSQLExecutionStart' AND execution_id IS NOT NULL AND event_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY app_id, execution_id ORDER BY line_id) = 1)
+SELECT * FROM starts s
+WHERE started_at + INTERVAL 2 MINUTE < (SELECT max(landed_at) FROM event_logs)
+  AND NOT EXISTS (SELECT 1 FROM events e WHERE e.event LIKE '%SparkListenerSQLExecutionEnd' AND e.app_id = s.app_id
+                    AND e.execution_id = s.execution_id AND e.event_at <= s.started_at + INTERVAL 2 MINUTE)"""

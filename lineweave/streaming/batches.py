@@ -2,7 +2,7 @@
 
 Each micro-batch writes its rows into its own `batch_id=<n>` partition with overwrite, so a batch
 that Spark replays after a failure replaces its earlier, possibly partial, output instead of adding
-to it. State that spans batches lives in the query checkpoint (see `captures.first_captures`).
+to it. State that spans batches lives in the query checkpoint.
 """
 
 from __future__ import annotations

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from lineweave import jobs as J
 from lineweave.operators import graph as G
 from lineweave.operators import similarity as SIM
@@ -91,3 +93,11 @@ def test_identical_shapes_share_a_cluster(spark):
     clusters = {r["flow_id"]: r["cluster"] for r in SIM.shape_clusters(valid, ST.flow_shape_stats(valid), k=2).collect()}
     assert len({clusters[f] for f in range(1, 10, 2)}) == 1 and len({clusters[f] for f in range(0, 10, 2)}) == 1
     assert clusters[0] != clusters[1]
+
+
+def test_many_copies_need_few_links(spark):
+    rows = [(i, "d", "app", T0, T0, plan(30, extra=f" day={i}")) for i in range(3000)]
+    captures = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    words = captures.select(F.split("plan_text", r"\s+").alias("words"))
+    assert SIM.similar_pairs(SIM.distinct_plans(words).checkpoint()).count() < 24 * len(rows)
+    assert [(g.group_id, g.n_flows) for g in SIM.near_duplicate_groups(captures).collect()] == [(0, 3000)]
