@@ -44,6 +44,7 @@ FEW = 32  # documents of one region whose pairs are listed
 CROWDED = 4096  # documents of one region that are compared in one go
 SET_BYTES = 16 << 20  # expected size of a bucket of sets
 REGION_BYTES = 64 << 20  # size of the sets of one region that are compared in one go
+SENT_IDS = 2_000_000  # ids, 16 MB, up to which documents are looked up where they lie instead of being shuffled
 HASHES_AT_ONCE = 2048
 
 _random = np.random.default_rng(42)
@@ -114,7 +115,9 @@ def _measure(_, sets: pa.Table, pairs: pa.Table) -> pa.Table:
 
 def full_sets(forms: DataFrame, documents: DataFrame, classes: DataFrame) -> DataFrame:
     """`form` and `items`, the whole set, of each form in `forms`; other texts with the same ids may come along."""
-    members = forms.join(classes, "form").select("member").distinct()
+    members = forms.join(classes, "form").select("member").distinct().checkpoint()
+    if members.count() <= SENT_IDS:
+        members = F.broadcast(members)
     read = documents.join(members, documents["id"].eqNullSafe(members["member"]), "left_semi")
     return read.select(_sets("text").alias("s")).select("s.*")
 
