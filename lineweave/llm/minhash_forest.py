@@ -38,8 +38,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 85  # percent of the union that two sets have in common
 PLACES = 128
 LEAST_ALIKE = 84  # places in which signatures of similar sets agree, six standard deviations below the mean
-NEIGHBOUR_ORDERS = 8
-DEPTHS = ((4, 32), (8, 80), (12, 160))  # length of the shared prefix and number of orders
+NEIGHBOUR_ORDERS = 4
+DEPTHS = ((4, 24), (8, 64), (12, 128))  # length of the shared prefix and number of orders
 FEW = 32  # documents of one region whose pairs are listed
 CROWDED = 4096  # documents of one region that are compared in one go
 SET_BYTES = 16 << 20  # expected size of a bucket of sets
@@ -185,15 +185,14 @@ def order_places(depth: int, orders: int) -> np.ndarray:
 
 
 def _prefixes(depth: int, orders: int) -> Column:
-    """A number for the prefix of each order; equal prefixes of one order have equal numbers."""
+    """A number for the prefix of each order, equal for equal prefixes; its last byte is the order."""
     places = order_places(depth, orders)
     factors = np.random.default_rng(depth).integers(0, 2 ** 64, places.shape, dtype=np.uint64)
-    start = np.random.default_rng(depth + 1).integers(0, 2 ** 64, orders, dtype=np.uint64)
 
     @arrow_udf("array<long>")
     def prefixes(signatures: pa.Array) -> pa.Array:
         read = _matrix(signatures)[:, places].astype(np.uint64)
-        numbers = ((read * factors).sum(axis=2, dtype=np.uint64) + start).view(np.int64)
+        numbers = ((read * factors).sum(axis=2, dtype=np.uint64) << np.uint64(8) | np.arange(orders, dtype=np.uint64)).view(np.int64)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(numbers) + 1, dtype=np.int32) * orders), pa.array(numbers.ravel()))
 
     return prefixes("signature")
@@ -253,7 +252,7 @@ def _cells(members: DataFrame, signed: DataFrame, crowded: int) -> DataFrame:
     """The members of each region, sorted by cell; a crowded region is cut into chunks, and each two share a cell."""
     chunks = F.ceil(F.greatest(F.col("size") / crowded, F.col("bytes") / REGION_BYTES))
     cut = members.withColumn("chunk", F.pmod(F.xxhash64("form"), chunks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-    dealt = cut.select("form", "component", "order", "chunk", (F.col("chunk") == F.col("other")).alias("within"),
+    dealt = cut.select("form", "component", F.col("region").bitwiseAND(255).alias("order"), "chunk", (F.col("chunk") == F.col("other")).alias("within"),
                        F.xxhash64("region", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell"))
     return dealt.join(signed, "form").repartition("cell").sortWithinPartitions("cell")
 
@@ -266,7 +265,7 @@ def region_links(grouped: DataFrame, documents: DataFrame, classes: DataFrame, b
     """
     depth, orders = DEPTHS[level]
     compare = _undecided_pairs(order_places(depth, orders))
-    keys = grouped.select("form", "n", "component", F.posexplode(_prefixes(depth, orders)).alias("order", "region"))
+    keys = grouped.select("form", "n", "component", F.explode(_prefixes(depth, orders)).alias("region"))
     regions = (keys.groupBy("region").agg(F.count(F.lit(1)).alias("size"), (8 * F.sum("n")).alias("bytes"),
                                           F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low < high").select("region", "size", "bytes"))
