@@ -47,6 +47,7 @@ REGION_BYTES = 64 << 20  # size of the sets of one region that are compared in o
 SENT_IDS = 2_000_000  # ids, 16 MB, up to which documents are looked up where they lie instead of being shuffled
 HASHES_AT_ONCE = 2048
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _random = np.random.default_rng(42)
 _WORD_FACTORS = _random.integers(0, 2 ** 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HASH_FACTORS = _random.integers(0, 2 ** 63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -288,6 +289,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     reported with the group of their own text. Rows without an id are linked like others but name no group, so a
     group that only they form has a null `component_id`.
     """
+    conf = documents.sparkSession.conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, "4m")  # larger batches of texts only cost memory
     read = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = read.select("id", _signed("text").alias("s")).select("id", "s.*").checkpoint()
     classes = (signed.where("n > 0").groupBy("form")
