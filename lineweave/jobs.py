@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from lineweave import DEFAULT_PREFIX
 from lineweave.operators import column_lineage as CL
 from lineweave.operators import entities as E
+from lineweave.operators import exact_bodies as XB
 from lineweave.operators import export as X
 from lineweave.operators import graph as G
 from lineweave.operators import history as H
+from lineweave.operators import plan_changes as PC
 from lineweave.operators import publish as PUB
 from lineweave.operators import rebuild as R
 from lineweave.operators import similarity as SIM
@@ -26,6 +28,7 @@ from lineweave.operators import stats as ST
 from lineweave.operators import subplans as SUB
 from lineweave.operators import table_lineage as TL
 from lineweave.operators import tables as T
+from lineweave.operators import unused_columns as UC
 from lineweave.plans import capture as P
 from lineweave.plans import export as PX
 from lineweave.plans import live as LIVE
@@ -244,6 +247,11 @@ def render_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.render_payloads(_tables(spark, tables_dir), PREFIX)
 
 
+def render_payloads_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request body as one exact text, so that bodies can be compared as strings."""
+    return XB.exact_payloads(_tables(spark, tables_dir), PREFIX)
+
+
 def export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog request of every flow, numbered in dependency order."""
     return X.export_requests(_tables(spark, tables_dir), PREFIX)
@@ -624,3 +632,14 @@ def table_reachability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outdated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tables that are out of date because something they are built from was written later."""
     return R.outdated_tables(_table_writes(spark, tables_dir))
+
+
+def unused_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of written tables that no query uses, so that they can be dropped."""
+    captures = _log_captures(spark, tables_dir)
+    return UC.unused_columns(captures, TL.table_writes(captures))
+
+
+def plan_changes_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was inserted, removed or replaced in the plan that fills a table since the table's previous write."""
+    return PC.plan_changes(_table_writes(spark, tables_dir))

@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from lineweave.plans.capture import analyzed_lines, is_blank
 
 WRITE_COMMAND = "InsertIntoHadoopFsRelationCommand"
+WRITE_ORDER = ("captured_at", "app_id", "execution_id")
+
+
+def named_sources(lines: Column) -> Column:
+    """The tables that a plan reads, subqueries included."""
+    return F.array_distinct(F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(r"\bRelation ([^\[\n]+)\["), 1))
 
 
 def table_writes(captures: DataFrame) -> DataFrame:
-    """Successful writes: app_id, execution_id, captured_at, target_table, `command` (the first line) and `sources`."""
+    """Successful writes: app_id, execution_id, captured_at, target_table, `command` (the first line), `sources` and the plan's `lines`."""
     plans = (captures.where((F.col("status") == "succeeded") & ~is_blank(F.col("plan_text")))
              .select("app_id", "execution_id", "captured_at", analyzed_lines(F.col("plan_text")).alias("lines"))
              .withColumn("command", F.get("lines", F.lit(0))).where(F.col("command").startswith(WRITE_COMMAND)))
     name = F.regexp_extract("command", r"`[^`]+`(?:\.`[^`]+`)*", 0)
-    sources = F.regexp_extract_all(F.array_join("lines", "\n"), F.lit(r"\bRelation ([^\[\n]+)\["), 1)
     return plans.select("app_id", "execution_id", "captured_at", F.replace(name, F.lit("`"), F.lit("")).alias("target_table"),
-                        "command", F.array_distinct(sources).alias("sources")).where("target_table != ''")
+                        "command", named_sources(F.col("lines")).alias("sources"), "lines").where("target_table != ''")
 
 
 def table_lineage(writes: DataFrame) -> DataFrame:
@@ -50,26 +55,35 @@ def table_impact(lineage: DataFrame) -> DataFrame:
     return found
 
 
-def table_schema_changes(writes: DataFrame) -> DataFrame:
-    """Columns that a table gained or lost from one write to the next.
+def written_columns(writes: DataFrame) -> DataFrame:
+    """The writes with `columns`, the names they fill; writes with cut column lists are left out."""
+    listed = F.regexp_extract("command", r"^.*, \[(.*)\]$", 1)
+    return (writes.where(~F.regexp_like(listed, F.lit(r"\.\.\. \d+ more fields")))
+            .withColumn("columns", F.array_remove(F.split(listed, ", ", -1), "")))
+
+
+def with_previous_write(writes: DataFrame, column: str) -> DataFrame:
+    """Every write but a table's first, with `before`: app_id, execution_id and `column` of the table's write before it.
 
     Writes are compared within a day first; only each day's last one is carried over to the table's next day,
-    so a table that is written all the time is shared among tasks. Writes with cut column lists are skipped.
+    so a table that is written all the time is shared among tasks.
     """
-    listed = F.regexp_extract("command", r"^.*, \[(.*)\]$", 1)
-    order = ("captured_at", "app_id", "execution_id")
-    known = (writes.where(~F.regexp_like(listed, F.lit(r"\.\.\. \d+ more fields")))
-             .select("target_table", *order, F.to_date("captured_at").alias("day"),
-                     F.array_remove(F.split(listed, ", ", -1), "").alias("columns")))
-    days = known.groupBy("target_table", "day").agg(F.max_by("columns", F.struct(*order)).alias("last"))
+    row = F.struct("app_id", "execution_id", column)
+    known = writes.select("target_table", *WRITE_ORDER, column, F.coalesce(F.to_date("captured_at"), F.to_date(F.lit("1970-01-01"))).alias("day"))
+    days = known.groupBy("target_table", "day").agg(F.max_by(row, F.struct(*WRITE_ORDER)).alias("last"))
     carried = days.select("target_table", "day", F.lag("last").over(Window.partitionBy("target_table").orderBy("day")).alias("carried"))
-    within = F.lag("columns").over(Window.partitionBy("target_table", "day").orderBy(*order))
-    compared = (known.withColumn("within", within).join(carried, ["target_table", "day"])
-                .withColumn("before", F.coalesce("within", "carried")).where("before is not null"))
+    within = F.lag(row).over(Window.partitionBy("target_table", "day").orderBy(*WRITE_ORDER))
+    return (known.withColumn("within", within).join(carried, ["target_table", "day"])
+            .withColumn("before", F.coalesce("within", "carried")).where("before is not null").drop("day", "within", "carried"))
+
+
+def table_schema_changes(writes: DataFrame) -> DataFrame:
+    """Columns that a table gained or lost from one write to the next. Writes with cut column lists are skipped."""
+    compared = with_previous_write(written_columns(writes), "columns")
 
     def only_in(one: str, other: str, change: str) -> Column:
         return F.transform(F.array_except(one, other), lambda c: F.struct(c.alias("column_name"), F.lit(change).alias("change")))
 
-    changes = F.concat(only_in("columns", "before", "added"), only_in("before", "columns", "removed"))
+    changes = F.concat(only_in("columns", "before.columns", "added"), only_in("before.columns", "columns", "removed"))
     return (compared.select("target_table", "app_id", "execution_id", F.explode(changes).alias("c"), "captured_at")
             .select("target_table", "app_id", "execution_id", "c.*", F.col("captured_at").alias("changed_at")))
