@@ -1,15 +1,14 @@
 """Document fingerprints that see both which phrases a text holds and in what order.
 
-A phrase is three neighbouring words. Its occurrences are numbered, so a phrase that repeats counts each
-time: occurrences are ordered by the hash of their phrase and then by their number. Every phrase falls into
-one of 64 slots by its hash. A slot keeps its two smallest occurrences, puts them in the order in which the
+A phrase is three neighbouring words. Its occurrences are numbered, and phrase and number are hashed together,
+so each repetition counts as a phrase of its own. Every occurrence falls into one of 64 slots by its hash. A slot keeps its two smallest occurrences, puts them in the order in which the
 text has them, and hashes that pair. Two fingerprints agree in a slot when their texts share its phrases in
 the same order, which fails more often with every edit and every move; the share of such slots therefore
 ranks texts by how much editing lies between them.
 
 Only built-in functions are used, and no text leaves its row. An occurrence is one long: the slot in the
-upper 6 bits, 32 more bits of the phrase's hash, and its place in the text in the lower 26. Places ascend
-like occurrence numbers, so sorting these longs gives the order described, slot by slot.
+upper 6 bits, 32 more bits of its hash, and its place in the text in the lower 26. Sorting these longs gives
+the smallest occurrences slot by slot.
 """
 
 from __future__ import annotations
@@ -33,16 +32,35 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _at(hashed: Column, place: Column) -> Column:
+    """A hash whose lower bits give way to a place."""
+    return hashed.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(place.cast("long"))
+
+
 def _phrases(words: Column) -> Column:
-    """All occurrences of phrases in a word array, as sorted longs."""
+    """All phrases in a word array with their places, as longs in which equal phrases are neighbours, in text order."""
     def phrase(i: Column) -> Column:
-        hashed = F.xxhash64(*[F.get(words, i + k) for k in range(PHRASE_WORDS)])
-        return hashed.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(F.least(i, F.lit(_PLACE)).cast("long"))
+        return _at(F.xxhash64(*[F.get(words, i + k) for k in range(PHRASE_WORDS)]), F.least(i, F.lit(_PLACE)))
 
     last = F.greatest(F.size(words) - PHRASE_WORDS, F.lit(0))
     return F.sort_array(F.transform(F.sequence(F.lit(0), last), phrase))
 
 
+def _occurrences(phrases: Column) -> Column:
+    """The phrases hashed again, each with the number of equal ones before it, and sorted."""
+    content = lambda x: F.shiftright(x, PLACE_BITS)
+    starts = F.filter(F.transform(phrases, lambda x, i: F.when((i == 0) | (content(x) != content(F.get(phrases, i - 1))), i)), lambda i: i.isNotNull())
+
+    def numbered(starts: Column) -> Column:
+        def repeats(start: Column, run: Column) -> Column:
+            equal = F.slice(phrases, start + 1, F.coalesce(F.get(starts, run + 1), F.size(phrases)) - start)
+            return F.transform(equal, lambda x, number: _at(F.xxhash64(content(x), number), x.bitwiseAND(F.lit(_PLACE))))
+
+        return F.sort_array(F.flatten(F.transform(starts, repeats)))
+
+    return _let(starts, numbered)
+
+
 def _same_slot(a: Column, b: Column) -> Column:
     return F.shiftright(a, SLOT_SHIFT) == F.shiftright(b, SLOT_SHIFT)
 
@@ -77,7 +95,7 @@ def fingerprint(text: str | Column) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     words = F.split(F.trim(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     ")), " +")
-    return F.array_join(_let(_let(words, _phrases), _entries), " ")
+    return F.array_join(_let(_let(_let(words, _phrases), _occurrences), _entries), " ")
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import xxhash
 from pyspark.sql import functions as F
@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from lineweave.llm import order_minhash as O
 
 
+def int_hash(value, seed):
+    """XXH64 of four bytes."""
+    return xxhash.xxh64_intdigest(value.to_bytes(4, "little"), seed)
+
+
 def spark_hash(values, seed=42):
-    """Spark's chained 64-bit hash of strings and longs; a null leaves the hash as it is."""
+    """Spark's chained 64-bit hash of strings, longs and, as (value,), integers; a null leaves the hash as it is."""
     for v in values:
-        if v is not None:
+        if isinstance(v, tuple):
+            seed = int_hash(v[0], seed)
+        elif v is not None:
             data = v.encode() if isinstance(v, str) else (v % 2 ** 64).to_bytes(8, "little")
             seed = xxhash.xxh64_intdigest(data, seed)
     return seed
@@ -23,9 +30,11 @@ def spark_hash(values, seed=42):
 
 def plain_fingerprint(text):
     words = re.sub(" +", " ", re.sub("[\t\n\x0b\x0c\r]", " ", text or "").strip(" ")).split(" ")
-    slots = defaultdict(list)
+    slots, seen = defaultdict(list), Counter()
     for i in range(max(1, len(words) - 2)):
-        h = spark_hash([words[j] if j < len(words) else None for j in range(i, i + 3)]) >> 26
+        phrase = spark_hash([words[j] if j < len(words) else None for j in range(i, i + 3)]) >> 26
+        h = spark_hash([phrase - (phrase >> 37 << 38), (seen[phrase],)]) >> 26
+        seen[phrase] += 1
         slots[h >> 32].append((h, i))
     out = {}
     for slot, found in slots.items():
@@ -55,3 +64,13 @@ def test_likeness_falls_with_edits_and_moves(spark):
     same, one, many, move, none = prints.select(*[O.likeness("a", F.col(c)) for c in table.columns]).first()
     assert same == 1 and one > .9 and one > many > .5 and none == 0
     assert move < .75  # the same phrases, but half of the pairs now stand the other way round
+
+
+def test_a_repeated_phrase_does_not_hide_order(spark):
+    # One phrase fills most of each text, so only its occurrence numbers leave room for the others.
+    dice = random.Random(3)
+    words = [f"w{dice.randrange(5000)}" for _ in range(300)]
+    row = [" ".join(["again"] * 3000 + w) for w in (words, words[150:] + words[:150])] + [" ".join(["again"] * 1500)]
+    table = spark.createDataFrame([row], ["a", "b", "c"]).select(*[O.fingerprint(c).alias(c) for c in "abc"])
+    moved, shorter = table.select(O.likeness("a", "b"), O.likeness("a", "c")).first()
+    assert .5 < moved < 1 and shorter < .6
