@@ -1,10 +1,12 @@
 """Toxicity scores from a small weighted grammar over clauses.
 
-An insulting word alone says little: it may be denied, or quoted from somebody else. So each clause is read
-as a sequence of word classes (insult, threat, target, negation, report) by a chain of finite-state
-transducers. One marks insults and threats that a negation precedes, one those that follow a verb of
-reporting, one those that are aimed at somebody. They are composed into a single machine whose output names
-every match, such as "insult aimed" or "threat negated".
+An insulting word alone says little: it may stand in a list, be denied, or be quoted from somebody else. So
+each clause is read as a sequence of word classes by a chain of finite-state transducers. The first finds
+insults: an abusive word together with what makes it a statement or an address, as in "the idiot", "is
+pathetic" or "you clown". The second finds threats: a violent verb with an intention before it or a person
+after it, as in "will hurt" or "kill him". The others mark which of these are aimed at somebody, which a
+negation precedes and which follow a verb of reporting. They are composed into a single machine whose output
+names every match, such as "insult aimed" or "threat negated". Words that are part of no match add nothing.
 
 A text's evidence is how much of each kind of match it holds, weighted by how telling the words are. The
 weights of the words and of the kinds are both learned from labelled documents: which words set toxic
@@ -33,6 +35,9 @@ from lineweave.session import read_table
 WORDS = {
     "insult": "idiot moron stupid scum loser dumb imbecile idiota estúpido imbécile dummkopf trottel",
     "threat": "kill hurt shoot stab strangle töten erschießen tuer frapper matar golpear",
+    "frame": "a an the this that such what is are was were ein eine der die das ist sind war un une le la les ce est sont "
+             "était el los las una es son era este esta",
+    "intent": "will shall would should must going gonna want ll werde werden will muss vais va veux voy vamos quiero",
     "target": "you your he him she her they them du dich dir ihr euch tu te toi vous tú ti usted ustedes",
     "negation": "not no never nobody isn don nicht kein keine nie ne pas jamais nunca ningún",
     "report": "said says wrote called claims quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
@@ -92,9 +97,31 @@ def _is_match(symbol: str) -> bool:
 
 
 def clause_grammar() -> Transducer:
-    """Negation, then reported speech, then targets."""
+    """Insults, then threats, targets, negation and reported speech.
+
+    The first two machines hold a word back until its clause has completed the match, and name the match there.
+    """
     symbols = {*WORDS, "other"}
 
+    def insult(state: str, symbol: str):
+        if symbol == "insult":
+            return ("framed", "insult") if state == "framed" else ("waiting", "other")
+        if symbol in ("frame", "target"):
+            return "framed", symbol if state != "waiting" else "insult aimed" if symbol == "target" else "insult"
+        return state, symbol
+
+    def threat(state: str, symbol: str):
+        if symbol == "threat":
+            return ("", "threat") if state == "intended" else ("waiting", "other")
+        if symbol == "target" and state == "waiting":
+            return "", "threat aimed"
+        return "intended" if symbol == "intent" else state, symbol
+
+    def target(aimed: bool, symbol: str):
+        if symbol == "target" or symbol.endswith(" aimed"):
+            return True, symbol
+        return aimed, f"{symbol} aimed" if aimed and _is_match(symbol) else symbol
+
     def negation(left: int, symbol: str):
         if symbol == "negation":
             return NEGATION_REACH, symbol
@@ -103,13 +130,11 @@ def clause_grammar() -> Transducer:
     def report(reported: bool, symbol: str):
         return reported or symbol == "report", f"{symbol} reported" if reported and _is_match(symbol) else symbol
 
-    def target(aimed: bool, symbol: str):
-        return aimed or symbol == "target", f"{symbol} aimed" if aimed and _is_match(symbol) else symbol
-
-    machine = transducer(symbols, range(NEGATION_REACH + 1), 0, negation)
-    for rule in (report, target):
+    machine = transducer(symbols, ("", "framed", "waiting"), "", insult)
+    for rule, states in ((threat, ("", "intended", "waiting")), (target, (False, True)),
+                         (negation, range(NEGATION_REACH + 1)), (report, (False, True))):
         written = {out for _, out in machine.step.values()}
-        machine = compose(machine, transducer(written, (False, True), False, rule))
+        machine = compose(machine, transducer(written, states, states[0], rule))
     return machine
 
 
@@ -131,7 +156,10 @@ class Evidence:
         return next((w for n in self.lengths if len(word) > n and (w := self.weights.get(word[:n] + "*"))), 0.0)
 
     def __call__(self, text: str) -> list[float]:
-        """For each kind of match the logarithm of one plus the weights of its words."""
+        """For each kind of match the logarithm of one plus the weights of its words.
+
+        A match has the weight of all telling words since the match before it in the clause.
+        """
         text, totals = text.lower(), dict.fromkeys(KINDS, 0.0)
         telling = {word: w for word in set(WORD.findall(text)) if (w := self.weight(word))}
         if telling:
@@ -139,9 +167,12 @@ class Evidence:
                 words = WORD.findall(clause)
                 if telling.keys() & words:
                     symbols = [self.classes.get(w, "other") if w in self.classes or w not in telling else "insult" for w in words]
+                    weight = 0.0
                     for word, kind in zip(words, GRAMMAR.run(symbols)):
+                        weight += telling.get(word, 0.0)
                         if kind in totals:
-                            totals[kind] += telling[word]
+                            totals[kind] += weight
+                            weight = 0.0
         return [log1p(total) for total in totals.values()]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from lineweave.llm import toxicity as T
 
 
@@ -12,11 +14,48 @@ def matches(words):
 
 def test_grammar_tells_how_an_insult_is_used():
     assert matches("what an idiot") == ["insult"]
+    assert matches("idiot that he brought") == ["insult"]
     assert matches("you are an idiot") == ["insult aimed"]
+    assert matches("idiot you") == ["insult aimed"]
     assert matches("not an idiot") == ["insult negated"]
     assert matches("never mind all that now idiot") == ["insult"]
-    assert matches("someone wrote kill") == ["threat reported"]
-    assert matches("he said you are not an idiot") == ["insult negated reported aimed"]
+    assert matches("someone wrote she will kill") == ["threat aimed reported"]
+    assert matches("he said you are not an idiot") == ["insult aimed negated reported"]
+
+
+def test_words_without_a_matched_clause_add_nothing():
+    assert matches("idiot moron scum") == matches("you kill time") == matches("shoot") == []
+    read = T.Evidence({"blorp": 2.0})
+    assert not any(read("Idiot. Moron! blorp; kill\nkill time"))
+    assert sum(read("the blorp")) > 0 and sum(read("we will hurt")) > 0 and sum(read("hurt him")) > 0
+
+
+def plain_matches(symbols):
+    """Reads a clause with plain rules: first where insults and threats are complete, then what is true of each."""
+    complete, at = {}, lambda kinds, end: [i for i in range(end) if symbols[i] in kinds]
+    for i, symbol in enumerate(symbols):
+        before = at(("frame", "target"), i)
+        if symbol == "insult" and before or symbol in ("frame", "target") and not before and at(("insult",), i):
+            complete[i] = "insult"
+    state = ""
+    for i, symbol in enumerate(symbols):
+        if symbol == "threat" and state == "intended":
+            complete[i], state = "threat", ""
+        elif symbol == "threat":
+            state = "waiting"
+        elif symbol == "target" and state == "waiting" and i not in complete:
+            complete[i], state = "threat", ""
+        elif symbol == "intent":
+            state = "intended"
+    return [" ".join([kind, *["aimed"] * bool(at(("target",), i + 1)), *["negated"] * bool("negation" in symbols[max(0, i - T.NEGATION_REACH):i]),
+                      *["reported"] * bool(at(("report",), i))]) for i, kind in sorted(complete.items())]
+
+
+def test_grammar_equals_plain_rules():
+    dice = random.Random(3)
+    for _ in range(5000):
+        symbols = dice.choices([*T.WORDS, "other"], k=dice.randrange(12))
+        assert [m for m in T.GRAMMAR.run(symbols) if m in T.KINDS] == plain_matches(symbols), symbols
 
 
 def test_composition_equals_running_one_after_the_other():
