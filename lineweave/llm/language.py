@@ -26,6 +26,7 @@ from lineweave.session import read_table
 BINS = 1 << 15
 ENOUGH = 60  # three-byte sequences beyond which more text adds no certainty; neighbours are not independent
 SMOOTHING = 0.5
+HELD = 64  # languages whose counts a task adds up before it passes them on
 BORROWED = 5.0  # pages' worth of votes that a host takes from its domain, and a domain from everywhere
 NOT_TEXT = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
 
@@ -40,16 +41,24 @@ def _sequences(text: str) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per language and bin, added up within the task."""
+    """Counts per language and bin, added up within the task for a bounded number of languages at a time."""
     totals: dict[str, np.ndarray] = {}
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        for lang, counts in totals.items():
+            held = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(held), pa.string()), pa.array(held), pa.array(counts[held])],
+                                             ["lang", "bin", "n"])
+        totals.clear()
+
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            counts = totals.setdefault(lang, np.zeros(BINS, np.int64))
-            np.add.at(counts, _sequences(text.as_py()), 1)
-    for lang, counts in totals.items():
-        held = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(held), pa.string()), pa.array(held), pa.array(counts[held])],
-                                         ["lang", "bin", "n"])
+            if lang not in totals:
+                if len(totals) == HELD:
+                    yield from passed_on()
+                totals[lang] = np.zeros(BINS, np.int64)
+            np.add.at(totals[lang], _sequences(text.as_py()), 1)
+    yield from passed_on()
 
 
 def text_model(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> tuple[list[str], np.ndarray]:
@@ -75,7 +84,9 @@ def text_evidence(html: str, model: tuple[list[str], np.ndarray]) -> Column:
         out = []
         for page in pages:
             found = _sequences(NOT_TEXT.sub(" ", page.as_py() or ""))
-            mean = table[found].mean(axis=0) if len(found) else np.zeros(len(languages))
+            counts = np.bincount(found, minlength=BINS)
+            held = np.flatnonzero(counts)
+            mean = counts[held] @ table[held] / max(1, len(found))
             out.append((mean - mean.max(initial=-np.inf)) * min(len(found), ENOUGH))
         return pa.array(out, pa.list_(pa.float64()))
 
@@ -94,9 +105,12 @@ def declared_language(html: str) -> Column:
 
 
 def _votes(pages: DataFrame, key: str, n: int) -> DataFrame:
-    """For each value of `key` how many pages' texts suggest each language."""
-    counts = F.array(*[F.count(F.when(F.col("guess") == i, 1)) for i in range(n)])
-    return pages.groupBy(key).agg(counts.alias(f"{key}_votes"))
+    """For each value of `key` how many pages' texts suggest each language, and any language at all."""
+    counts = pages.groupBy(key, "guess").agg(F.count("guess").alias("n"))
+    known = F.collect_list(F.when(F.col("guess").isNotNull(), F.struct("guess", "n")))
+    found = counts.groupBy(key).agg(F.map_from_entries(known).alias("found"), F.sum("n").alias(f"{key}_total"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0)))
+    return found.select(key, every.alias(f"{key}_votes"), f"{key}_total")
 
 
 def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], id_column: str = "page_id") -> DataFrame:
@@ -115,25 +129,25 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], id_column: s
     best = F.array_position("text", F.array_max("text")).cast("int") - 1
     read = read.withColumn("guess", F.when(F.array_min("text") < F.array_max("text"), best)).checkpoint()
 
-    total = [r or 0 for r in read.agg(*[F.count(F.when(F.col("guess") == i, 1)) for i in range(n)]).first()]
+    total = dict(read.where("guess is not null").groupBy("guess").count().collect())  # one row per language
+    everywhere = F.array(*[F.lit((total.get(i, 0) + 1) / (sum(total.values()) + n)) for i in range(n)])
     joined = read
     for key in ("declared", "suffix", "domain", "host"):
         joined = joined.join(_votes(read, key, n), key)
+    own = F.col("guess").isNotNull().cast("int")
 
-    def votes(key: str, i: int) -> Column:
-        return F.get(f"{key}_votes", F.lit(i)) - F.coalesce((F.col("guess") == i).cast("int"), F.lit(0))
+    def share(key: str, i: Column, above: Column) -> Column:
+        votes = F.get(f"{key}_votes", i) - F.coalesce((F.col("guess") == i).cast("int"), F.lit(0))
+        return (votes + BORROWED * above) / (F.col(f"{key}_total") - own + BORROWED)
 
-    def share(key: str, i: int, above: Column | float) -> Column:
-        return (votes(key, i) + BORROWED * above) / (sum(votes(key, j) for j in range(n)) + BORROWED)
-
-    scores = []
-    for i in range(n):
-        overall = (total[i] + 1) / (sum(total) + n)
-        score = F.get("text", F.lit(i)) + F.log(share("host", i, share("domain", i, overall)))
+    def score(text: Column, i: Column) -> Column:
+        overall = F.get(everywhere, i)
+        found = text + F.log(share("host", i, share("domain", i, overall)))
         for key in ("declared", "suffix"):  # how much more often the sign goes with this language than chance has it
-            score += F.when(F.col(key) == "", 0.0).otherwise(F.log(share(key, i, overall) / overall))
-        scores.append(score)
-    judged = joined.withColumn("scores", F.array(*scores)).withColumn("top", F.array_max("scores"))
+            found += F.when(F.col(key) == "", 0.0).otherwise(F.log(share(key, i, overall) / overall))
+        return found
+
+    judged = joined.withColumn("scores", F.transform("text", score)).withColumn("top", F.array_max("scores"))
     odds = F.aggregate("scores", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("top")))
     names = F.array(*map(F.lit, languages))
     return judged.select(id_column, F.get(names, F.array_position("scores", F.col("top")).cast("int") - 1).alias("lang"),

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +50,49 @@ def test_empty_tables(spark, split):
     nothing = L.text_model(spark.createDataFrame([], "text string, lang string"))
     one = spark.createDataFrame([(1, "http://a.b", "x")], pages.schema)
     assert [tuple(r) for r in L.identify(one, nothing).collect()] == [(1, None, None, None)]
+
+
+def plain_probability(pages, model):
+    """Language and probability of every page, from the definition: counts without the page's own vote, then Bayes' rule."""
+    languages, table = model
+    n, read = len(languages), []
+    for _, host, declared, text in pages:
+        found = L._sequences(text)
+        logs = table[found].mean(axis=0) if len(found) else np.zeros(n)
+        logs = (logs - logs.max()) * min(len(found), L.ENOUGH)
+        keys = {"host": host, "domain": ".".join(host.split(".")[-2:]), "suffix": host.split(".")[-1], "declared": declared}
+        read.append((logs, int(logs.argmax()) if len(found) else None, keys))
+    votes = Counter((key, value, guess) for _, guess, keys in read for key, value in keys.items() if guess is not None)
+    overall = Counter(guess for _, guess, _ in read if guess is not None)
+    judged = []
+    for logs, guess, keys in read:
+        def share(key, i, above):
+            own = [votes[key, keys[key], j] - (j == guess) for j in range(n)]
+            return (own[i] + L.BORROWED * above) / (sum(own) + L.BORROWED)
+
+        scores = []
+        for i in range(n):
+            all_pages = (overall[i] + 1) / (sum(overall.values()) + n)
+            scores.append(logs[i] + math.log(share("host", i, share("domain", i, all_pages)))
+                          + sum(math.log(share(key, i, all_pages) / all_pages) for key in ("declared", "suffix") if keys[key]))
+        best = int(np.argmax(scores))
+        judged.append((languages[best], 1 / sum(math.exp(s - scores[best]) for s in scores)))
+    return judged
+
+
+def test_a_hundred_languages_equal_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(L, "HELD", 7)
+    dice = random.Random(5)
+    words = {f"l{i:02}": ["".join(dice.choices("abcdefghijklmnop", k=5)) for _ in range(12)] for i in range(100)}
+    documents = [(lang, " ".join(dice.choices(known, k=60))) for lang, known in words.items() for _ in range(2)]
+    model = L.text_model(spark.createDataFrame(documents, "lang string, text string"))
+    assert model[0] == sorted(words)
+    pages = []
+    for i in range(80):
+        lang = f"l{dice.randrange(9) * 11:02}"
+        pages.append((i, f"{dice.choice('ab')}.{dice.choice('xy')}.{dice.choice(['de', 'fr'])}", dice.choice(["", "de", "fr"]),
+                      " ".join(dice.choices(words[lang], k=dice.choice([0, 1, 2, 30])))))
+    html = [(i, f"http://{host}/", f"<html lang='{declared}'>{text}" if declared else text) for i, host, declared, text in pages]
+    found = {r.page_id: r for r in L.identify(spark.createDataFrame(html, "page_id long, url string, html string"), model).collect()}
+    for i, (lang, probability) in enumerate(plain_probability(pages, model)):
+        assert found[i].lang == lang and found[i].probability == pytest.approx(probability)
