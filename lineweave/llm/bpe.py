@@ -3,8 +3,8 @@
 A merge can only join symbols that some vocabulary token holds side by side. Wherever two neighbouring
 bytes never occur together inside a token, no token can span them, so the text may be cut there and each
 piece encoded alone; the concatenated results equal the encoding of the whole. Blanks are the most common
-such cuts. Pieces repeat a great deal within a collection, so their encodings are remembered, up to a
-bounded number.
+such cuts. Short pieces repeat a great deal within a collection, so their encodings are remembered, up to a
+bounded number. Long ones, such as paragraphs of languages written without blanks, are not.
 
 The vocabulary file is one of the `tokenizers` library: a BPE model with an end-of-word suffix whose
 normaliser and splitter drop white space. The library itself normalises and splits the pieces, so odd
@@ -32,6 +32,7 @@ from lineweave.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 REMEMBERED = 200_000  # pieces in each of the two halves of a Python process's memory
+LONGEST_REMEMBERED = 40  # characters of a piece; together with the number of pieces this bounds the memory in bytes
 
 
 class PieceEncoder(dict):
@@ -78,7 +79,9 @@ class PieceEncoder(dict):
                 elif part:
                     for word, _ in self.split(self.normalize(part)):
                         ids += self.word(word)
-        self[piece] = packed = pack(f"<{len(ids)}I", *ids)
+        packed = pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = packed
         return packed
 
     def word(self, word: str) -> list[int]:

@@ -47,5 +47,11 @@ def test_forgetting_pieces_changes_nothing(monkeypatch):
     assert len(own) <= 3
 
 
+def test_long_pieces_are_not_remembered():
+    own = bpe.encoder(bpe.vocabulary_path())
+    own.encode("ab" * 500 + " short")
+    assert "short" in own and max(map(len, own)) <= bpe.LONGEST_REMEMBERED
+
+
 def test_empty_table(spark):
     assert bpe.tokenized(spark.createDataFrame([], "doc_id long, text string"), bpe.vocabulary_path()).collect() == []
