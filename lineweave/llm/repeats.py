@@ -233,7 +233,7 @@ def _cut_out(data: pa.Array, spans: pa.Array) -> pa.Array:
 def repeated_spans(documents: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """For keyed documents (`doc`, `data`): `doc` and `spans`, the maximal byte runs that repeats cover."""
     anchors = documents.select("data").mapInArrow(_anchors(length), "anchor long")
-    common = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    common = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
     found = (documents.mapInArrow(_stretch_rows(length), f"doc {documents.schema['doc'].dataType.simpleString()}, "
                                   "anchor long, content long, first long, last long")
              .join(common, "anchor").checkpoint())
@@ -293,8 +293,11 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and a digest of what is left."""
+    """How much of every document repeats elsewhere, and what is left, as text and as a digest of its bytes.
+
+    In `kept_text` a character that a removed passage cut apart is replaced by U+FFFD.
+    """
     cleaned = without_repeats(read_table(spark, tables_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-                          F.sha2("kept", 256).alias("kept_sha256"))
+                          F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
