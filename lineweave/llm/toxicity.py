@@ -44,6 +44,7 @@ WORDS = {
 }
 KNOWN_WEIGHT = 3.0  # of an insult or threat that no label speaks about
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_LABELS = 20_000  # labelled documents used for training at most
 LEAST_TEXTS = 3  # toxic documents that hold a telling word
 LEAST_CONTEXTS = 5  # different words before it there
@@ -278,6 +279,8 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, held_out, score and predicted for every document; labels of held-out documents are not learned from."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")  # larger batches of texts only cost memory
     documents = read_table(spark, tables_dir, "documents")
     model = train(documents, read_table(spark, tables_dir, "labels").where(~held_out()))
     return (documents.select("doc_id", held_out().alias("held_out"), model.score("text").alias("score"))
