@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -61,3 +62,12 @@ def test_against_brute_force(spark, crowded, monkeypatch):
 
 def test_empty_table(spark):
     assert R.without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_remaining_text_of_stored_documents(spark, tmp_path):
+    shared = "é" * 250  # 500 bytes, so the removed run starts and ends inside the text
+    texts = {1: f"one {shared} ends", 2: f"two {shared} stops", 3: None, 4: "é alone"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in R.repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r.kept_text for i, r in found.items()} == {1: "oneends", 2: "twostops", 3: "", 4: "é alone"}
+    assert all(r.kept_sha256 == sha256(r.kept_text.encode()).hexdigest() for r in found.values())
