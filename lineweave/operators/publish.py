@@ -3,7 +3,7 @@
 A transport is a picklable function `(endpoint, body) -> (status, response_text)`; it holds the
 address and credentials itself, so neither is stored in any table. Type definitions are sent
 first, in `seq` order, from a single task, and that step finishes before any flow starts. Flows
-are then sent in parallel, one group per flow, each in `seq` order. A status is recorded, never
+are then sent in parallel, each in one task and in `seq` order. A status is recorded, never
 raised on; an exception from the transport is recorded as the request's error and stops that
 flow only. Retried tasks resend, so delivery is at least once: call `publish` once and keep the
 returned responses.
@@ -18,6 +18,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,21 +69,29 @@ class HttpTransport:
             return error.code, error.read().decode("utf-8", "replace")
 
 
-def _send_all(rows: pd.DataFrame, transport: Transport) -> pd.DataFrame:
-    """Responses in order; after a failure of the transport the flow's other requests are recorded as not sent."""
-    rows = rows.sort_values("seq")
-    out, failed = [], None
-    for row in rows.itertuples(index=False):
-        if failed:
-            out.append((row.flow_id, row.domain, row.seq, row.endpoint, None, None, f"not sent: request {failed} failed"))
-            continue
-        try:
-            status, text = transport(row.endpoint, row.body)
-            out.append((row.flow_id, row.domain, row.seq, row.endpoint, int(status), text, None))
-        except Exception as exc:  # the transport's failure is the recorded result
-            out.append((row.flow_id, row.domain, row.seq, row.endpoint, None, None, f"{type(exc).__name__}: {exc}"))
-            failed = row.seq
-    return pd.DataFrame(out, columns=RESPONSE_COLUMNS).astype({"seq": "int32", "status": "Int32"})
+def _send_flows(transport: Transport):
+    """Sends rows that arrive flow by flow and in order; after a failure of the transport the flow's other requests are recorded as not sent."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flow, failed = None, None
+        for batch in batches:
+            answers = []
+            for flow_id, seq, endpoint, body in zip(*(batch[c].to_pylist() for c in ("flow_id", "seq", "endpoint", "body"))):
+                if flow_id != flow:
+                    flow, failed = flow_id, None
+                if failed is not None:
+                    answers.append((None, None, f"not sent: request {failed} failed"))
+                    continue
+                try:
+                    status, text = transport(endpoint, body)
+                    answers.append((int(status), text, None))
+                except Exception as exc:  # the transport's failure is the recorded result
+                    answers.append((None, None, f"{type(exc).__name__}: {exc}"))
+                    failed = seq
+            status, response, error = zip(*answers) if answers else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in ("flow_id", "domain", "seq", "endpoint")), pa.array(status, pa.int32()),
+                 pa.array(response, pa.string()), pa.array(error, pa.string())], names=RESPONSE_COLUMNS)
+    return send
 
 
 def _send_typedefs(transport: Transport):
@@ -109,9 +118,10 @@ def publish_typedefs(typedef_requests: DataFrame, transport: Transport) -> DataF
 
 
 def publish_flows(requests: DataFrame, transport: Transport) -> DataFrame:
-    """Send each flow's requests in seq order; flows run in parallel, one group per flow."""
-    rows = requests.select("flow_id", "domain", "seq", "endpoint", "body")
-    return rows.groupBy("flow_id").applyInPandas(lambda pdf: _send_all(pdf, transport), RESPONSE_SCHEMA)
+    """Send each flow's requests in seq order; tasks run in parallel and send one flow after another."""
+    rows = requests.select("flow_id", "domain", F.col("seq").cast("int").alias("seq"), "endpoint", "body")
+    in_order = rows.repartition("flow_id").sortWithinPartitions("flow_id", "seq")
+    return in_order.mapInArrow(_send_flows(transport), RESPONSE_SCHEMA)
 
 
 def publish(typedef_requests: DataFrame, requests: DataFrame, transport: Transport) -> DataFrame:

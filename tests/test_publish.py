@@ -12,6 +12,7 @@ from lineweave.operators import graph as G
 from lineweave.operators import publish as PUB
 from lineweave.sources import typedefs as D
 from shapes import NODE_SCHEMA, shape_rows
+from test_physical_plans import explained
 
 # Python workers cannot import this test module, so its transports travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,6 +67,20 @@ def test_exception_stops_only_that_flow(requests):
     assert len([r for r in responses if r["flow_id"] == 0]) == 22
 
 
+def test_flows_share_a_stream_and_keep_apart(spark):
+    """Many small flows reach the transport in large batches; the failure of one does not touch its neighbours."""
+    rows = [(f, "s2.example" if f % 3 == 0 else "d", seq, "entity", "s2.example" if (f % 3, seq) == (0, 2) else "body")
+            for f in range(3000) for seq in (3, 1, 2)]
+    requests = spark.createDataFrame(rows, "flow_id long, domain string, seq int, endpoint string, body string")
+    sent = PUB.publish_flows(requests, raises_for_flow_two)
+    assert "FlatMapGroups" not in explained(sent)  # which would set up one call for every flow
+    found = {(r.flow_id, r.seq): (r.status, r.error) for r in sent.collect()}
+    assert len(found) == 9000
+    for (flow, seq), answer in found.items():
+        failing = {2: (None, "ConnectionError: made-up network failure"), 3: (None, "not sent: request 2 failed")}
+        assert answer == (failing.get(seq, (200, None)) if flow % 3 == 0 else (200, None))
+
+
 class _Reply:
     status = 201
 
