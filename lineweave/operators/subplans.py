@@ -2,11 +2,56 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from lineweave.plans.capture import STATUS_OK, with_scan_status
-from lineweave.plans.scan import kept_flags
+
+# Ship this module's functions to Python workers by value, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PREFIX, _ID = re.compile(r"[ :+\-]*"), re.compile(r"#[0-9]+L?")
+_PARTS = pa.struct([("plan", pa.string()), ("parts", pa.list_(pa.struct([("node_id", pa.int32()), ("part", pa.string()), ("n_lines", pa.int32())])))])
+
+_RESULT = StructType().add("plan", StringType()).add("parts", ArrayType(
+    StructType().add("node_id", IntegerType()).add("part", StringType()).add("n_lines", IntegerType())))
+
+
+def _digest(lines: list[str]) -> str:
+    return hashlib.sha256("\n".join(lines).encode("utf-8")).hexdigest()
+
+
+def parts_of(analyzed: list[str]) -> dict:
+    """`plan`, the digest of a plan's lines without attribute ids, and `parts`, each different part where it occurs first."""
+    margins = [_PREFIX.match(line).end() for line in analyzed]
+    lines = [_ID.sub("", line) for line in analyzed]
+    ends, open_lines = [len(lines)] * len(lines), []
+    for at, margin in enumerate(margins):
+        while open_lines and margins[open_lines[-1]] >= margin:
+            ends[open_lines.pop()] = at
+        open_lines.append(at)
+    parts, node_id, last = {}, 0, None
+    for at, margin in enumerate(margins):
+        if last is not None and margin // 3 > last + 1:
+            continue  # within a subquery, which is part of its node
+        last = margin // 3
+        part = _digest([line[margin:] for line in lines[at:ends[at]]])
+        parts.setdefault(part, {"node_id": node_id, "part": part, "n_lines": ends[at] - at})
+        node_id += 1
+    return {"plan": _digest(lines), "parts": list(parts.values())}
+
+
+@arrow_udf(_RESULT)
+def _parts(analyzed: pa.Array) -> pa.Array:
+    return pa.array([parts_of(lines) for lines in analyzed.to_pylist()], _PARTS)
 
 
 def plan_parts(captures: DataFrame) -> DataFrame:
@@ -17,22 +62,9 @@ def plan_parts(captures: DataFrame) -> DataFrame:
     for the whole plan. Digests are made within the plan's row; no text leaves it.
     """
     whole = with_scan_status(captures).where(F.col("status") == STATUS_OK)
-    margin = F.transform("analyzed", lambda line: F.length(F.regexp_extract(line, r"^[ :+\-]*", 0)))
-    lines = (whole.withColumn("margin", margin).withColumn("kept", kept_flags(F.transform("margin", lambda m: (m / 3 + 1).cast("int"))))
-             .withColumn("line", F.transform("analyzed", lambda line: F.regexp_replace(line, r"#\d+L?", ""))))
-
-    def part(at):
-        closing = F.transform("margin", lambda m, i: F.when((i > at) & (m <= F.get("margin", at)), i))
-        end = F.coalesce(F.array_min(closing), F.size("line"))  # array_min passes over nulls
-        below = F.slice("line", at + 1, end - at)
-        cut = F.transform(below, lambda line: F.substr(line, F.get("margin", at) + 1))
-        return F.struct(F.sha2(F.array_join(cut, "\n"), 256).alias("part"), F.size(below).alias("n_lines"))
-
-    nodes = F.filter(F.sequence(F.lit(0), F.size("line") - 1), lambda i: F.get("kept", i))
-    digests = lines.select("app_id", "execution_id", F.sha2(F.array_join("line", "\n"), 256).alias("plan"), F.transform(nodes, part).alias("parts"))
-    numbered = digests.select("app_id", "execution_id", "plan", "parts", F.posexplode("parts").alias("node_id", "p"))
-    first = F.array_position(F.transform("parts", lambda p: p["part"]), F.col("p.part")) == F.col("node_id") + 1
-    return numbered.where(first).select("app_id", "execution_id", "node_id", "plan", "p.*")
+    digests = whole.select("app_id", "execution_id", _parts("analyzed").alias("d"))
+    return (digests.select("app_id", "execution_id", "d.plan", F.explode("d.parts").alias("p"))
+            .select("app_id", "execution_id", "p.node_id", "plan", "p.part", "p.n_lines"))
 
 
 def shared_subplans(captures: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import defaultdict
 
 from lineweave import jobs as J
+from lineweave.operators.subplans import parts_of
 from lineweave.plans import capture as P
 from lineweave.session import read_table
 from lineweave.sources import event_logs as EV
@@ -39,3 +41,12 @@ def test_parts_equal_plain_version(spark, data_root):
         expected = plain_parts(P.with_scan_status(captures).where(f"status = '{P.STATUS_OK}'").collect())
         found = J.shared_subplans(spark, f"{data_root}/{folder}").collect()
         assert expected and len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_long_plan_takes_time_in_proportion():
+    """A plan with thousands of flat branches: comparing each line with every other one would take minutes."""
+    lines = ["Union false, false"] + [f":- Relation t{i % 3000}[a#{i}] parquet" for i in range(30_000)]
+    begun = time.perf_counter()
+    found = parts_of(lines)["parts"]
+    assert [(p["node_id"], p["n_lines"]) for p in found] == [(0, 30_001)] + [(i, 1) for i in range(1, 3001)]
+    assert time.perf_counter() - begun < 5
