@@ -17,7 +17,7 @@ from lineweave.operators import graph as G
 from lineweave.operators.export import write_lineage
 from lineweave.plans import capture as P
 from lineweave.plans.scan import parse_nodes, scan_lines
-from lineweave.session import materialize_by_flow
+from lineweave.session import materialize_by_flow, partitions_for
 
 
 def _lineage_from_checked(checked: DataFrame, prefix: str) -> DataFrame:
@@ -32,13 +32,14 @@ def node_lineage_export(plan_nodes: DataFrame, output_dir: str, prefix: str = DE
     flows whose root kind yields no lineage), nodes (qualified surviving nodes), processes,
     datasets, flows, relationships and requests.
     """
-    checked = materialize_by_flow(G.with_flow_status(G.dedup_plan_nodes(plan_nodes)), f"{output_dir}/_checked")
+    n = partitions_for(plan_nodes)
+    checked = materialize_by_flow(G.with_flow_status(G.dedup_plan_nodes(plan_nodes)), f"{output_dir}/_checked", n)
     (checked.where(F.col("_status") != G.STATUS_OK).withColumnRenamed("_status", "status")
      .drop("_n_nodes", "_flow_domain", "_prev_depth").write.parquet(f"{output_dir}/quarantine"))
     (checked.where((F.col("_status") == G.STATUS_OK) & (F.col("node_id") == 0) & ~G.is_supported())
      .select("flow_id", F.col("_flow_domain").alias("domain"), F.col("op").alias("root_op"))
      .write.parquet(f"{output_dir}/unsupported_roots"))
-    qualified = materialize_by_flow(_lineage_from_checked(checked, prefix), f"{output_dir}/nodes")
+    qualified = materialize_by_flow(_lineage_from_checked(checked, prefix), f"{output_dir}/nodes", n)
     return write_lineage(qualified, output_dir, prefix)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 from lineweave import jobs as J
+from lineweave import session
 from lineweave.operators import export as X
 from lineweave.operators import graph as G
 from lineweave.session import materialize_by_flow
@@ -25,6 +27,14 @@ def test_lineage_chain_shuffles_once(spark, small_dir):
     assert plan.count("Exchange ") == 1 and "hashpartitioning(flow_id" in plan
 
 
+def test_larger_node_tables_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    nodes = spark.read.parquet(os.path.join(small_dir, "plan_nodes.parquet"))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    n = -(-nodes.count() // 50)
+    assert n > 8
+    assert re.search(rf"hashpartitioning\(flow_id#\d+L?, {n}\)", explained(G.lineage_nodes(nodes, "pico")))
+
+
 def test_entity_tables_read_bucketed_nodes_without_shuffle(spark, small_dir, tmp_path):
     nodes = spark.read.parquet(os.path.join(small_dir, "plan_nodes.parquet"))
     qualified = materialize_by_flow(G.lineage_nodes(nodes, "pico"), str(tmp_path / "nodes"))
