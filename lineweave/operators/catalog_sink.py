@@ -6,8 +6,8 @@
 `send` is a picklable function of a request row that returns a status and the response text. Every answer is kept
 under the `record` folder, which all executors must reach. A run first looks there and sends only what the catalog
 has not accepted yet (status 200 to 299). It stops a flow at its first request that is not accepted, since later
-ones may refer to it; other flows go on. Answers are recorded every few hundred requests, so only an executor that
-is lost in between makes later attempts repeat some of them.
+ones may refer to it; other flows go on. Answers are recorded every few seconds, so only an executor that is lost in
+between makes later attempts repeat some of them.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Send = Callable[[Row], tuple[int, str]]
 
 BUCKETS = 64  # parts of the record; a task holds one at a time. A record keeps the number that it began with.
-RECORDED_AT_ONCE = 500
+SECONDS_UNRECORDED = 5.0  # a fast catalog thus gets few large files of answers, a slow one loses no more time
+RECORDED_AT_ONCE = 100_000  # at most
 ANSWERS = "flow_id long, seq int, endpoint string, run long, status int, response string, error string"
 _ANSWER_COLUMNS = pa.schema([("flow_id", pa.int64()), ("seq", pa.int32()), ("endpoint", pa.string()), ("run", pa.int64()),
                              ("status", pa.int32()), ("response", pa.string()), ("error", pa.string())])
@@ -51,7 +52,7 @@ class _Record:
 
     def __init__(self, folder: str, bucket: int, run: int):
         self.files, root = _located(folder)
-        self.folder, self.run, self.answers = f"{root}/bucket={bucket}", run, []
+        self.folder, self.run, self.answers, self.saved_at = f"{root}/bucket={bucket}", run, [], time.monotonic()
         self.accepted: set[tuple] = set()
         self.stopped: set = set()
         for file in self.files.get_file_info(fs.FileSelector(self.folder, allow_not_found=True)):
@@ -74,7 +75,7 @@ class _Record:
                   "response": response, "error": error}
         self._note(answer)
         self.answers.append(answer)
-        if len(self.answers) >= RECORDED_AT_ONCE:
+        if len(self.answers) >= RECORDED_AT_ONCE or time.monotonic() - self.saved_at > SECONDS_UNRECORDED:
             self.save()
 
     def save(self) -> None:
@@ -86,6 +87,7 @@ class _Record:
                 pq.write_table(pa.Table.from_pylist(self.answers, _ANSWER_COLUMNS), target)
             self.files.move(f"{self.folder}/_{name}", f"{self.folder}/{name}")
             self.answers = []
+        self.saved_at = time.monotonic()
 
 
 @dataclass

@@ -50,6 +50,13 @@ def test_reruns_send_only_what_is_missing(spark, tmp_path):
     assert spark.read.parquet(record).count() == 906
 
 
+def test_fast_catalog_leaves_few_files(spark, tmp_path):
+    requests = spark.range(20_000).select(F.lit(1).cast("long").alias("flow_id"), F.col("id").cast("int").alias("seq"), F.lit("entity").alias("endpoint"), F.lit("").alias("body"))
+    send(in_sending_order(requests), healthy, f"{tmp_path}/fast", 1)
+    assert sent_requests(spark, f"{tmp_path}/fast").count() == 20_000
+    assert len(list(tmp_path.glob("fast/bucket=1/*.parquet"))) <= 3
+
+
 def test_nothing_to_send_and_wrong_order(spark, tmp_path):
     empty = spark.createDataFrame([], "flow_id long, seq int, endpoint string, body string")
     send(empty, healthy, f"{tmp_path}/none", 1)
