@@ -50,24 +50,41 @@ def _measured(pairs: DataFrame, plans: DataFrame) -> DataFrame:
     return pairs.distinct().join(left, "a").join(right, "b").where(similarity >= SIMILARITY).select("a", "b").checkpoint()
 
 
+def sketch(signature: Column) -> Column:
+    """Three bits of each hash of a signature, 18 hashes to a number, so that signatures can be compared without moving them."""
+    pack = lambda part: F.aggregate(part, F.lit(0).cast("long"), lambda bits, h: F.shiftleft(bits, 3).bitwiseOR(h.bitwiseAND(F.lit(7).cast("long"))))
+    return F.transform(F.sequence(F.lit(1), F.size(signature), F.lit(18)), lambda at: pack(F.slice(signature, at, F.lit(18))))
+
+
+def may_be_similar(one: Column, other: Column, n_hashes: int) -> Column:
+    """False if two sketches differ in more bits than those of similar sets do, but for one pair in a billion."""
+    differing = sum((F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(-(-n_hashes // 18))), F.lit(0))
+    # Each hash differs with a probability of 1 - SIMILARITY at most, and then in half of its three bits.
+    mean, variance = 1.5 * (1 - SIMILARITY), 3 * (1 - SIMILARITY) - (1.5 * (1 - SIMILARITY)) ** 2
+    return differing <= F.lit(mean * n_hashes + 7.5 * (variance * n_hashes) ** 0.5)
+
+
 def similar_pairs(plans: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
     """Pairs `a`, `b` of similar forms, enough of them to connect every group.
 
     Forms that share a band are candidates. Each is first measured against the band's smallest form only, which
     joins most groups with a few links per plan. Pairs are listed only between forms of a band that are still in
-    different groups after that.
+    different groups after that. Short sketches rule out most candidates before their shingles are fetched.
     """
+    near = lambda one, other: may_be_similar(F.col(one), F.col(other), bands * rows)
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * rows + 1, rows)))
-    keys = (plans.withColumn("signature", minhash_signature(F.col("shingles"), bands * rows))
-            .select("form", F.explode(band_keys).alias("key")).checkpoint())
-    smallest = keys.groupBy("key").agg(F.min("form").alias("a"))
-    links = _measured(keys.join(smallest, "key").where("a < form").select("a", F.col("form").alias("b")), plans)
+    signed = plans.select("form", minhash_signature(F.col("shingles"), bands * rows).alias("signature")).checkpoint()
+    keys = signed.select("form", sketch(F.col("signature")).alias("sketch"), F.explode(band_keys).alias("key")).checkpoint()
+    smallest = keys.groupBy("key").agg(F.min_by("sketch", "form").alias("a_sketch"), F.min("form").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    shared = keys.join(smallest, "key").checkpoint()
+    links = _measured(shared.where((F.col("a") < F.col("form")) & near("a_sketch", "sketch")).select("a", F.col("form").alias("b")), plans)
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "form")
-    labelled = keys.join(groups, "form", "left").withColumn("component", F.coalesce("component", "form"))
+    labelled = shared.select("key", "form", "sketch").join(groups, "form", "left").withColumn("component", F.coalesce("component", "form"))
     undecided = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     left = labelled.join(undecided, "key").checkpoint()
-    one, other = (left.select("key", F.col("form").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b"))
-    return links.unionByName(_measured(one.join(other, "key").where("a < b and of_a != of_b").select("a", "b"), plans))
+    one, other = (left.select("key", F.col("form").alias(c), F.col("component").alias(f"of_{c}"), F.col("sketch").alias(f"{c}_sketch")) for c in ("a", "b"))
+    pairs = one.join(other, "key").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & near("a_sketch", "b_sketch"))
+    return links.unionByName(_measured(pairs.select("a", "b"), plans))
 
 
 def near_duplicate_groups(captures: DataFrame, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
@@ -79,10 +96,13 @@ def near_duplicate_groups(captures: DataFrame, bands: int = DEFAULT_BANDS, rows:
     usable = P.with_scan_status(captures).where(F.col("status").isin(P.STATUS_OK, P.STATUS_TRUNCATED))
     text = F.regexp_replace(F.array_join("analyzed", " "), r"#\d+L?", "")
     read = usable.select("flow_id", "domain", "app_name", F.split(F.trim(text), r"\s+").alias("words"))
-    plans = distinct_plans(read).checkpoint()
-    linked = connected_components(similar_pairs(plans, bands, rows), "a", "b").withColumnRenamed("node", "form")
+    # From here on a short number stands for each form; the checkpoint fixes it.
+    plans = distinct_plans(read).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    pairs = similar_pairs(plans.select(F.col("number").alias("form"), "shingles"), bands, rows)
+    linked = plans.select("form", "number").join(connected_components(pairs, "a", "b").withColumnRenamed("node", "number"), "number", "left")
+    labels = linked.select("form", F.coalesce("component", "number").alias("label"))
     flows = read.select("flow_id", "domain", "app_name", F.sha2(F.array_join("words", " "), 256).alias("form"))
-    return (flows.join(linked, "form", "left").groupBy(F.coalesce("component", "form").alias("label"))
+    return (flows.join(labels, "form").groupBy("label")
             .agg(F.min("flow_id").alias("group_id"), F.count(F.lit(1)).alias("n_flows"),
                  F.countDistinct("domain").alias("n_domains"), F.countDistinct("app_name").alias("n_apps"))
             .where(F.col("n_flows") >= 2).drop("label"))

@@ -95,6 +95,14 @@ def test_identical_shapes_share_a_cluster(spark):
     assert clusters[0] != clusters[1]
 
 
+def test_sketches_rule_out_unlike_plans_only(spark):
+    """Sets that share 90 of 110 entries are similar and pass; sets that share 40 of 160 are dropped before they are fetched."""
+    tokens = lambda start: F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.xxhash64(F.col("id"), i + start))
+    sketched = lambda start: SIM.sketch(SIM.minhash_signature(tokens(start), 72))
+    passed = spark.range(1000).select(*[SIM.may_be_similar(sketched(0), sketched(start), 72).cast("int").alias(name) for start, name in ((10, "like"), (60, "unlike"))])
+    assert tuple(passed.agg(F.sum("like"), F.sum("unlike") < 100).first()) == (1000, True)
+
+
 def test_many_copies_need_few_links(spark):
     rows = [(i, "d", "app", T0, T0, plan(30, extra=f" day={i}")) for i in range(3000)]
     captures = spark.createDataFrame(rows, SCHEMA).repartition(8)
