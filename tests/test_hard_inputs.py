@@ -107,3 +107,5 @@ def test_broken_references_are_found(spark, small_dir):
     dropped = requests.where(f"flow_id = {flow} and seq = 1").first()
     broken = ST.unresolved_references(requests.where(f"flow_id != {flow} or seq > 1")).collect()
     assert broken and {r.flow_id for r in broken} == {flow}, dropped
+    dealt = ST.unresolved_references(requests.where(f"flow_id != {flow} or seq > 1"), 13).collect()
+    assert sorted(map(str, dealt)) == sorted(map(str, broken))

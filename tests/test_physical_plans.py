@@ -35,6 +35,15 @@ def test_larger_node_tables_are_dealt_to_more_tasks(spark, small_dir, monkeypatc
     assert re.search(rf"hashpartitioning\(flow_id#\d+L?, {n}\)", explained(G.lineage_nodes(nodes, "pico")))
 
 
+def test_names_of_more_requests_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    nodes = spark.read.parquet(os.path.join(small_dir, "plan_nodes.parquet"))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    n = -(-nodes.count() // 100)
+    assert n > 8
+    plan = explained(J.reference_resolution_check(spark, small_dir))
+    assert re.findall(r"hashpartitioning\(flow_id#\d+L?, [^()]*?(\d+)\)", plan) == [str(n)]
+
+
 def test_entity_tables_read_bucketed_nodes_without_shuffle(spark, small_dir, tmp_path):
     nodes = spark.read.parquet(os.path.join(small_dir, "plan_nodes.parquet"))
     qualified = materialize_by_flow(G.lineage_nodes(nodes, "pico"), str(tmp_path / "nodes"))
